@@ -92,27 +92,33 @@ def apply_history(
     at: str,
     tie_cols: Sequence[str],
     columns: Sequence[str],
+    *,
+    keep_late: bool = True,
 ) -> DataFrame:
     """Apply one delivery to a stored type-2 history.
 
     A new key opens a version; a strictly newer ``at`` closes the open
     version and opens the next.  A version already stored (same key and
-    ``at``) and rows older than the key's open version change nothing, so
-    applying a delivery twice is a no-op.  Only keys with a new version are
-    re-windowed; all other stored rows pass through untouched.
+    ``at``) changes nothing, so applying a delivery twice is a no-op.  A
+    version older than the key's open one (a late delivery) is inserted in
+    its place among the key's versions with ``keep_late``, which makes the
+    result independent of the order of deliveries; without it, it is
+    ignored, as a snapshot of current rows would do.  Only keys with a new
+    version are re-windowed; all other stored rows pass through untouched.
     """
     keys = list(keys)
     fresh = _pick_per_version(batch.select(*columns).where(F.col(at).isNotNull()), keys, at, tie_cols)
     if current is None:
         return history(fresh, keys, at, tie_cols, columns)
-    open_at = current.where(F.col("valid_to").isNull()).select(*keys, F.col("valid_from").alias("_open"))
+    if not keep_late:
+        open_at = current.where(F.col("valid_to").isNull()).select(*keys, F.col("valid_from").alias("_open"))
+        on_keys = [fresh[k].eqNullSafe(open_at[k]) for k in keys]
+        fresh = (
+            fresh.join(open_at, on_keys, "left")
+            .where(open_at["_open"].isNull() | (F.col(at).cast("timestamp_ntz") > open_at["_open"]))
+            .select(*[fresh[c] for c in columns])
+        )
     known = current.select(*keys, F.col("valid_from").alias("_known"))
-    on_keys = [fresh[k].eqNullSafe(open_at[k]) for k in keys]
-    fresh = (
-        fresh.join(open_at, on_keys, "left")
-        .where(open_at["_open"].isNull() | (F.col(at).cast("timestamp_ntz") > open_at["_open"]))
-        .select(*[fresh[c] for c in columns])
-    )
     on_known = [fresh[k].eqNullSafe(known[k]) for k in keys] + [
         fresh[at].cast("timestamp_ntz") == known["_known"]
     ]

@@ -1,0 +1,59 @@
+"""A target stored as one folder per micro-batch, plus a log of finished ones.
+
+``<path>/batch_id=<n>`` holds the whole target as of batch ``n``;
+``<path>/_log`` holds one row per finished batch.  A batch writes its folder
+(overwriting a half-written one from an earlier attempt) and appends to the
+log only afterwards, so readers and replayed batches only ever see finished
+versions.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_LOG_SCHEMA = "batch_id BIGINT"
+
+
+class VersionedTable:
+    """The versions of one streaming target."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_log")
+        except AnalysisException:
+            return None
+
+    def latest_id(self, before: int | None = None) -> int | None:
+        """The newest finished batch id, optionally below ``before``."""
+        log = self._log()
+        if log is None:
+            return None
+        if before is not None:
+            log = log.where(F.col("batch_id") < F.lit(before))
+        return log.agg(F.max("batch_id")).first()[0]
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The newest finished version (below ``before``), or None if there is none."""
+        found = self.latest_id(before)
+        if found is None:
+            return None
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch_id={found}")
+
+    def read_or_empty(self, before: int | None = None) -> DataFrame:
+        current = self.read(before)
+        return current if current is not None else self.spark.createDataFrame([], self.schema)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Store ``df`` as the version of ``batch_id``, then record it."""
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        self.spark.createDataFrame([(batch_id,)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.path}/_log"
+        )
