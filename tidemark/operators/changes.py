@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.ledger import ntz_literal
 
 
@@ -125,6 +126,6 @@ def enrich_changes(
     rows take part (only those in their own window, or all) is the caller's
     choice.
     """
-    names = vendors.select(F.col(on).alias("_key"), F.col(name_col).alias("_name"))
+    names = broadcast_if_small(vendors.select(F.col(on).alias("_key"), F.col(name_col).alias("_name")))
     joined = orders.join(names, orders[on] == names["_key"], "left")
     return joined.select(*[orders[c] for c in order_cols], F.col("_name").alias(name_col))

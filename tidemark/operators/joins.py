@@ -1,0 +1,23 @@
+"""Join helpers that keep hot keys and small dimensions from stalling a job."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension may have to be copied to every executor.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The size is measured (a count of at most ``max_rows + 1`` rows), not
+    estimated, so a dimension that outgrows the bound falls back to a
+    shuffled join, where adaptive execution can still split skewed keys.
+    Joining a large table to a dimension with few keys by shuffle would put
+    all rows of a key into one task; broadcasting avoids that shuffle.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
