@@ -74,3 +74,15 @@ def test_stores_and_supplies_seeds_parse_rates_times_and_flags(spark):
     ]
     supplies, _ = parse_seed(lines, SUPPLIES)
     assert sorted((r["sku"], r["perishable"]) for r in supplies.collect()) == [("PRD-0001", True), ("PRD-0002", False)]
+
+
+def test_seed_csv_files_read_like_seed_lines(spark, tmp_path):
+    (tmp_path / "products.csv").write_text("\n".join(t for _, t in PRODUCT_LINES[:4]) + "\n")
+    from tidemark.sources.seeds import read_seed_csv
+
+    rows, rejects = read_seed_csv(spark, str(tmp_path / "products.csv"), PRODUCTS)
+    assert sorted(rows.collect()) == [
+        ("PRD-0001", "Tea, green", "beverage", 450, "Leaf tea ", dt.date(2025, 1, 1)),
+        ("PRD-0002", "Scone ", "food", 300, None, dt.date(2025, 1, 1)),
+    ]
+    assert rejects.count() == 1

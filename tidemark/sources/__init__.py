@@ -1,6 +1,6 @@
 """Scans and sinks: named sources, stored tables, views and CSV seeds."""
 
-from tidemark.sources.seeds import PRODUCTS, STORES, SUPPLIES, SeedSpec, load_seed, parse_seed
+from tidemark.sources.seeds import PRODUCTS, STORES, SUPPLIES, SeedSpec, load_seed, parse_seed, read_seed_csv
 from tidemark.sources.tables import (
     Source,
     create_table,
@@ -21,6 +21,7 @@ __all__ = [
     "load_seed",
     "parse_seed",
     "publish_view",
+    "read_seed_csv",
     "read_source",
     "read_table",
     "replace_table",

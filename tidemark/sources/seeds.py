@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import csv_fields, csv_line_is_wellformed, iso_date, iso_t_timestamp_ntz
@@ -136,3 +136,40 @@ def load_seed(lines: DataFrame, spec: SeedSpec, table_path: str, rejects_path: s
     rows, rejects = parse_seed(lines, spec)
     replace_table(rejects, rejects_path)
     return replace_table(rows, table_path)
+
+
+def read_seed_csv(spark: SparkSession, path: str, spec: SeedSpec) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and rejects of a seed kept as CSV files at ``path``.
+
+    The files are read by Spark's CSV reader (header line, ``"`` quotes and
+    escapes, every field as text), the header is matched to the spec
+    ignoring case, and each field goes through the same strict parser as
+    :func:`parse_seed`.  Rows with a field that does not convert, or with a
+    malformed line, are returned as rejects (``line`` holds the raw record
+    when the reader could not split it).
+    """
+    reader = (
+        spark.read.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt")
+    )
+    header = reader.csv(path).columns
+    by_name = {h.strip().lower(): h for h in header}
+    missing = [name for name, _, _ in spec.columns if name.lower() not in by_name]
+    if missing:
+        raise ValueError(f"{path}: header lacks {missing}")
+    schema = ", ".join(f"`{h}` STRING" for h in header) + ", _corrupt STRING"
+    text = reader.schema(schema).csv(path)
+    fields = [(name, parser, F.col(f"`{by_name[name.lower()]}`")) for name, _, parser in spec.columns]
+    bad = F.col("_corrupt").isNotNull()
+    for _, parser, c in fields:
+        bad = bad | (c.isNotNull() & parser(c).isNull())
+    checked = text.withColumn("_bad", bad)
+    rows = checked.where(~F.col("_bad")).select(*[parser(c).alias(name) for name, parser, c in fields])
+    rejects = checked.where(F.col("_bad")).select(
+        F.lit(spec.file).alias("file"),
+        F.coalesce(F.col("_corrupt"), F.concat_ws(",", *[c for _, _, c in fields])).alias("line"),
+    )
+    return rows, rejects

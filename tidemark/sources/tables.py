@@ -1,14 +1,16 @@
 """Reading and writing tables by location.
 
-Targets are Parquet folders.  A replacement is computed completely before the
-old contents are touched: the new rows are checkpointed into the shared
-checkpoint folder (cutting lineage to the table being replaced) and only then
-written over the target, so an upsert never reads the files it overwrites.
+Targets are Parquet folders.  A replacement that reads the table it replaces
+is computed completely before the old contents are touched: the new rows are
+checkpointed into the shared checkpoint folder (cutting lineage to the table
+being replaced) and only then written over the target, so an upsert never
+reads the files it overwrites.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,16 +55,26 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def _local_part(uri: str) -> str:
+    return urlparse(uri).path.rstrip("/") if "://" in uri or uri.startswith("file:") else uri.rstrip("/")
+
+
+def reads_path(df: DataFrame, path: str) -> bool:
+    """True when the plan of ``df`` scans any file below ``path``."""
+    root = _local_part(path)
+    return any(_local_part(f) == root or _local_part(f).startswith(root + "/") for f in df.inputFiles())
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored rows.
 
-    ``df`` is checkpointed first, so it may be derived from the table it
-    replaces; the checkpoint also makes the write restartable from stored
-    rows if an executor is lost during it.
+    When ``df`` is derived from the table it replaces (an upsert), it is
+    checkpointed into the shared folder first, so the overwrite never reads
+    the files it deletes.  Otherwise it is written directly, in one pass.
     """
     spark = df.sparkSession
-    frozen = df.checkpoint(eager=True)
-    writer = frozen.write.mode("overwrite")
+    source = df.checkpoint(eager=True) if reads_path(df, path) else df
+    writer = source.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
