@@ -149,3 +149,26 @@ def test_ledger_rejects_rows_with_missing_required_values(spark, workdir):
     bad = spark.createDataFrame([("t", None, "r", T(2025, 1, 1), True, T(2024, 1, 1))], wm.LEDGER_SCHEMA.simpleString())
     with pytest.raises(ValueError):
         wm.append_ledger_rows(spark, f"{workdir}/ledger", bad)
+
+
+def test_bucketed_target_rewrites_only_touched_buckets_and_equals_unbucketed(spark, workdir):
+    plain, bucketed = f"{workdir}/plain", f"{workdir}/bucketed"
+    for rows in (ROWS_1, ROWS_2, ROWS_2 + [("e", 4, T(2024, 1, 4))]):
+        _run(spark, plain, rows)
+        result = _run(spark, bucketed, rows, buckets=4)
+        assert "key_bucket" not in result.changes.columns
+    stored = spark.read.parquet(f"{bucketed}/target")
+    assert as_set(stored.drop("key_bucket")) == as_set(spark.read.parquet(f"{plain}/target"))
+    assert stored.groupBy("vendor_id").count().where("count > 1").count() == 0
+
+
+def test_replace_buckets_clears_buckets_left_empty(spark, workdir):
+    from tidemark.sources.tables import BUCKET_COL, key_bucket, replace_buckets, replace_table
+
+    path = f"{workdir}/t"
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "k STRING, v BIGINT")
+    replace_table(df.withColumn(BUCKET_COL, key_bucket(["k"], 8)), path, partition_by=[BUCKET_COL])
+    bucket_a = df.where("k = 'a'").select(key_bucket(["k"], 8)).first()[0]
+    empty = spark.createDataFrame([], "k STRING, v BIGINT")
+    replace_buckets(empty, path, ["k"], 8, [bucket_a])
+    assert sorted(r["k"] for r in spark.read.parquet(path).collect()) == ["b"]

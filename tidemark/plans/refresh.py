@@ -34,7 +34,7 @@ from tidemark.operators.ledger import (
     unique_names,
     window_bounds,
 )
-from tidemark.sources.tables import Source, replace_table, table_exists
+from tidemark.sources.tables import BUCKET_COL, Source, key_bucket, replace_buckets, replace_table, table_exists
 
 
 @dataclass(frozen=True)
@@ -82,6 +82,7 @@ def refresh(
     invocation_id: str | None = None,
     invocation_time: dt.datetime | None = None,
     before_commit: Callable[[], None] | None = None,
+    buckets: int | None = None,
 ) -> RefreshResult:
     """Bring the target at ``target_path`` up to date with its sources.
 
@@ -90,6 +91,11 @@ def refresh(
     the whole source.  It returns the rows for the touched keys, or a
     :class:`Changes`.  ``before_commit`` runs between the target write and
     the mark commit (a hook for orchestration).
+
+    With ``buckets``, the target is stored partitioned by ``key_bucket``, a
+    hash of its keys, and an incremental run reads and rewrites only the
+    buckets holding touched keys, so its cost follows the change rather
+    than the size of the target.  The returned rows never carry the bucket.
     """
     unique_names(s.name for s in sources)
     ledger = open_ledger(spark, ledger_path)
@@ -103,8 +109,11 @@ def refresh(
         bounds: dict[str, tuple[dt.datetime, dt.datetime]] = {}
         out = transform(whole, whole)
         rows = out.rows if isinstance(out, Changes) else out
-        written = replace_table(rows, target_path)
-        changes = written
+        if buckets:
+            bucketed = rows.withColumn(BUCKET_COL, key_bucket(list(keys), buckets))
+            changes = replace_table(bucketed, target_path, partition_by=[BUCKET_COL]).drop(BUCKET_COL)
+        else:
+            changes = replace_table(rows, target_path)
     else:
         bounds = window_bounds(ledger, marks)
         windowed = {}
@@ -120,7 +129,19 @@ def refresh(
             None if out.scope is None else out.scope.checkpoint(eager=True),
         )
         current = spark.read.parquet(target_path)
-        replace_table(_replace_groups(current, frozen, list(keys)), target_path)
+        if buckets and BUCKET_COL in current.columns:
+            scope = frozen.scope if frozen.scope is not None else frozen.rows.select(*keys)
+            # At most ``buckets`` small values reach the driver.
+            touched = [r[0] for r in scope.select(key_bucket(list(keys), buckets)).distinct().collect()]
+            if touched:
+                part = current.where(F.col(BUCKET_COL).isin(touched)).drop(BUCKET_COL)
+                replace_buckets(_replace_groups(part, frozen, list(keys)), target_path, list(keys), buckets, touched)
+        elif buckets:
+            # A target stored without buckets is rewritten once in bucketed form.
+            merged = _replace_groups(current, frozen, list(keys)).withColumn(BUCKET_COL, key_bucket(list(keys), buckets))
+            replace_table(merged, target_path, partition_by=[BUCKET_COL])
+        else:
+            replace_table(_replace_groups(current, frozen, list(keys)), target_path)
         changes = frozen.rows
     if before_commit is not None:
         before_commit()

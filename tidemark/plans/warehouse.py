@@ -41,6 +41,9 @@ ORDERS_BY_VENDOR_COLUMNS = (
 )
 STORE_DAILY_REVENUE_COLUMNS = "store_id STRING, order_day DATE, n_orders BIGINT, revenue BIGINT"
 HISTORY_TIES = ("name", "signup_date")
+# Incremental targets are stored in this many key buckets, so a run rewrites
+# only the buckets holding touched keys.
+TARGET_BUCKETS = 16
 VENDOR_COLUMNS = ("id", "name", "signup_date", "load_dts")
 
 
@@ -224,6 +227,7 @@ def _lifetime_value_run(spark: SparkSession, folder: str, *, full_refresh: bool,
         transform=marts.lifetime_value_changes,
         keys=["vendor_id"],
         full_refresh=full_refresh,
+        buckets=TARGET_BUCKETS,
     )
     return result.changes
 
@@ -261,6 +265,7 @@ def orders_by_vendor_incremental(spark: SparkSession, folder: str) -> DataFrame:
         sources=sources,
         transform=marts.orders_by_vendor_changes,
         keys=["vendor_id"],
+        buckets=TARGET_BUCKETS,
     )
     return result.changes
 
@@ -279,6 +284,7 @@ def store_daily_revenue_incremental(spark: SparkSession, folder: str) -> DataFra
         sources=[Source(marts.FCT_ORDERS, orders_fct(spark, folder), "meta_last_touch_dtm", "vendor_id")],
         transform=marts.store_daily_revenue_changes,
         keys=["store_id", "order_day"],
+        buckets=TARGET_BUCKETS,
     )
     return result.changes
 

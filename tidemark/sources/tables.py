@@ -9,11 +9,13 @@ reads the files it overwrites.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -92,3 +94,53 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as a temporary view, evaluated anew on each read."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+# Partition column of a bucketed target: a hash of the target's key columns.
+BUCKET_COL = "key_bucket"
+
+
+def key_bucket(keys: list[str], buckets: int) -> Column:
+    """The bucket of a row's key: ``pmod(xxhash64(keys), buckets)``; null keys hash too."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def clear_partitions(spark: SparkSession, path: str, schema: StructType, column: str, values: list[int]) -> None:
+    """Empty the given partitions of a Parquet table partitioned by ``column``.
+
+    A dynamic partition overwrite only replaces partitions that receive
+    rows, so partitions that must become empty are cleared by a static
+    partition overwrite with no rows, through a catalog table over ``path``.
+    """
+    if not values:
+        return
+    name = "tidemark_table_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+    data = [f for f in schema.fields if f.name != column]
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({cols}, `{column}` INT) USING parquet "
+        f"PARTITIONED BY (`{column}`) LOCATION {_sql_text(path)}"
+    )
+    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data)
+    for v in values:
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {int(v)}) SELECT {nulls} WHERE false")
+    spark.catalog.refreshByPath(path)
+
+
+def replace_buckets(df: DataFrame, path: str, keys: list[str], buckets: int, touched: list[int]) -> None:
+    """Rewrite only the ``touched`` buckets of a bucketed table with ``df``.
+
+    ``df`` holds the complete new contents of those buckets (no bucket
+    column).  Buckets of ``touched`` that end up without rows are cleared;
+    all other buckets are left as they are.
+    """
+    spark = df.sparkSession
+    rows = df.withColumn(BUCKET_COL, key_bucket(keys, buckets))
+    rows = rows.checkpoint(eager=True) if reads_path(rows, path) else rows
+    present = {r[0] for r in rows.select(BUCKET_COL).distinct().collect()}
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL).parquet(path)
+    clear_partitions(spark, path, rows.schema, BUCKET_COL, sorted(set(touched) - present))
