@@ -1,10 +1,10 @@
 """Keeping targets current from feeds read as Structured Streaming sources.
 
 Each micro-batch is applied to the stored target with the same merge
-operators as the batch jobs.  Every batch writes a new version of the target
-into its own folder and then records it in a small version log, so a batch
-that is replayed after a lost executor or a restart reads the last recorded
-version and rewrites its own folder: nothing is lost or applied twice.
+operators as the batch jobs.  Targets are stored in key buckets and a batch
+rewrites only the buckets its keys fall into; the merges are idempotent per
+key, so a batch replayed after a lost executor or a restart writes the same
+rows again: nothing is lost or applied twice.
 """
 
 from tidemark.streaming.jobs import (
@@ -15,10 +15,10 @@ from tidemark.streaming.jobs import (
     orders_from_stream,
     vendor_lifetime_value_stream,
 )
-from tidemark.streaming.versions import VersionedTable
+from tidemark.streaming.targets import BucketedTarget
 
 __all__ = [
-    "VersionedTable",
+    "BucketedTarget",
     "customer_history_stream",
     "fct_orders_stream",
     "history_from_stream",
