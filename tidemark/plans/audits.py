@@ -82,9 +82,18 @@ def order_item_counts(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def orphan_items(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Items whose order id equals no order id (null ids included)."""
+    """Items whose order id equals no order id (null ids included).
+
+    The missing order ids are found among distinct item order ids first, so
+    an order with a huge number of items is one row per partition before
+    any shuffle; the items of the missing ids are then picked, with the id
+    set broadcast when it is measured to be small.
+    """
     ids = orders.select(F.col("id").alias("_oid")).distinct()
-    return items.join(ids, items["order_id"] == ids["_oid"], "left_anti")
+    referenced = items.where(F.col("order_id").isNotNull()).select(F.col("order_id").alias("_ref")).distinct()
+    missing = broadcast_if_small(referenced.join(ids, referenced["_ref"] == ids["_oid"], "left_anti"))
+    linked = items.join(missing, items["order_id"] == missing["_ref"], "left_semi")
+    return linked.unionByName(items.where(F.col("order_id").isNull()))
 
 
 def unknown_vendor_orders(orders: DataFrame, erp: DataFrame, pilot: DataFrame) -> DataFrame:
