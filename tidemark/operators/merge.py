@@ -146,7 +146,9 @@ def apply_deliveries(
 
     The whole plan is two aggregations: per ``(key, day)`` the least and
     greatest row (equal exactly when the day is unambiguous), then per key
-    the row of the latest day.
+    the row of the latest day.  Both aggregate partially on each partition
+    before their shuffle, so repeats of a hot key are collapsed before they
+    move, and the first shuffle spreads a key's days over tasks.
     """
     keys = list(keys)
     cols = deliveries.columns
