@@ -42,6 +42,7 @@ JOBS = {
     "store_daily_revenue_incremental": sql.STORE_DAILY_REVENUE_INCREMENTAL,
     "orders_upsert": sql.ORDERS_UPSERT,
     "vendor_current": sql.VENDOR_CURRENT,
+    "vendor_name_changes": sql.VENDOR_NAME_CHANGES,
     "check_not_null": sql.CHECK_NOT_NULL,
     "check_unique": sql.CHECK_UNIQUE,
     "order_total_mismatch": sql.ORDER_TOTAL_MISMATCH,

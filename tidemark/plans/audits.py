@@ -231,3 +231,19 @@ def lifetime_value_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return j.where(~F.col("incremental").eqNullSafe(F.col("full"))).select(
         F.coalesce("_a", "_b").alias("vendor_id"), "incremental", "full"
     )
+
+
+def vendor_name_changes(history_rows: DataFrame) -> DataFrame:
+    """Versions of a type-2 vendor history whose name differs from the previous version's.
+
+    ``history_rows`` has ``id, name, valid_from`` (one row per version).  A
+    change to or from a null name counts; the first version of an id is no
+    change.  Versions of one id are few (one per load day), so the window
+    per id stays small even for a vendor with very many delivered rows.
+    """
+    w = Window.partitionBy("id").orderBy("valid_from")
+    prev = history_rows.select(
+        "id", "valid_from", F.lag("name").over(w).alias("old_name"), F.col("name").alias("new_name"),
+        F.row_number().over(w).alias("_n"),
+    )
+    return prev.where((F.col("_n") > 1) & ~F.col("old_name").eqNullSafe(F.col("new_name"))).drop("_n")

@@ -355,3 +355,11 @@ SELECT v.vendor_id, v.name, MIN(o.order_timestamp) AS first_order_date, MAX(o.or
 FROM v JOIN o ON v.vendor_id = o.vendor_id
 GROUP BY v.vendor_id, v.name
 """
+
+VENDOR_NAME_CHANGES = f"""
+WITH h AS ({CUSTOMER_HISTORY_VERSIONS}),
+l AS (SELECT id, valid_from, LAG(name) OVER (PARTITION BY id ORDER BY valid_from) AS old_name, name AS new_name,
+             ROW_NUMBER() OVER (PARTITION BY id ORDER BY valid_from) AS n
+      FROM h)
+SELECT id, valid_from, old_name, new_name FROM l WHERE n > 1 AND old_name IS DISTINCT FROM new_name
+"""

@@ -193,6 +193,12 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return replace_table(built, f"{new_run_dir(spark, 'customer_history')}/table")
 
 
+def vendor_name_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Main-ERP vendor versions whose name differs from the previous version's."""
+    versions = history(raw(spark, folder, "erp_vendors"), ["id"], "load_dts", HISTORY_TIES, VENDOR_COLUMNS)
+    return audits.vendor_name_changes(versions)
+
+
 def vendor_current(spark: SparkSession, folder: str) -> DataFrame:
     """Latest version of each main-ERP vendor."""
     return latest_versions(raw(spark, folder, "erp_vendors"), ["id"], "load_dts", HISTORY_TIES, VENDOR_COLUMNS)
