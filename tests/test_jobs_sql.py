@@ -41,6 +41,7 @@ JOBS = {
     "store_daily_revenue": sql.STORE_DAILY_REVENUE,
     "store_daily_revenue_incremental": sql.STORE_DAILY_REVENUE_INCREMENTAL,
     "orders_upsert": sql.ORDERS_UPSERT,
+    "order_items_current": sql.ORDER_ITEMS_CURRENT,
     "vendor_current": sql.VENDOR_CURRENT,
     "vendor_name_changes": sql.VENDOR_NAME_CHANGES,
     "check_not_null": sql.CHECK_NOT_NULL,

@@ -363,3 +363,13 @@ l AS (SELECT id, valid_from, LAG(name) OVER (PARTITION BY id ORDER BY valid_from
       FROM h)
 SELECT id, valid_from, old_name, new_name FROM l WHERE n > 1 AND old_name IS DISTINCT FROM new_name
 """
+
+ORDER_ITEMS_CURRENT = """
+WITH i AS (SELECT id AS item_id, order_id, sku AS product_id, CAST(load_dts AS TIMESTAMP) AS meta_last_touch_dtm
+           FROM order_items),
+d AS (SELECT DISTINCT * FROM i WHERE meta_last_touch_dtm IS NOT NULL),
+clear AS (SELECT * FROM d QUALIFY COUNT(*) OVER (PARTITION BY item_id, meta_last_touch_dtm) = 1)
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY meta_last_touch_dtm DESC) AS rn FROM clear
+) WHERE rn = 1
+"""

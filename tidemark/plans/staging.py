@@ -61,6 +61,11 @@ def stg_items(raw: DataFrame) -> DataFrame:
     )
 
 
+def fct_items(stg: DataFrame) -> DataFrame:
+    """Order-item facts: the staged item columns without the audit column."""
+    return stg.select("item_id", "order_id", "product_id", "meta_last_touch_dtm")
+
+
 def stg_products(products: DataFrame) -> DataFrame:
     """The loaded products seed with renamed columns."""
     return products.select(

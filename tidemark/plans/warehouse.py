@@ -215,6 +215,19 @@ def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return replace_table(table, f"{run}/table")
 
 
+def order_items_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Order items merged day by day into a table keyed by item id.
+
+    The latest delivery of an item wins; conflicting and undated rows are
+    stored in a quarantine table beside it.
+    """
+    run = new_run_dir(spark, "order_items_current")
+    items = staging.fct_items(staging.stg_items(raw(spark, folder, "order_items")))
+    table, quarantine = apply_deliveries(None, items, ["item_id"], "meta_last_touch_dtm")
+    replace_table(quarantine, f"{run}/quarantine")
+    return replace_table(table, f"{run}/table")
+
+
 # ------------------------------------------------------------ incremental targets
 
 
