@@ -172,3 +172,28 @@ def test_replace_buckets_clears_buckets_left_empty(spark, workdir):
     empty = spark.createDataFrame([], "k STRING, v BIGINT")
     replace_buckets(empty, path, ["k"], 8, [bucket_a])
     assert sorted(r["k"] for r in spark.read.parquet(path).collect()) == ["b"]
+
+
+def test_late_row_below_the_mark_counts_only_when_its_key_is_touched_again(spark, workdir):
+    _run(spark, workdir, ROWS_1)
+    late = ROWS_1 + [("a", 100, T(2023, 12, 1))]  # arrives after the run, stamped before the mark
+    _run(spark, workdir, late)
+    spend = {r["vendor_id"]: r["spend"] for r in spark.read.parquet(f"{workdir}/target").collect()}
+    assert spend["a"] == 1
+    touched = late + [("a", 1000, T(2024, 1, 5))]
+    _run(spark, workdir, touched)
+    spend = {r["vendor_id"]: r["spend"] for r in spark.read.parquet(f"{workdir}/target").collect()}
+    assert spend["a"] == 1101
+
+
+def test_moved_order_leaves_the_old_key_stale_until_a_full_refresh(spark, workdir):
+    # Made-up keyed facts: an order row re-delivered under another vendor.
+    rows = [("a", 5, T(2024, 1, 1)), ("b", 7, T(2024, 1, 1))]
+    _run(spark, workdir, rows)
+    moved = [("b", 5, T(2024, 1, 2)), ("b", 7, T(2024, 1, 1))]  # a's row is gone, b got it
+    _run(spark, workdir, moved)
+    spend = {r["vendor_id"]: r["spend"] for r in spark.read.parquet(f"{workdir}/target").collect()}
+    assert spend == {"a": 5, "b": 12}
+    _run(spark, workdir, moved, full_refresh=True)
+    spend = {r["vendor_id"]: r["spend"] for r in spark.read.parquet(f"{workdir}/target").collect()}
+    assert spend == {"b": 12}
