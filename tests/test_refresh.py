@@ -197,3 +197,19 @@ def test_moved_order_leaves_the_old_key_stale_until_a_full_refresh(spark, workdi
     _run(spark, workdir, moved, full_refresh=True)
     spend = {r["vendor_id"]: r["spend"] for r in spark.read.parquet(f"{workdir}/target").collect()}
     assert spend == {"b": 12}
+
+
+def test_narrowed_order_summary_equals_the_full_summary_of_touched_vendors(spark, small):
+    from tidemark.plans import marts, warehouse
+
+    vendors, orders = warehouse.vendors_dim(spark, small), warehouse.orders_fct(spark, small)
+    whole = {marts.DIM_VENDORS: vendors, marts.FCT_ORDERS: orders}
+    windowed = {
+        marts.DIM_VENDORS: changed_rows(vendors, "meta_last_touch_dtm", T(2025, 1, 1), T(2025, 12, 31)),
+        marts.FCT_ORDERS: changed_rows(orders, "meta_last_touch_dtm", T(2025, 1, 1), T(2025, 12, 31)),
+    }
+    out = marts.orders_by_vendor_changes(windowed, whole)
+    full = marts.orders_by_vendor(vendors, orders).join(out.scope, "vendor_id", "left_semi")
+    cols = ["vendor_id", "name", "first_order_date", "last_order_date", "num_orders"]
+    assert out.scope.count() > 0
+    assert as_set(out.rows, *cols) == as_set(full, *cols)

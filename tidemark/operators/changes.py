@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import broadcast_if_small
+from tidemark.operators.joins import broadcast_if_small, is_small
 from tidemark.operators.ledger import ntz_literal
 
 
@@ -61,6 +61,7 @@ def recompute(
     defaults: Mapping[str, object] | None = None,
     *,
     null_keys_match: bool = False,
+    narrow: bool = False,
 ) -> DataFrame:
     """Re-aggregate the whole history of each changed key.
 
@@ -71,6 +72,11 @@ def recompute(
     keys on each partition), so the join pairs one row per key on each side
     and cannot skew.  With ``null_keys_match`` a null key is a group of its
     own; otherwise a null key matches no fact.
+
+    With ``narrow`` (meant for incremental runs, whose changed keys come
+    from small windows), the changed keys are counted first and, when they
+    are few, the facts are narrowed to them by a broadcast semi-join before
+    aggregating, so only those keys are aggregated and shuffled.
     """
     keys = list(keys)
     if not null_keys_match:
@@ -78,6 +84,10 @@ def recompute(
         for k in keys:
             cond = cond & F.col(k).isNotNull()
         facts = facts.where(cond)
+    wanted = changed.select(*[F.col(k).alias(f"_w{i}") for i, k in enumerate(keys)]).distinct()
+    if narrow and is_small(wanted):
+        on = [facts[k].eqNullSafe(wanted[f"_w{i}"]) for i, k in enumerate(keys)]
+        facts = facts.join(F.broadcast(wanted), on, "left_semi")
     agg = facts.groupBy(*keys).agg(*aggregates)
     value_cols = [c for c in agg.columns if c not in keys]
     left = changed.select(*keys).alias("changed")

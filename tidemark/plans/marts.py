@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.changes import changed_keys, recompute
+from tidemark.operators.joins import is_small
 from tidemark.plans.refresh import Changes
 
 # Ledger names of the sources of the marts.
@@ -62,7 +63,13 @@ def orders_by_vendor_changes(windowed: Mapping[str, DataFrame], whole: Mapping[s
     that no longer have a row.
     """
     touched = changed_keys([windowed[FCT_ORDERS], windowed[DIM_VENDORS]], ["vendor_id"])
-    rows = orders_by_vendor(whole[DIM_VENDORS], whole[FCT_ORDERS]).join(touched, "vendor_id", "left_semi")
+    vendors, orders = whole[DIM_VENDORS], whole[FCT_ORDERS]
+    if windowed is not whole and is_small(touched):
+        # Few touched vendors: narrow both inputs map-side before aggregating.
+        keep = F.broadcast(touched)
+        vendors = vendors.join(keep, "vendor_id", "left_semi")
+        orders = orders.join(keep, "vendor_id", "left_semi")
+    rows = orders_by_vendor(vendors, orders).join(touched, "vendor_id", "left_semi")
     return Changes(rows, touched)
 
 
@@ -77,7 +84,7 @@ def lifetime_value(vendors: DataFrame, pilot: DataFrame, orders: DataFrame) -> D
     return spend_of(keys, orders)
 
 
-def spend_of(keys: DataFrame, orders: DataFrame) -> DataFrame:
+def spend_of(keys: DataFrame, orders: DataFrame, narrow: bool = False) -> DataFrame:
     """Whole-history spend of the given vendor keys (0 when they have no orders)."""
     return recompute(
         keys,
@@ -85,13 +92,15 @@ def spend_of(keys: DataFrame, orders: DataFrame) -> DataFrame:
         ["vendor_id"],
         [F.sum("order_total").alias("lifetime_spend")],
         {"lifetime_spend": 0},
+        narrow=narrow,
     )
 
 
 def lifetime_value_changes(windowed: Mapping[str, DataFrame], whole: Mapping[str, DataFrame]) -> DataFrame:
     """Spend recomputed for the vendors touched in any source's window."""
     keys = changed_keys([windowed[DIM_VENDORS], windowed[DIM_VENDORS_PILOT], windowed[FCT_ORDERS]], ["vendor_id"])
-    return spend_of(keys, whole[FCT_ORDERS])
+    # A full build passes the whole sources as the windows: nothing to narrow.
+    return spend_of(keys, whole[FCT_ORDERS], narrow=windowed is not whole)
 
 
 def store_daily_revenue(orders: DataFrame) -> DataFrame:
@@ -126,4 +135,5 @@ def store_daily_revenue_changes(windowed: Mapping[str, DataFrame], whole: Mappin
         [F.count(F.lit(1)).alias("n_orders"), F.sum("order_total").alias("revenue")],
         {"n_orders": 0},
         null_keys_match=True,
+        narrow=windowed is not whole,
     )

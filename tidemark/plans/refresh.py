@@ -87,8 +87,9 @@ def refresh(
     """Bring the target at ``target_path`` up to date with its sources.
 
     ``transform(windowed, whole)`` receives two frames per source name: the
-    rows inside the source's window (the whole source on a full build) and
-    the whole source.  It returns the rows for the touched keys, or a
+    rows inside the source's window and the whole source.  On a full build
+    both arguments are the same mapping (``windowed is whole``), which a
+    transform may use to skip work that only pays off for small windows.  It returns the rows for the touched keys, or a
     :class:`Changes`.  ``before_commit`` runs between the target write and
     the mark commit (a hook for orchestration).
 
