@@ -15,7 +15,6 @@ in ``ILIKE``).
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
@@ -25,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType
 
-from tidemark.sources.tables import Source
+from tidemark.sources.tables import Source, clear_partitions
 
 LEDGER_SCHEMA = StructType(
     [
@@ -92,10 +91,6 @@ def append_ledger_rows(spark: SparkSession, location: str, rows: DataFrame) -> N
     rows.coalesce(1).write.mode("append").partitionBy("target_name").parquet(location)
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def reset_marks(spark: SparkSession, location: str, target_name: str) -> None:
     """Remove every ledger row of ``target_name`` (exact name), whatever its state.
 
@@ -104,18 +99,7 @@ def reset_marks(spark: SparkSession, location: str, target_name: str) -> None:
     target's partition is replaced; resetting twice equals resetting once.
     """
     open_ledger(spark, location)
-    table = "tidemark_ledger_" + hashlib.sha1(location.encode()).hexdigest()[:16]
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} (source_name STRING, invocation_id STRING, "
-        "invocation_time TIMESTAMP_NTZ, complete BOOLEAN, hwm_timestamp TIMESTAMP_NTZ, target_name STRING) "
-        f"USING parquet PARTITIONED BY (target_name) LOCATION {_sql_text(location)}"
-    )
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {table} PARTITION (target_name = {_sql_text(target_name)}) "
-        "SELECT CAST(NULL AS STRING), CAST(NULL AS STRING), CAST(NULL AS TIMESTAMP_NTZ), "
-        "CAST(NULL AS BOOLEAN), CAST(NULL AS TIMESTAMP_NTZ) WHERE false"
-    )
-    spark.catalog.refreshByPath(location)
+    clear_partitions(spark, location, LEDGER_SCHEMA, "target_name", [target_name])
 
 
 def without_target(ledger: DataFrame, target_name: str) -> DataFrame:

@@ -109,25 +109,31 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def clear_partitions(spark: SparkSession, path: str, schema: StructType, column: str, values: list[int]) -> None:
+def clear_partitions(
+    spark: SparkSession, path: str, schema: StructType, column: str, values: list[int] | list[str]
+) -> None:
     """Empty the given partitions of a Parquet table partitioned by ``column``.
 
     A dynamic partition overwrite only replaces partitions that receive
-    rows, so partitions that must become empty are cleared by a static
-    partition overwrite with no rows, through a catalog table over ``path``.
+    rows, and an empty one replaces none, so each partition is cleared by a
+    static partition overwrite with no rows, through a catalog table over
+    ``path``.  ``schema`` lists the table's columns, the partition column
+    included; its type decides how the values are written.
     """
     if not values:
         return
     name = "tidemark_table_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+    part = next(f for f in schema.fields if f.name == column)
     data = [f for f in schema.fields if f.name != column]
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({cols}, `{column}` INT) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {name} ({cols}, `{column}` {part.dataType.simpleString()}) USING parquet "
         f"PARTITIONED BY (`{column}`) LOCATION {_sql_text(path)}"
     )
     nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data)
     for v in values:
-        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {int(v)}) SELECT {nulls} WHERE false")
+        literal = _sql_text(v) if isinstance(v, str) else str(int(v))
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {literal}) SELECT {nulls} WHERE false")
     spark.catalog.refreshByPath(path)
 
 
