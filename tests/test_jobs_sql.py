@@ -42,6 +42,7 @@ JOBS = {
     "store_daily_revenue_incremental": sql.STORE_DAILY_REVENUE_INCREMENTAL,
     "orders_upsert": sql.ORDERS_UPSERT,
     "order_items_current": sql.ORDER_ITEMS_CURRENT,
+    "store_daily_items": sql.STORE_DAILY_ITEMS,
     "vendor_current": sql.VENDOR_CURRENT,
     "vendor_name_changes": sql.VENDOR_NAME_CHANGES,
     "check_not_null": sql.CHECK_NOT_NULL,

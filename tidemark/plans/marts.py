@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.changes import changed_keys, recompute
-from tidemark.operators.joins import is_small
+from tidemark.operators.joins import broadcast_if_small, is_small
 from tidemark.plans.refresh import Changes
 
 # Ledger names of the sources of the marts.
 DIM_VENDORS = "analytics.supply_chain.dim_vendors"
 DIM_VENDORS_PILOT = "analytics.supply_chain.dim_vendors_pilot"
 FCT_ORDERS = "analytics.supply_chain.fct_orders"
+FCT_ITEMS = "analytics.supply_chain.fct_items"
 
 
 def orders_by_vendor(vendors: DataFrame, orders: DataFrame) -> DataFrame:
@@ -137,3 +138,78 @@ def store_daily_revenue_changes(windowed: Mapping[str, DataFrame], whole: Mappin
         null_keys_match=True,
         narrow=windowed is not whole,
     )
+
+
+def _order_days(orders: DataFrame) -> DataFrame:
+    """Distinct ``(order_id, store_id, order_day)`` of orders with an order time."""
+    return (
+        orders.where(F.col("order_timestamp").isNotNull())
+        .select("order_id", "store_id", F.to_date("order_timestamp").alias("order_day"))
+        .distinct()
+    )
+
+
+def _renamed_days(df: DataFrame) -> DataFrame:
+    """``df`` with its store day renamed, so a join with a frame of the same lineage is unambiguous."""
+    return df.withColumnRenamed("store_id", "_store").withColumnRenamed("order_day", "_day")
+
+
+def _same_day(df: DataFrame) -> list:
+    return [df["store_id"].eqNullSafe(F.col("_store")), df["order_day"] == F.col("_day")]
+
+
+def _items_per_day(days: DataFrame, items: DataFrame) -> DataFrame:
+    """Item and distinct-sku counts per store day of ``days`` (0 when it has no items).
+
+    Items pair with the store days their order was delivered on, by exact
+    order id, in an inner join (whose hot order ids adaptive execution may
+    split, and whose order side it broadcasts when the shuffle shows it
+    small).  Every order day also adds one zero row, so store days without
+    items keep a row without a second join.  The rows are counted per
+    ``(store, day, sku)`` with partial aggregation, then per store day, so
+    no store day or sku gathers its rows in one task.
+    """
+    pairs = items.select("order_id", "product_id").join(days, "order_id")
+    counted = pairs.select("store_id", "order_day", "product_id", F.lit(1).alias("_n")).unionByName(
+        days.select("store_id", "order_day", F.lit(None).cast("string").alias("product_id"), F.lit(0).alias("_n"))
+    )
+    per_sku = counted.groupBy("store_id", "order_day", "product_id").agg(F.sum("_n").alias("_n"))
+    return per_sku.groupBy("store_id", "order_day").agg(
+        F.sum("_n").cast("bigint").alias("n_items"), F.count("product_id").alias("n_skus")
+    )
+
+
+def store_daily_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Items and distinct skus per store and order day.
+
+    One row per ``(store_id, order_day)`` of the orders with an order time
+    (a null store id is a group).  ``n_items`` counts the item rows whose
+    ``order_id`` is an order delivered on that store day, repeated item rows
+    included; an item whose order was delivered on two store days counts on
+    both, and once on each.  ``n_skus`` counts the distinct non-null skus
+    among them, as exact text.  Items of unknown orders are not counted.
+    """
+    return _items_per_day(_order_days(orders), items)
+
+
+def store_daily_items_changes(windowed: Mapping[str, DataFrame], whole: Mapping[str, DataFrame]) -> Changes:
+    """Store days touched by windowed orders or items, recomputed over all rows.
+
+    A windowed order touches its own store day; a windowed item touches
+    every store day its order was delivered on.  Only the order days of the
+    touched store days, and only their items, are counted again.
+    """
+    days = _order_days(whole[FCT_ORDERS])
+    items = whole[FCT_ITEMS]
+    if windowed is whole:
+        return Changes(_items_per_day(days, items))
+    item_orders = windowed[FCT_ITEMS].select("order_id").distinct()
+    via_items = days.join(broadcast_if_small(item_orders), "order_id", "left_semi")
+    touched = changed_keys([_order_days(windowed[FCT_ORDERS]), via_items], ["store_id", "order_day"])
+    touched = touched.checkpoint(eager=True)
+    # The order days of the touched store days follow the change in size; they
+    # are stored once, then measured and read twice.
+    days = days.join(broadcast_if_small(_renamed_days(touched)), _same_day(days), "left_semi").checkpoint(eager=True)
+    if is_small(days):
+        items = items.join(F.broadcast(days.select("order_id").distinct()), "order_id", "left_semi")
+    return Changes(_items_per_day(days, items), touched)

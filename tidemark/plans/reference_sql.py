@@ -373,3 +373,28 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY meta_last_touch_dtm DESC) AS rn FROM clear
 ) WHERE rn = 1
 """
+
+
+def store_daily_items_query(orders: str, items: str) -> str:
+    """Items and distinct skus per store day of ``orders`` (0 when none), as a query."""
+    return f"""
+SELECT days.store_id, days.order_day,
+       CAST(COALESCE(c.n_items, 0) AS BIGINT) AS n_items, CAST(COALESCE(c.n_skus, 0) AS BIGINT) AS n_skus
+FROM (SELECT DISTINCT store_id, CAST(order_timestamp AS DATE) AS order_day
+      FROM {orders} WHERE order_timestamp IS NOT NULL) days
+LEFT JOIN (
+  SELECT d.store_id, d.order_day, COUNT(*) AS n_items, COUNT(DISTINCT i.product_id) AS n_skus
+  FROM (SELECT DISTINCT order_id, store_id, CAST(order_timestamp AS DATE) AS order_day
+        FROM {orders} WHERE order_timestamp IS NOT NULL) d
+  JOIN {items} i ON i.order_id = d.order_id
+  GROUP BY 1, 2
+) c ON days.store_id IS NOT DISTINCT FROM c.store_id AND days.order_day = c.order_day
+"""
+
+
+FCT_ITEMS = """
+SELECT id AS item_id, order_id, sku AS product_id, CAST(load_dts AS TIMESTAMP) AS meta_last_touch_dtm
+FROM order_items
+"""
+
+STORE_DAILY_ITEMS = f"WITH o AS ({FCT_ORDERS}), i AS ({FCT_ITEMS}) {store_daily_items_query('o', 'i')}"

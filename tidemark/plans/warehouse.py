@@ -22,7 +22,7 @@ from tidemark.operators.changes import enrich_changes as _enrich_changes
 from tidemark.operators.checks import duplicate_keys, null_rows
 from tidemark.operators.merge import apply_deliveries, history, latest_versions
 from tidemark.plans import audits, marts, staging
-from tidemark.plans.refresh import refresh
+from tidemark.plans.refresh import RefreshResult, refresh
 from tidemark.session import new_run_dir
 from tidemark.sources.seeds import PRODUCTS, STORES, SUPPLIES, SeedSpec, load_seed, parse_seed
 from tidemark.sources.tables import Source, create_table, publish_view, read_source, replace_table
@@ -40,6 +40,8 @@ ORDERS_BY_VENDOR_COLUMNS = (
     "num_orders BIGINT, last_model_run TIMESTAMP"
 )
 STORE_DAILY_REVENUE_COLUMNS = "store_id STRING, order_day DATE, n_orders BIGINT, revenue BIGINT"
+STORE_DAILY_ITEMS = "store_daily_items"
+STORE_DAILY_ITEMS_COLUMNS = "store_id STRING, order_day DATE, n_items BIGINT, n_skus BIGINT"
 HISTORY_TIES = ("name", "signup_date")
 # Incremental targets are stored in this many key buckets, so a run rewrites
 # only the buckets holding touched keys.
@@ -66,6 +68,10 @@ def orders_fct(spark: SparkSession, folder: str) -> DataFrame:
     return staging.fct_orders(staging.stg_orders(raw(spark, folder, "erp_orders")))
 
 
+def items_fct(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.fct_items(staging.stg_items(raw(spark, folder, "order_items")))
+
+
 def seed_rows(spark: SparkSession, folder: str, spec: SeedSpec) -> DataFrame:
     rows, _ = parse_seed(raw(spark, folder, "csv_lines"), spec)
     return rows
@@ -80,6 +86,14 @@ def lifetime_value_sources(vendors: DataFrame, pilot: DataFrame, orders: DataFra
     ]
 
 
+def store_daily_items_sources(orders: DataFrame, items: DataFrame) -> list[Source]:
+    """The two sources of the store-day item counts, by ledger name."""
+    return [
+        Source(marts.FCT_ORDERS, orders, "meta_last_touch_dtm", "order_id"),
+        Source(marts.FCT_ITEMS, items, "meta_last_touch_dtm", "order_id"),
+    ]
+
+
 def warehouse_sources(spark: SparkSession, folder: str) -> list[Source]:
     return lifetime_value_sources(vendors_dim(spark, folder), pilot_dim(spark, folder), orders_fct(spark, folder))
 
@@ -308,6 +322,35 @@ def store_daily_revenue_incremental(spark: SparkSession, folder: str) -> DataFra
     return result.changes
 
 
+def refresh_store_daily_items(
+    spark: SparkSession, orders: DataFrame, items: DataFrame, target_path: str, ledger_path: str
+) -> RefreshResult:
+    """Bring the store-day item counts at ``target_path`` up to date.
+
+    The first run builds every store day; later runs recompute only the
+    store days touched by orders or items inside their windows.
+    """
+    return refresh(
+        spark,
+        target_name=STORE_DAILY_ITEMS,
+        target_path=target_path,
+        ledger_path=ledger_path,
+        sources=store_daily_items_sources(orders, items),
+        transform=marts.store_daily_items_changes,
+        keys=["store_id", "order_day"],
+        buckets=TARGET_BUCKETS,
+    )
+
+
+def store_daily_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Full build of items and distinct skus per store and order day, with its marks."""
+    run = new_run_dir(spark, STORE_DAILY_ITEMS)
+    result = refresh_store_daily_items(
+        spark, orders_fct(spark, folder), items_fct(spark, folder), f"{run}/target", f"{run}/ledger"
+    )
+    return result.changes
+
+
 # ------------------------------------------------------------ ledger and windows
 
 
