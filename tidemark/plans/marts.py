@@ -140,13 +140,16 @@ def store_daily_revenue_changes(windowed: Mapping[str, DataFrame], whole: Mappin
     )
 
 
+def _dated_orders(orders: DataFrame) -> DataFrame:
+    """``(order_id, store_id, order_day)`` of each order row with an order time."""
+    return orders.where(F.col("order_timestamp").isNotNull()).select(
+        "order_id", "store_id", F.to_date("order_timestamp").alias("order_day")
+    )
+
+
 def _order_days(orders: DataFrame) -> DataFrame:
     """Distinct ``(order_id, store_id, order_day)`` of orders with an order time."""
-    return (
-        orders.where(F.col("order_timestamp").isNotNull())
-        .select("order_id", "store_id", F.to_date("order_timestamp").alias("order_day"))
-        .distinct()
-    )
+    return _dated_orders(orders).distinct()
 
 
 def _renamed_days(df: DataFrame) -> DataFrame:
@@ -199,17 +202,21 @@ def store_daily_items_changes(windowed: Mapping[str, DataFrame], whole: Mapping[
     every store day its order was delivered on.  Only the order days of the
     touched store days, and only their items, are counted again.
     """
-    days = _order_days(whole[FCT_ORDERS])
-    items = whole[FCT_ITEMS]
+    orders, items = whole[FCT_ORDERS], whole[FCT_ITEMS]
     if windowed is whole:
-        return Changes(_items_per_day(days, items))
+        return Changes(_items_per_day(_order_days(orders), items))
+    # Orders are narrowed before they are de-duplicated, so no run shuffles
+    # the order days of the whole history.
     item_orders = windowed[FCT_ITEMS].select("order_id").distinct()
-    via_items = days.join(broadcast_if_small(item_orders), "order_id", "left_semi")
-    touched = changed_keys([_order_days(windowed[FCT_ORDERS]), via_items], ["store_id", "order_day"])
+    via_items = _dated_orders(orders.join(broadcast_if_small(item_orders), "order_id", "left_semi"))
+    # One de-duplication, on the store day only.
+    touched = changed_keys([_dated_orders(windowed[FCT_ORDERS]), via_items], ["store_id", "order_day"])
     touched = touched.checkpoint(eager=True)
     # The order days of the touched store days follow the change in size; they
     # are stored once, then measured and read twice.
-    days = days.join(broadcast_if_small(_renamed_days(touched)), _same_day(days), "left_semi").checkpoint(eager=True)
+    dated = _dated_orders(orders)
+    days = dated.join(broadcast_if_small(_renamed_days(touched)), _same_day(dated), "left_semi").distinct()
+    days = days.checkpoint(eager=True)
     if is_small(days):
         items = items.join(F.broadcast(days.select("order_id").distinct()), "order_id", "left_semi")
     return Changes(_items_per_day(days, items), touched)
