@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,18 +11,20 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    the library never picks a machine-local folder of its own.
+    Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder. Where
+    neither is set, a session that runs on one machine gets a new temporary
+    folder; on a cluster that is an error, as executors don't share such folders.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(conf)
-        return conf.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    context = spark.sparkContext
+    conf = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not conf:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        conf = tempfile.mkdtemp(prefix="tidemark-")
+        spark.conf.set("spark.checkpoint.dir", conf)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(conf)
+    return conf.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
