@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import packing, quality_rules, tokens
-from tidemark.llm.tables import corpus_table
+from tidemark.llm import languages, near_copies, packing, phrases, quality_rules, quality_score, tokens
+from tidemark.llm.tables import corpus_table, stored
 
 
 def tokenizer_file() -> str:
@@ -19,6 +20,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def fold(count: int) -> Column:
+    """A fixed fold of each document, from its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % count
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is kept."""
     docs = corpus_table(spark, folder, "documents")
@@ -27,6 +33,47 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("row.doc_id", *(c for c in found.columns if c != "row"))
 
 
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that also stand in a benchmark item, ten or more in a row.
+
+    ``n_near`` counts the further stretches in which every word of an item's window
+    stands within one word of its place.
+    """
+    index = phrases.build_index(corpus_table(spark, folder, "documents"))
+    found = phrases.exact_hits(phrases.find_phrases(index, corpus_table(spark, folder, "benchmark"), slack=1))
+    exact, near = (F.size(F.filter("matches", lambda m, e=e: m["exact"] == e)) for e in (True, False))
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.greatest(near - exact, F.lit(0)).alias("n_near"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones."""
+    docs = corpus_table(spark, folder, "documents")
+    model = languages.fit_languages(docs.filter(fold(3) != 1))
+    found = languages.detect_language(docs, model).select("row.doc_id", "lang_pred", "score", "ambiguous")
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near copies among all documents, by their runs of four words."""
+    return near_copies.near_copies(corpus_table(spark, folder, "documents"), size=4)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality of every document, from three quarters of the labels."""
+    docs = corpus_table(spark, folder, "documents")
+    statistics = stored(quality_score.text_statistics(docs).select("row.doc_id", "statistics"), "statistics")
+    model = quality_score.fit_quality(statistics, corpus_table(spark, folder, "labels").filter(fold(4) != 2))
+    return quality_score.score_texts(statistics, model).select("doc_id", (fold(4) == 2).alias("held_out"), "score", "predicted")
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return tokens.token_counts(corpus_table(spark, folder, "documents"), tokenizer_file())

@@ -1,11 +1,12 @@
 """Quality rules: is a text closer to trusted documents than to the raw corpus?
 
-Runs of one and two words are hashed into a fixed number of buckets. Two
-multinomials over the buckets are counted, one over trusted documents and one
-over the whole corpus. The score of a text is the log-likelihood ratio of the
-two, divided by its number of runs, so that long and short texts compare. A text
-is kept when its score reaches a fixed threshold and plain rules on its length
-and repetition don't reject it.
+Runs of four bytes are hashed into a fixed number of buckets. Two multinomials over
+the buckets are counted, one over trusted documents and one over the whole corpus.
+The score of a text is the log-likelihood ratio of the two, divided by its number
+of runs, so that long and short texts compare. Runs of bytes rather than words keep
+a text with rare words, but ordinary writing, close to 0. A text is kept when its
+score reaches a fixed threshold and plain rules on its length and repetition don't
+reject it.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import annotated
 from tidemark.llm.text import SPACED, Texts, Words, repeated, sliced
 
-#: Buckets for the hashes of word runs.
-BUCKETS = 1 << 18
+#: Buckets for the hashes of byte runs.
+BUCKET_BITS = 18
+BUCKETS = 1 << BUCKET_BITS
 #: At most this many documents count as trusted; any more hardly move the ratio.
 TRUSTED = 20_000
 #: Weight of the corpus in the trusted multinomial, in runs; it steadies rare buckets.
@@ -33,11 +35,16 @@ THRESHOLD = -0.4
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
-def _run_buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket and row of every run of one and of two words."""
-    pairs, at = words.runs(2)
-    hashes = np.concatenate([words.hashes, pairs])
-    return (hashes & np.uint64(BUCKETS - 1)).astype(np.int64), np.concatenate([words.rows, words.rows[at]])
+def _buckets(texts: Texts) -> np.ndarray:
+    """Bucket of the four bytes from each place on; the last three of a row have none (-1)."""
+    data = texts.data.astype(np.uint32)
+    out = np.full(len(data), -1, np.int32)
+    if len(data) > 3:
+        runs = data[:-3] | data[1:-2] << np.uint32(8) | data[2:-1] << np.uint32(16) | data[3:] << np.uint32(24)
+        out[:-3] = (runs * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS)
+        for back in (1, 2, 3):
+            out[np.maximum(texts.bounds[1:] - back, 0)[texts.bounds[1:] >= back]] = -1
+    return out
 
 
 @dataclass
@@ -46,11 +53,13 @@ class RatioModel:
 
     ratios: np.ndarray
 
-    def scores(self, words: Words, rows: int) -> np.ndarray:
-        """Mean log ratio of each text; 0 for a text without words."""
-        buckets, at = _run_buckets(words)
-        total = np.bincount(at, self.ratios[buckets], rows)
-        return total / np.maximum(np.bincount(at, minlength=rows), 1)
+    def scores(self, texts: Texts) -> np.ndarray:
+        """Mean log ratio of each text; 0 for a text of fewer than four bytes."""
+        total, full = np.zeros(texts.rows), np.flatnonzero(np.diff(texts.bounds))
+        if len(full):
+            # A last 0 stands for the places without a bucket.
+            total[full] = np.add.reduceat(np.append(self.ratios, 0.0)[_buckets(texts)], texts.bounds[full])
+        return total / np.maximum(np.diff(texts.bounds) - 3, 1)
 
 
 def fit_ratio(docs: DataFrame, trusted: DataFrame, most_trusted: int = TRUSTED) -> RatioModel:
@@ -69,10 +78,10 @@ def fit_ratio(docs: DataFrame, trusted: DataFrame, most_trusted: int = TRUSTED)
         counts = np.zeros((2, BUCKETS), np.int64)
         for batch in sliced(batches, "text"):
             texts = Texts(batch.column("text"))
-            buckets, rows = _run_buckets(Words(texts, SPACED))
-            good = batch.column("trusted").fill_null(False).to_numpy(zero_copy_only=False)
-            counts[0] += np.bincount(buckets, minlength=BUCKETS)
-            counts[1] += np.bincount(buckets[good[rows]], minlength=BUCKETS)
+            buckets = _buckets(texts)
+            good = np.repeat(batch.column("trusted").fill_null(False).to_numpy(zero_copy_only=False), np.diff(texts.bounds))
+            for k, own in enumerate((buckets, buckets[good])):
+                counts[k] += np.bincount(own + 1, minlength=BUCKETS + 1)[1:]
         used = np.flatnonzero(counts[0])
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])], ["bucket", "n", "n_trusted"])
 
@@ -121,7 +130,7 @@ def score_quality(docs: DataFrame, model: RatioModel, threshold: float = THRESHO
         repeats = np.bincount(words.rows[covered], minlength=n)
 
         failed = (words.counts < 10) | (100 * repeats > 20 * words.counts)
-        scores = RatioModel(ratios.value).scores(words, n)
+        scores = RatioModel(ratios.value).scores(texts)
         longs = (words.counts, in_words, texts.count(_SYMBOLS[data]), dup_lines, repeats)
         return [*(pa.array(x, pa.int64()) for x in longs), pa.array(failed), pa.array(scores), pa.array(~failed & (scores >= threshold))]
 

@@ -30,8 +30,9 @@ LOWERED = np.where(_UPPER, _BYTES + 32, SPACED).astype(np.uint8)
 PLAIN = np.where(_ALNUM, LOWERED, 32).astype(np.uint8)
 
 _BASE = 0x9E3779B97F4A7C15  # any odd number; this is the 64-bit golden ratio
-#: Bytes of text in a slice.
+#: Bytes of text in a slice, and rows at most.
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1 << 20
 
 
 @cache
@@ -110,6 +111,25 @@ class Words:
         return mixed(total[at]), at
 
 
+def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of ``n`` words of each row, as rows and 44-bit hashes, in order.
+
+    A row of fewer words has its whole sequence as its only run, and a row without
+    words has none.
+    """
+    hashes, at = words.runs(n)
+    parts = [(words.rows[at].astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20))]
+    for length in range(1, n):
+        rows = np.flatnonzero(words.counts == length)
+        total = np.full(len(rows), length, np.uint64)
+        for k in range(length):
+            total += words.hashes[words.first[rows] + k] * np.uint64(pow(_BASE, k + 1, 2**64))
+        parts.append((rows.astype(np.uint64) << np.uint64(44)) | (mixed(total, 2) >> np.uint64(20)))
+    keys = np.sort(np.concatenate(parts))
+    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)]]
+    return (keys >> np.uint64(44)).astype(np.int64), keys & np.uint64((1 << 44) - 1)
+
+
 def repeated(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Flags of the hashes that occur again in their row, and of those seen earlier in it."""
     keys = mixed(hashes ^ mixed(rows.astype(np.uint64), 1))
@@ -133,6 +153,6 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYT
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+            stop = max(start + 1, min(start + SLICE_ROWS, int(np.searchsorted(ends, before + most, side="right"))))
             yield batch.slice(start, stop - start)
             start = stop
