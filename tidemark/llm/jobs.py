@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import languages, near_copies, packing, phrases, quality_rules, quality_score, tokens
+from tidemark.llm import languages, near_copies, packing, personal_data, phrases, quality_rules, quality_score, tokens
 from tidemark.llm.tables import corpus_table, stored
 
 
@@ -41,7 +41,7 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """
     index = phrases.build_index(corpus_table(spark, folder, "documents"))
     found = phrases.exact_hits(phrases.find_phrases(index, corpus_table(spark, folder, "benchmark"), slack=1))
-    exact, near = (F.size(F.filter("matches", lambda m, e=e: m["exact"] == e)) for e in (True, False))
+    exact, near = F.size(F.filter("matches", lambda m: m["exact"])), F.size(F.filter("matches", lambda m: ~m["exact"]))
     return found.select(
         "row.doc_id",
         "n_words",
@@ -53,6 +53,21 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the plain patterns, and all spans."""
+    docs = corpus_table(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_field(docs))
+    plain = F.filter("spans", lambda s: s["by_pattern"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "row.doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in personal_data.LABELS[1:]),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from two thirds of the labelled ones."""
     docs = corpus_table(spark, folder, "documents")

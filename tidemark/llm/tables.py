@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.llm.text import SLICE_BYTES, sliced
 from tidemark.session import new_run_dir
@@ -46,7 +47,7 @@ def annotated(
     columns of ``docs``, so that names can't clash.
     """
     columns = docs.select(F.struct(*keep).alias("row"), F.col("text").cast("string").alias("text"))
-    names = ["row", *(part.split()[0] for part in schema.split(", "))]
+    names = ["row", *StructType.fromDDL(schema).fieldNames()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", slice_bytes):
