@@ -216,7 +216,8 @@ def fit_field(docs: DataFrame) -> FieldModel:
     pairs = cells[SHAPES * n :].reshape(2, n, n) + 0.5
     pairs = (pairs + pairs.transpose(0, 2, 1)) / 2
     # How much more often two labels meet than tokens of these labels would by chance.
-    single = shapes.sum(axis=0) / shapes.sum()
+    single = cells[: SHAPES * n].reshape(SHAPES, n).sum(axis=0) + 1
+    single /= single.sum()
     edges = np.log(pairs / pairs.sum(axis=(1, 2), keepdims=True) / np.outer(single, single))
     # An ordinary number says nothing about the one beside it.
     edges[:, 0, :] = edges[:, :, 0] = 0
