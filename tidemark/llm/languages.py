@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import annotated
+from tidemark.llm.tables import annotated, texts_of
 from tidemark.llm.text import Texts, sliced
 
 #: Classes of bytes: 0 for what is no letter, 26 letters, 13 for bytes of other characters.
@@ -89,7 +89,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     Rows without a language or text are passed over. Each task counts its own
     rows first, so what is shuffled has a fixed size per task and language.
     """
-    rows = docs.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).na.drop()
+    rows = texts_of(docs, F.col("lang").cast("string").alias("lang")).na.drop()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

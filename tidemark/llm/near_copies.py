@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.tables import annotated, stored
+from tidemark.llm.tables import annotated, stored, texts_of
 from tidemark.llm.text import LOWERED, Texts, Words, mixed, shingles, sliced
 
 #: Values in a band. Two texts of similarity s agree in one with probability s ** BAND_VALUES.
@@ -150,7 +150,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     linked with nothing. Rows that share a ``doc_id`` count as one document. The bands are
     tuned for 80 %; a lower bound needs shorter ones.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = texts_of(docs, F.col("doc_id").cast("long").alias("doc_id"))
     sets = stored(signed_sets(docs, size).select("row.doc_id", "n_shingles", "print_a", "print_b", "bands"), "shingle_sets")
 
     # Equal sets are one node, named after their first document.

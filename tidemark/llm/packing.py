@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import stored
+from tidemark.llm.tables import stored, texts_of
 from tidemark.llm.text import sliced
-from tidemark.llm.tokens import SLICE_BYTES, encoder
+from tidemark.llm.tokens import encoder
 
 #: Pieces ranked together by one task, about.
 RANK_GROUP = 50_000
@@ -71,11 +71,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens:
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * with_ids]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(tokenizer_path, lengths_only=False)
-        for batch in sliced(batches, "text", SLICE_BYTES):
+        tokens = encoder(tokenizer_path)
+        for batch in sliced(batches, "text"):
             rows: list[tuple] = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokens.ids(batch.column("text").to_pylist())):
-                ids += end
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                ids = tokens.ids(text).astype("<u4", copy=False).tobytes() + end
                 for at in range(0, len(ids), 4 * max_tokens):
                     piece = ids[at : at + 4 * max_tokens]
                     row = (doc_id, at // 4, len(piece) // 4, crc32(piece), len(ids) // 4)
@@ -84,7 +84,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
+    return texts_of(docs, F.col("doc_id").cast("long").alias("doc_id")).mapInArrow(cut, schema)
 
 
 def pack(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, end_id: int = 1, with_ids: bool = False) -> DataFrame:

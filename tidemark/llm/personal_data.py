@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import annotated
+from tidemark.llm.tables import annotated, texts_of
 from tidemark.llm.text import Texts, sliced
 
 #: Labels of tokens; the first means no personal data.
@@ -208,7 +208,7 @@ def fit_field(docs: DataFrame) -> FieldModel:
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["cell", "n"])
 
-    texts = docs.select(F.col("text").cast("string").alias("text"))
+    texts = texts_of(docs)
     total = texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     cells = np.zeros(SHAPES * n + 2 * n * n)
     cells[total["cell"].to_numpy()] = total["n"].to_numpy()

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import stored
+from tidemark.llm.tables import stored, texts_of
 from tidemark.llm.text import PLAIN, Texts, Words, sliced
 
 #: Bytes of text in a shard.
@@ -40,7 +40,7 @@ def build_index(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFra
     characters. ``keep`` names the columns that stand for a document in results. A
     null or empty text has no postings but is listed in its shard.
     """
-    rows = docs.select(F.struct(*keep).alias("row"), F.col("text").cast("string").alias("text"))
+    rows = texts_of(docs, F.struct(*keep).alias("row"))
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import annotated
+from tidemark.llm.tables import annotated, texts_of
 from tidemark.llm.text import SPACED, Texts, Words, repeated, sliced
 
 #: Buckets for the hashes of byte runs.
@@ -72,7 +72,7 @@ def fit_ratio(docs: DataFrame, trusted: DataFrame, most_trusted: int = TRUSTED)
     """
     ids = trusted.select("doc_id").na.drop().distinct()
     ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted).withColumn("trusted", F.lit(True))
-    marked = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(ids), "doc_id", "left")
+    marked = texts_of(docs, "doc_id").join(F.broadcast(ids), "doc_id", "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), np.int64)

@@ -31,7 +31,7 @@ PLAIN = np.where(_ALNUM, LOWERED, 32).astype(np.uint8)
 
 _BASE = 0x9E3779B97F4A7C15  # any odd number; this is the 64-bit golden ratio
 #: Bytes of text in a slice, and rows at most.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 SLICE_ROWS = 1 << 20
 
 
