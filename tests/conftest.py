@@ -47,11 +47,3 @@ def small(data_root) -> str:
 @pytest.fixture
 def workdir(tmp_path) -> str:
     return str(tmp_path)
-
-
-def as_set(df, *cols):
-    """Rows of ``df`` (optionally projected) as a multiset of tuples."""
-    from collections import Counter
-
-    frame = df.select(*cols) if cols else df
-    return Counter(tuple(r) for r in frame.collect())

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import as_set
+
+from row_sets import as_set
 
 from tidemark.operators.merge import apply_deliveries, apply_history, history, latest_versions, upsert
 

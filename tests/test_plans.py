@@ -24,9 +24,10 @@ def test_window_bounds_are_pushed_to_the_scan_as_date_filters(spark, small, caps
     assert "ReadSchema: struct<id:string,order_total:bigint,load_dts:date>" in plan
 
 
-def test_store_rates_are_broadcast_after_measuring(spark, small, capsys):
+def test_store_rates_are_broadcast_without_a_size_probe(spark, small, capsys):
     plan = _plan(warehouse.order_tax_mismatch(spark, small), capsys)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "Limit" not in plan and "SinglePartition" not in plan
 
 
 def test_spend_is_aggregated_before_the_join(spark, small, capsys):

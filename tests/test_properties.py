@@ -11,12 +11,13 @@ import datetime as dt
 import random
 
 import pytest
-from conftest import as_set
 from pyspark.sql import functions as F
+from row_sets import as_set
 
 from tidemark.plans import marts, staging
 from tidemark.plans.refresh import refresh
 from tidemark.plans.warehouse import lifetime_value_sources, raw
+from tidemark.sources.tables import read_table
 
 
 def _sources(spark, folder, cut):
@@ -48,8 +49,8 @@ def test_any_split_into_runs_equals_a_full_build(spark, small, workdir, seed):
     assert modes == ["full", "incremental", "incremental"]
     whole = {s.name: s.frame for s in _sources(spark, small, None)}
     rebuilt = marts.lifetime_value(whole[marts.DIM_VENDORS], whole[marts.DIM_VENDORS_PILOT], whole[marts.FCT_ORDERS])
-    stored = spark.read.parquet(f"{workdir}/target").select("vendor_id", "lifetime_spend")
+    stored = read_table(spark, f"{workdir}/target").select("vendor_id", "lifetime_spend")
     assert as_set(stored) == as_set(rebuilt)
     # A rerun with nothing new recomputes only the keys at the marks and changes nothing.
     refresh(spark, sources=_sources(spark, small, None), **common)
-    assert as_set(spark.read.parquet(f"{workdir}/target").select("vendor_id", "lifetime_spend")) == as_set(rebuilt)
+    assert as_set(read_table(spark, f"{workdir}/target").select("vendor_id", "lifetime_spend")) == as_set(rebuilt)

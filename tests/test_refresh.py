@@ -5,13 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import as_set
 from pyspark.sql import functions as F
+from row_sets import as_set
 
 from tidemark.operators import ledger as wm
 from tidemark.operators.changes import changed_keys, changed_rows, recompute
 from tidemark.plans.refresh import refresh
-from tidemark.sources.tables import Source
+from tidemark.sources.tables import Source, key_bucket, read_table, replace_buckets, replace_table
 
 T = dt.datetime
 FACTS = "vendor_id STRING, amount BIGINT, updated_at TIMESTAMP_NTZ"
@@ -50,7 +50,7 @@ def _full(spark, rows):
 def test_first_run_builds_in_full_and_commits_marks(spark, workdir):
     first = _run(spark, workdir, ROWS_1)
     assert first.mode == "full"
-    assert as_set(spark.read.parquet(f"{workdir}/target")) == as_set(_full(spark, ROWS_1))
+    assert as_set(read_table(spark, f"{workdir}/target")) == as_set(_full(spark, ROWS_1))
     ledger = wm.open_ledger(spark, f"{workdir}/ledger").collect()
     assert [(r["source_name"], r["complete"], r["hwm_timestamp"]) for r in ledger] == [("facts", True, T(2024, 1, 2))]
 
@@ -63,7 +63,7 @@ def test_second_run_reads_only_its_window_and_equals_a_full_build(spark, workdir
     # Rows at the previous mark are read again (both ends included), so b and
     # the null key are recomputed too; the null key matches no fact.
     assert sorted(r["vendor_id"] or "" for r in second.changes.collect()) == ["", "a", "b", "c"]
-    assert as_set(spark.read.parquet(f"{workdir}/target")) == as_set(
+    assert as_set(read_table(spark, f"{workdir}/target")) == as_set(
         spark.createDataFrame([("a", 11), ("b", 9), ("c", 3), (None, 0)], "vendor_id STRING, spend BIGINT")
     )
 
@@ -71,9 +71,9 @@ def test_second_run_reads_only_its_window_and_equals_a_full_build(spark, workdir
 def test_rerun_with_no_new_rows_leaves_target_unchanged(spark, workdir):
     _run(spark, workdir, ROWS_1)
     _run(spark, workdir, ROWS_2)
-    before = as_set(spark.read.parquet(f"{workdir}/target"))
+    before = as_set(read_table(spark, f"{workdir}/target"))
     _run(spark, workdir, ROWS_2)
-    assert as_set(spark.read.parquet(f"{workdir}/target")) == before
+    assert as_set(read_table(spark, f"{workdir}/target")) == before
 
 
 def test_stop_before_commit_commits_nothing_and_rerun_recovers(spark, workdir):
@@ -87,7 +87,7 @@ def test_stop_before_commit_commits_nothing_and_rerun_recovers(spark, workdir):
     assert wm.open_ledger(spark, f"{workdir}/ledger").count() == 1
     again = _run(spark, workdir, ROWS_2)
     assert again.bounds == {"facts": (T(2024, 1, 2), T(2024, 1, 3))}
-    target = spark.read.parquet(f"{workdir}/target")
+    target = read_table(spark, f"{workdir}/target")
     assert target.count() == target.select("vendor_id").distinct().count() == 4
     assert wm.open_ledger(spark, f"{workdir}/ledger").count() == 2
 
@@ -157,32 +157,30 @@ def test_bucketed_target_rewrites_only_touched_buckets_and_equals_unbucketed(spa
         _run(spark, plain, rows)
         result = _run(spark, bucketed, rows, buckets=4)
         assert "key_bucket" not in result.changes.columns
-    stored = spark.read.parquet(f"{bucketed}/target")
-    assert as_set(stored.drop("key_bucket")) == as_set(spark.read.parquet(f"{plain}/target"))
+    stored = read_table(spark, f"{bucketed}/target")
+    assert as_set(stored.drop("key_bucket")) == as_set(read_table(spark, f"{plain}/target"))
     assert stored.groupBy("vendor_id").count().where("count > 1").count() == 0
 
 
 def test_replace_buckets_clears_buckets_left_empty(spark, workdir):
-    from tidemark.sources.tables import BUCKET_COL, key_bucket, replace_buckets, replace_table
-
     path = f"{workdir}/t"
     df = spark.createDataFrame([("a", 1), ("b", 2)], "k STRING, v BIGINT")
-    replace_table(df.withColumn(BUCKET_COL, key_bucket(["k"], 8)), path, partition_by=[BUCKET_COL])
+    replace_table(df, path, ["k"], 8)
     bucket_a = df.where("k = 'a'").select(key_bucket(["k"], 8)).first()[0]
     empty = spark.createDataFrame([], "k STRING, v BIGINT")
-    replace_buckets(empty, path, ["k"], 8, [bucket_a])
-    assert sorted(r["k"] for r in spark.read.parquet(path).collect()) == ["b"]
+    replace_buckets(empty, path, ["k"], [bucket_a])
+    assert sorted(r["k"] for r in read_table(spark, path).collect()) == ["b"]
 
 
 def test_late_row_below_the_mark_counts_only_when_its_key_is_touched_again(spark, workdir):
     _run(spark, workdir, ROWS_1)
     late = ROWS_1 + [("a", 100, T(2023, 12, 1))]  # arrives after the run, stamped before the mark
     _run(spark, workdir, late)
-    spend = {r["vendor_id"]: r["spend"] for r in spark.read.parquet(f"{workdir}/target").collect()}
+    spend = {r["vendor_id"]: r["spend"] for r in read_table(spark, f"{workdir}/target").collect()}
     assert spend["a"] == 1
     touched = late + [("a", 1000, T(2024, 1, 5))]
     _run(spark, workdir, touched)
-    spend = {r["vendor_id"]: r["spend"] for r in spark.read.parquet(f"{workdir}/target").collect()}
+    spend = {r["vendor_id"]: r["spend"] for r in read_table(spark, f"{workdir}/target").collect()}
     assert spend["a"] == 1101
 
 
@@ -192,10 +190,10 @@ def test_moved_order_leaves_the_old_key_stale_until_a_full_refresh(spark, workdi
     _run(spark, workdir, rows)
     moved = [("b", 5, T(2024, 1, 2)), ("b", 7, T(2024, 1, 1))]  # a's row is gone, b got it
     _run(spark, workdir, moved)
-    spend = {r["vendor_id"]: r["spend"] for r in spark.read.parquet(f"{workdir}/target").collect()}
+    spend = {r["vendor_id"]: r["spend"] for r in read_table(spark, f"{workdir}/target").collect()}
     assert spend == {"a": 5, "b": 12}
     _run(spark, workdir, moved, full_refresh=True)
-    spend = {r["vendor_id"]: r["spend"] for r in spark.read.parquet(f"{workdir}/target").collect()}
+    spend = {r["vendor_id"]: r["spend"] for r in read_table(spark, f"{workdir}/target").collect()}
     assert spend == {"b": 12}
 
 
@@ -213,3 +211,32 @@ def test_narrowed_order_summary_equals_the_full_summary_of_touched_vendors(spark
     cols = ["vendor_id", "name", "first_order_date", "last_order_date", "num_orders"]
     assert out.scope.count() > 0
     assert as_set(out.rows, *cols) == as_set(full, *cols)
+
+
+@pytest.mark.parametrize("folder", ["plain", "with a space"])
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_target_at_a_relative_path_survives_later_runs(spark, workdir, monkeypatch, folder, buckets):
+    import os
+
+    root = os.path.relpath(f"{workdir}/{folder}")
+    for rows in (ROWS_1, ROWS_2, ROWS_2):
+        _run(spark, root, rows, buckets=buckets)
+    assert as_set(read_table(spark, f"{root}/target")) == as_set(_full(spark, ROWS_2))
+
+
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_run_that_stops_before_its_last_write_loses_no_row(spark, workdir, monkeypatch, buckets):
+    from tidemark.sources import tables
+
+    _run(spark, workdir, ROWS_1, buckets=buckets)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_commit", stop)  # the new rows are written, but not yet switched to
+        with pytest.raises(RuntimeError):
+            _run(spark, workdir, ROWS_2, buckets=buckets)
+    assert as_set(read_table(spark, f"{workdir}/target")) == as_set(_full(spark, ROWS_1))
+    _run(spark, workdir, ROWS_2, buckets=buckets)
+    assert as_set(read_table(spark, f"{workdir}/target")) == as_set(_full(spark, ROWS_2))

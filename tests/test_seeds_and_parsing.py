@@ -86,3 +86,16 @@ def test_seed_csv_files_read_like_seed_lines(spark, tmp_path):
         ("PRD-0002", "Scone ", "food", 300, None, dt.date(2025, 1, 1)),
     ]
     assert rejects.count() == 1
+
+
+def test_long_quoted_fields_and_wide_numbers_load(spark):
+    # Made-up product lines at the edges of what a field may hold.
+    header = "sku,name,type,price,description,LOAD_DTS"
+    long, quotes = "x, " * 33_000, '""' * 5_000
+    lines = [header, f'a,"{long}",t,9223372036854775807,,2024-01-01', f'b,"{quotes}",t,1,,2024-01-01', "c,n,t,1,,2024-01-01\n"]
+    frame = spark.createDataFrame([("products.csv", k + 1, line) for k, line in enumerate(lines)], "file STRING, line_no INT, line STRING")
+    rows, rejects = parse_seed(frame, PRODUCTS)
+    found = {r["sku"]: r for r in rows.collect()}
+    assert found["a"]["name"] == long and found["a"]["price"] == 2**63 - 1
+    assert found["b"]["name"] == '"' * 5_000
+    assert [r["line_no"] for r in rejects.collect()] == [4]

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 from tidemark.plans import marts
 from tidemark.plans.warehouse import refresh_store_daily_items
+from tidemark.sources.tables import read_table
 
 T = dt.datetime
 ORDER = "order_id STRING, store_id STRING, order_timestamp TIMESTAMP_NTZ, meta_last_touch_dtm TIMESTAMP_NTZ"
@@ -78,7 +79,7 @@ def test_runs_split_by_load_day_equal_a_full_build(spark, workdir):
         )
         modes.append(result.mode)
     assert modes == ["full", "incremental", "incremental", "incremental"]
-    stored = spark.read.parquet(f"{workdir}/target").drop("key_bucket")
+    stored = read_table(spark, f"{workdir}/target").drop("key_bucket")
     assert stored.count() == len(as_dict(stored))
     assert as_dict(stored) == brute_force(ORDERS, ITEMS)
 
@@ -92,5 +93,5 @@ def test_a_late_item_recounts_every_store_day_of_its_order(spark, workdir):
     )
     changed = set(as_dict(result.changes))
     assert {("s1", dt.date(2024, 1, 1)), ("s2", dt.date(2024, 1, 5))} <= changed
-    stored = spark.read.parquet(f"{workdir}/target").drop("key_bucket")
+    stored = read_table(spark, f"{workdir}/target").drop("key_bucket")
     assert as_dict(stored) == brute_force(ORDERS, ITEMS)

@@ -11,15 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO date, optionally followed by a time of day after 'T' or a space.
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
-ISO_DATE_OR_DATETIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?$"
-ISO_T_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
+ISO_DATE_OR_DATETIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?\z"
+ISO_T_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
 
 # One CSV field preceded by its separator: a double-quoted field in which a
 # quote is written twice, or an unquoted field without quotes or commas.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
-_CSV_LINE = r'^(?:"(?:[^"]|"")*"|[^,"]*)(?:,(?:"(?:[^"]|"")*"|[^,"]*))*$'
+# The repeats are possessive, so long fields are matched without recursion.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,"]*+)'
+_CSV_LINE = r'^(?:"(?:[^"]++|"")*+"|[^,"]*+)(?:,(?:"(?:[^"]++|"")*+"|[^,"]*+))*+\z'
 
 
 def _col(c: str | Column) -> Column:

@@ -8,7 +8,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import broadcast_if_small, is_small
 from tidemark.operators.ledger import ntz_literal
 
 
@@ -74,9 +73,9 @@ def recompute(
     own; otherwise a null key matches no fact.
 
     With ``narrow`` (meant for incremental runs, whose changed keys come
-    from small windows), the changed keys are counted first and, when they
-    are few, the facts are narrowed to them by a broadcast semi-join before
-    aggregating, so only those keys are aggregated and shuffled.
+    from small windows), the facts are narrowed to the changed keys by a
+    semi-join before aggregating.  Adaptive execution broadcasts the keys
+    when their measured size allows it.
     """
     keys = list(keys)
     if not null_keys_match:
@@ -85,9 +84,9 @@ def recompute(
             cond = cond & F.col(k).isNotNull()
         facts = facts.where(cond)
     wanted = changed.select(*[F.col(k).alias(f"_w{i}") for i, k in enumerate(keys)]).distinct()
-    if narrow and is_small(wanted):
+    if narrow:
         on = [facts[k].eqNullSafe(wanted[f"_w{i}"]) for i, k in enumerate(keys)]
-        facts = facts.join(F.broadcast(wanted), on, "left_semi")
+        facts = facts.join(wanted, on, "left_semi")
     agg = facts.groupBy(*keys).agg(*aggregates)
     value_cols = [c for c in agg.columns if c not in keys]
     left = changed.select(*keys).alias("changed")
@@ -136,6 +135,6 @@ def enrich_changes(
     rows take part (only those in their own window, or all) is the caller's
     choice.
     """
-    names = broadcast_if_small(vendors.select(F.col(on).alias("_key"), F.col(name_col).alias("_name")))
+    names = vendors.select(F.col(on).alias("_key"), F.col(name_col).alias("_name"))
     joined = orders.join(names, orders[on] == names["_key"], "left")
     return joined.select(*[orders[c] for c in order_cols], F.col("_name").alias(name_col))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemark.functions.parsing import iso_datetime_ntz
-from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.ledger import source_key
 
 
@@ -28,7 +27,7 @@ def order_tax_mismatch(orders: DataFrame, stores: DataFrame) -> DataFrame:
     ``expected_tax`` is subtotal times the rate, rounded half away from zero
     to whole cents.
     """
-    rates = broadcast_if_small(stores.select(F.col("id").alias("_store"), "tax_rate"))
+    rates = stores.select(F.col("id").alias("_store"), "tax_rate").distinct()
     joined = orders.join(rates, orders["store_id"] == rates["_store"])
     expected = F.round(F.col("subtotal").cast("decimal(20,0)") * F.col("tax_rate"), 0).cast("bigint")
     return (
@@ -44,10 +43,9 @@ def _clean_sku(c):
 def item_sku_mismatch(items: DataFrame, products: DataFrame) -> DataFrame:
     """Items whose sku equals no product exactly, with the product it matches
     after trimming blanks and ignoring case (the smallest if several)."""
-    exact = broadcast_if_small(products.select(F.col("sku").alias("_sku")).distinct())
+    exact = products.select(F.col("sku").alias("_sku")).distinct()
     unmatched = items.where(F.col("sku").isNotNull()).join(exact, items["sku"] == exact["_sku"], "left_anti")
     cleaned = products.groupBy(_clean_sku(F.col("sku")).alias("_clean")).agg(F.min("sku").alias("cleaned_sku"))
-    cleaned = broadcast_if_small(cleaned)
     return unmatched.join(cleaned, _clean_sku(unmatched["sku"]) == cleaned["_clean"], "left").select(
         "id", "order_id", "sku", "cleaned_sku"
     )
@@ -86,12 +84,11 @@ def orphan_items(items: DataFrame, orders: DataFrame) -> DataFrame:
 
     The missing order ids are found among distinct item order ids first, so
     an order with a huge number of items is one row per partition before
-    any shuffle; the items of the missing ids are then picked, with the id
-    set broadcast when it is measured to be small.
+    any shuffle; the items of the missing ids are then picked.
     """
     ids = orders.select(F.col("id").alias("_oid")).distinct()
     referenced = items.where(F.col("order_id").isNotNull()).select(F.col("order_id").alias("_ref")).distinct()
-    missing = broadcast_if_small(referenced.join(ids, referenced["_ref"] == ids["_oid"], "left_anti"))
+    missing = referenced.join(ids, referenced["_ref"] == ids["_oid"], "left_anti")
     linked = items.join(missing, items["order_id"] == missing["_ref"], "left_semi")
     return linked.unionByName(items.where(F.col("order_id").isNull()))
 
@@ -101,14 +98,12 @@ def unknown_vendor_orders(orders: DataFrame, erp: DataFrame, pilot: DataFrame) -
 
     The unknown customers are found among distinct customer ids first (a
     hot vendor collapses to one row on each partition), then the orders of
-    those customers are picked; the unknown set is broadcast when it is
-    measured to be small, so the order rows of a hot vendor are never
-    shuffled into one task just to be dropped.
+    those customers are picked.
     """
     known = erp.select(F.col("id").alias("_vid")).unionByName(pilot.select(F.col("id").alias("_vid"))).distinct()
     placed = orders.where(F.col("customer").isNotNull())
     customers = placed.select(F.col("customer").alias("_cid")).distinct()
-    unknown = broadcast_if_small(customers.join(known, customers["_cid"] == known["_vid"], "left_anti"))
+    unknown = customers.join(known, customers["_cid"] == known["_vid"], "left_anti")
     return placed.join(unknown, placed["customer"] == unknown["_cid"], "left_semi")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.changes import changed_keys, recompute
-from tidemark.operators.joins import broadcast_if_small, is_small
 from tidemark.plans.refresh import Changes
 
 # Ledger names of the sources of the marts.
@@ -65,11 +64,11 @@ def orders_by_vendor_changes(windowed: Mapping[str, DataFrame], whole: Mapping[s
     """
     touched = changed_keys([windowed[FCT_ORDERS], windowed[DIM_VENDORS]], ["vendor_id"])
     vendors, orders = whole[DIM_VENDORS], whole[FCT_ORDERS]
-    if windowed is not whole and is_small(touched):
-        # Few touched vendors: narrow both inputs map-side before aggregating.
-        keep = F.broadcast(touched)
-        vendors = vendors.join(keep, "vendor_id", "left_semi")
-        orders = orders.join(keep, "vendor_id", "left_semi")
+    if windowed is not whole:
+        # Stored once, read three times; both inputs are narrowed before aggregating.
+        touched = touched.checkpoint(eager=True)
+        vendors = vendors.join(touched, "vendor_id", "left_semi")
+        orders = orders.join(touched, "vendor_id", "left_semi")
     rows = orders_by_vendor(vendors, orders).join(touched, "vendor_id", "left_semi")
     return Changes(rows, touched)
 
@@ -208,15 +207,14 @@ def store_daily_items_changes(windowed: Mapping[str, DataFrame], whole: Mapping[
     # Orders are narrowed before they are de-duplicated, so no run shuffles
     # the order days of the whole history.
     item_orders = windowed[FCT_ITEMS].select("order_id").distinct()
-    via_items = _dated_orders(orders.join(broadcast_if_small(item_orders), "order_id", "left_semi"))
+    via_items = _dated_orders(orders.join(item_orders, "order_id", "left_semi"))
     # One de-duplication, on the store day only.
     touched = changed_keys([_dated_orders(windowed[FCT_ORDERS]), via_items], ["store_id", "order_day"])
     touched = touched.checkpoint(eager=True)
     # The order days of the touched store days follow the change in size; they
-    # are stored once, then measured and read twice.
+    # are stored once and read twice.
     dated = _dated_orders(orders)
-    days = dated.join(broadcast_if_small(_renamed_days(touched)), _same_day(dated), "left_semi").distinct()
+    days = dated.join(_renamed_days(touched), _same_day(dated), "left_semi").distinct()
     days = days.checkpoint(eager=True)
-    if is_small(days):
-        items = items.join(F.broadcast(days.select("order_id").distinct()), "order_id", "left_semi")
+    items = items.join(days.select("order_id").distinct(), "order_id", "left_semi")
     return Changes(_items_per_day(days, items), touched)

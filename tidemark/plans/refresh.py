@@ -34,7 +34,7 @@ from tidemark.operators.ledger import (
     unique_names,
     window_bounds,
 )
-from tidemark.sources.tables import BUCKET_COL, Source, key_bucket, replace_buckets, replace_table, table_exists
+from tidemark.sources.tables import Source, key_bucket, read_table, replace_buckets, replace_table, table_buckets, table_exists
 
 
 @dataclass(frozen=True)
@@ -89,8 +89,8 @@ def refresh(
     ``transform(windowed, whole)`` receives two frames per source name: the
     rows inside the source's window and the whole source.  On a full build
     both arguments are the same mapping (``windowed is whole``), which a
-    transform may use to skip work that only pays off for small windows.  It returns the rows for the touched keys, or a
-    :class:`Changes`.  ``before_commit`` runs between the target write and
+    transform may use to skip work that only pays off for small windows.  It
+    returns the rows for the touched keys, or a :class:`Changes`.  ``before_commit`` runs between the target write and
     the mark commit (a hook for orchestration).
 
     With ``buckets``, the target is stored partitioned by ``key_bucket``, a
@@ -110,11 +110,7 @@ def refresh(
         bounds: dict[str, tuple[dt.datetime, dt.datetime]] = {}
         out = transform(whole, whole)
         rows = out.rows if isinstance(out, Changes) else out
-        if buckets:
-            bucketed = rows.withColumn(BUCKET_COL, key_bucket(list(keys), buckets))
-            changes = replace_table(bucketed, target_path, partition_by=[BUCKET_COL]).drop(BUCKET_COL)
-        else:
-            changes = replace_table(rows, target_path)
+        changes = replace_table(rows, target_path, list(keys), buckets)
     else:
         bounds = window_bounds(ledger, marks)
         windowed = {}
@@ -129,20 +125,17 @@ def refresh(
             out.rows.checkpoint(eager=True),
             None if out.scope is None else out.scope.checkpoint(eager=True),
         )
-        current = spark.read.parquet(target_path)
-        if buckets and BUCKET_COL in current.columns:
+        stored_buckets = table_buckets(spark, target_path)
+        if buckets and stored_buckets:
             scope = frozen.scope if frozen.scope is not None else frozen.rows.select(*keys)
-            # At most ``buckets`` small values reach the driver.
-            touched = [r[0] for r in scope.select(key_bucket(list(keys), buckets)).distinct().collect()]
+            # At most one small value per bucket reaches the driver.
+            touched = [r[0] for r in scope.select(key_bucket(list(keys), stored_buckets)).distinct().collect()]
             if touched:
-                part = current.where(F.col(BUCKET_COL).isin(touched)).drop(BUCKET_COL)
-                replace_buckets(_replace_groups(part, frozen, list(keys)), target_path, list(keys), buckets, touched)
-        elif buckets:
-            # A target stored without buckets is rewritten once in bucketed form.
-            merged = _replace_groups(current, frozen, list(keys)).withColumn(BUCKET_COL, key_bucket(list(keys), buckets))
-            replace_table(merged, target_path, partition_by=[BUCKET_COL])
+                part = read_table(spark, target_path, touched)
+                replace_buckets(_replace_groups(part, frozen, list(keys)), target_path, list(keys), touched)
         else:
-            replace_table(_replace_groups(current, frozen, list(keys)), target_path)
+            # A target stored without buckets is rewritten, once in bucketed form if asked for.
+            replace_table(_replace_groups(read_table(spark, target_path), frozen, list(keys)), target_path, list(keys), buckets)
         changes = frozen.rows
     if before_commit is not None:
         before_commit()

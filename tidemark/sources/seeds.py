@@ -26,11 +26,11 @@ def _text(c: Column) -> Column:
 
 
 def _whole_number(c: Column) -> Column:
-    return F.when(c.rlike(r"^-?\d{1,18}$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^-?\d{1,19}\z"), c.try_cast("bigint"))
 
 
 def _rate(c: Column) -> Column:
-    return F.when(c.rlike(r"^-?\d{1,2}(\.\d{1,4})?$"), c.try_cast("decimal(6,4)"))
+    return F.when(c.rlike(r"^-?\d{1,2}(\.\d{1,4})?\z"), c.try_cast("decimal(6,4)"))
 
 
 def _flag(c: Column) -> Column:

@@ -1,20 +1,21 @@
 """Reading and writing tables by location.
 
-Targets are Parquet folders.  A replacement that reads the table it replaces
-is computed completely before the old contents are touched: the new rows are
-checkpointed into the shared checkpoint folder (cutting lineage to the table
-being replaced) and only then written over the target, so an upsert never
-reads the files it overwrites.
+A target is a folder with two parts: ``versions``, where each write gets a fresh
+folder of Parquet files, and ``log``, a small table that says which of them hold the
+current rows. A write is finished by one appended log file. Rows that are being read are
+therefore never overwritten, and a run that stops early leaves the table as it was.
+Older versions stay on disk until the owner of the table deletes them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 from dataclasses import dataclass
-from urllib.parse import urlparse
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,59 +36,101 @@ class Source:
     key_col: str | None = None
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Scan a stored Parquet table (a file or a folder)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Scan the raw table ``table`` kept as ``<folder>/<table>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable table (it may have no rows)."""
+LOG_SCHEMA = "base LONG, version LONG, bucket INT, folder STRING, table_schema STRING"
+
+
+def _current(spark: SparkSession, path: str) -> list[Row]:
+    """The newest log row of each bucket (one row if the table has none); empty if there is no table."""
     try:
-        spark.read.parquet(path).schema
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log")
     except AnalysisException:
-        return False
-    return True
+        return []
+    rows = log.groupBy("base", "bucket").agg(F.max(F.struct("version", "folder", "table_schema")).alias("last"))
+    found = rows.select("base", "bucket", "last.*").collect()
+    newest = max((r["base"] for r in found), default=None)
+    return [r for r in found if r["base"] == newest]
+
+
+def _commit(spark: SparkSession, path: str, rows: list[tuple]) -> None:
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/log")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a table was stored at ``path`` (it may have no rows)."""
+    return bool(_current(spark, path))
+
 
+def table_buckets(spark: SparkSession, path: str) -> int:
+    """Number of key buckets of the table at ``path``; 0 if it has none."""
+    return sum(r["bucket"] is not None for r in _current(spark, path))
 
-def _local_part(uri: str) -> str:
-    return urlparse(uri).path.rstrip("/") if "://" in uri or uri.startswith("file:") else uri.rstrip("/")
 
+def read_table(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame:
+    """The current rows of a stored table, or of some of its key buckets only."""
+    rows = _current(spark, path)
+    if not rows:
+        raise ValueError(f"no table at {path}")
+    schema = StructType.fromJson(json.loads(rows[0]["table_schema"]))
+    held = [r for r in rows if r["folder"] and (buckets is None or r["bucket"] in buckets)]
+    folders = [f"{path}/versions/{r['folder']}" + ("" if r["bucket"] is None else f"/{BUCKET_COL}={r['bucket']}") for r in held]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
-def reads_path(df: DataFrame, path: str) -> bool:
-    """True when the plan of ``df`` scans any file below ``path``."""
-    root = _local_part(path)
-    return any(_local_part(f) == root or _local_part(f).startswith(root + "/") for f in df.inputFiles())
+
+def _write_buckets(df: DataFrame, path: str, keys: list[str], buckets: int) -> dict[int, str]:
+    """Write ``df`` to a fresh folder; the folder of each bucket that has rows."""
+    folder = uuid4().hex
+    rows = df.withColumn(BUCKET_COL, key_bucket(keys, buckets))
+    rows.write.partitionBy(BUCKET_COL).parquet(f"{path}/versions/{folder}")
+    try:
+        stored = df.sparkSession.read.parquet(f"{path}/versions/{folder}")
+    except AnalysisException:  # no rows, so no files
+        return {}
+    return {r[0]: folder for r in stored.select(BUCKET_COL).distinct().collect()} if BUCKET_COL in stored.columns else {}
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def replace_table(df: DataFrame, path: str, keys: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored rows.
 
-    When ``df`` is derived from the table it replaces (an upsert), it is
-    checkpointed into the shared folder first, so the overwrite never reads
-    the files it deletes.  Otherwise it is written directly, in one pass.
+    ``df`` may read the table that it replaces. With ``buckets``, rows are stored by a
+    hash of ``keys``, so that :func:`replace_buckets` can renew some of them.
     """
     spark = df.sparkSession
-    source = df.checkpoint(eager=True) if reads_path(df, path) else df
-    writer = source.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    version = max((r["version"] for r in _current(spark, path)), default=0) + 1
+    schema = df.schema.json()
+    if buckets:
+        written = _write_buckets(df, path, keys, buckets)
+        rows = [(version, version, b, written.get(b), schema) for b in range(buckets)]
+    else:
+        folder = uuid4().hex
+        df.write.parquet(f"{path}/versions/{folder}")
+        rows = [(version, version, None, folder, schema)]
+    _commit(spark, path, rows)
+    return read_table(spark, path)
+
+
+def replace_buckets(df: DataFrame, path: str, keys: list[str], touched: list[int]) -> None:
+    """Renew only the ``touched`` buckets of a bucketed table with ``df``.
+
+    ``df`` holds the complete new contents of those buckets; one without rows becomes
+    empty. All other buckets stay as they are.
+    """
+    spark = df.sparkSession
+    current = _current(spark, path)
+    version = max(r["version"] for r in current) + 1
+    written = _write_buckets(df, path, keys, len(current))
+    _commit(spark, path, [(current[0]["base"], version, b, written.get(b), current[0]["table_schema"]) for b in touched])
 
 
 def create_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Create an empty table at ``path`` (it keeps the schema) and return it."""
-    empty = spark.createDataFrame([], schema)
-    empty.coalesce(1).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Create an empty table at ``path``, where none may be yet, and return it."""
+    if table_exists(spark, path):
+        raise ValueError(f"{path} holds a table already")
+    return replace_table(spark.createDataFrame([], schema), path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -135,18 +178,3 @@ def clear_partitions(
         literal = _sql_text(v) if isinstance(v, str) else str(int(v))
         spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {literal}) SELECT {nulls} WHERE false")
     spark.catalog.refreshByPath(path)
-
-
-def replace_buckets(df: DataFrame, path: str, keys: list[str], buckets: int, touched: list[int]) -> None:
-    """Rewrite only the ``touched`` buckets of a bucketed table with ``df``.
-
-    ``df`` holds the complete new contents of those buckets (no bucket
-    column).  Buckets of ``touched`` that end up without rows are cleared;
-    all other buckets are left as they are.
-    """
-    spark = df.sparkSession
-    rows = df.withColumn(BUCKET_COL, key_bucket(keys, buckets))
-    rows = rows.checkpoint(eager=True) if reads_path(rows, path) else rows
-    present = {r[0] for r in rows.select(BUCKET_COL).distinct().collect()}
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL).parquet(path)
-    clear_partitions(spark, path, rows.schema, BUCKET_COL, sorted(set(touched) - present))
