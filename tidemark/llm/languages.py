@@ -59,7 +59,7 @@ def codewords(languages: int) -> np.ndarray:
             if abs(column.sum()) < languages:
                 columns.add(tuple(int(x * column[0]) for x in column))
         columns = sorted(columns)
-    return np.array(columns, np.float64).reshape(-1, languages).T
+    return np.array(columns, np.float64).reshape(len(columns), languages).T
 
 
 @dataclass
