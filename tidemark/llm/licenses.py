@@ -91,7 +91,9 @@ def scan_licenses(files: DataFrame, known: DataFrame, keep: tuple[str, ...] = ()
     read = stored(read, "notices")
 
     distinct = read.filter("notice IS NOT NULL").groupBy("notice").agg(F.count("*").alias("files"))
-    matched = read.join(match_notices(distinct, known, least), "notice", "left")
+    # Most files have no notice; joined by a null key, they would all meet in one task.
+    noticed = read.filter("notice IS NOT NULL").join(match_notices(distinct, known, least), "notice", "left")
+    matched = noticed.unionByName(read.filter("notice IS NULL"), allowMissingColumns=True)
 
     # Licences of directories, and for each directory with files the nearest one above it.
     closest = F.min(F.struct((-F.col("cosine")).alias("below"), "license"))["license"]
