@@ -47,6 +47,7 @@ JOBS = {
     "vendor_name_changes": sql.VENDOR_NAME_CHANGES,
     "check_not_null": sql.CHECK_NOT_NULL,
     "check_unique": sql.CHECK_UNIQUE,
+    "data_check_results": sql.DATA_CHECK_RESULTS,
     "order_total_mismatch": sql.ORDER_TOTAL_MISMATCH,
     "order_tax_mismatch": sql.ORDER_TAX_MISMATCH,
     "item_sku_mismatch": sql.ITEM_SKU_MISMATCH,

@@ -6,7 +6,8 @@ from __future__ import annotations
 import datetime as dt
 
 from tidemark.operators.changes import changed_rows
-from tidemark.plans import warehouse
+from tidemark.plans import audits, warehouse
+from tidemark.sources.seeds import STORES
 
 
 def _plan(df, capsys) -> str:
@@ -25,7 +26,8 @@ def test_window_bounds_are_pushed_to_the_scan_as_date_filters(spark, small, caps
 
 
 def test_store_rates_are_broadcast_without_a_size_probe(spark, small, capsys):
-    plan = _plan(warehouse.order_tax_mismatch(spark, small), capsys)
+    rates = warehouse.seed_rows(spark, small, STORES)
+    plan = _plan(audits.order_tax_mismatch(warehouse.raw(spark, small, "erp_orders"), rates), capsys)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "Limit" not in plan and "SinglePartition" not in plan
 

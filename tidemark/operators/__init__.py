@@ -1,7 +1,7 @@
 """Operators on DataFrames: ledger marks, change windows, merges and checks."""
 
 from tidemark.operators.changes import changed_keys, changed_rows, enrich_changes, recompute, rows_after_target
-from tidemark.operators.checks import duplicate_keys, null_rows, passed
+from tidemark.operators.checks import duplicate_keys, null_rows, outcome, passed
 from tidemark.operators.ledger import (
     FLOOR,
     LEDGER_SCHEMA,
@@ -17,7 +17,7 @@ from tidemark.operators.ledger import (
     windows_frame,
     without_target,
 )
-from tidemark.operators.merge import apply_deliveries, apply_history, history, latest_versions, upsert
+from tidemark.operators.merge import apply_deliveries, apply_history, history, latest_versions, replace_groups, upsert
 
 __all__ = [
     "FLOOR",
@@ -36,9 +36,11 @@ __all__ = [
     "latest_versions",
     "null_rows",
     "open_ledger",
+    "outcome",
     "passed",
     "previous_marks",
     "recompute",
+    "replace_groups",
     "reset_marks",
     "rows_after_target",
     "staged_current",

@@ -25,3 +25,9 @@ def duplicate_keys(df: DataFrame, columns: Sequence[str], count_name: str = "n_r
 def passed(report: DataFrame) -> bool:
     """True when a check found no offending row (reads at most one row)."""
     return report.limit(1).count() == 0
+
+
+def outcome(name: str, report: DataFrame) -> DataFrame:
+    """One row for a check: ``check_name``, ``n_rows`` (offending rows) and ``passed``."""
+    n = F.count(F.lit(1))
+    return report.agg(F.lit(name).alias("check_name"), n.alias("n_rows"), (n == 0).alias("passed"))

@@ -24,6 +24,13 @@ def upsert(current: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataF
     return kept.unionByName(changes.select(*cols))
 
 
+def replace_groups(current: DataFrame, rows: DataFrame, scope: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows of ``current`` whose key is in ``scope`` (null-safe) and add ``rows``."""
+    scope = scope.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).distinct()
+    on = [current[k].eqNullSafe(scope[f"_k{i}"]) for i, k in enumerate(keys)]
+    return current.join(scope, on, "left_anti").unionByName(rows.select(*current.columns))
+
+
 def _sort_key(cols: Sequence[str]) -> list[Column]:
     """Struct fields that order rows by ``cols`` ascending, nulls last."""
     out: list[Column] = []
@@ -36,8 +43,8 @@ def _sort_key(cols: Sequence[str]) -> list[Column]:
 def _pick_per_version(rows: DataFrame, keys: Sequence[str], at: str, tie_cols: Sequence[str]) -> DataFrame:
     """One row per ``(keys, at)``: the smallest by ``tie_cols`` (nulls last).
 
-    A hash aggregate with partial aggregation, so exact repeats and hot keys
-    are collapsed on each partition before the shuffle.
+    Aggregated partially, so exact repeats and hot keys are collapsed on each
+    partition before the shuffle.
     """
     others = [c for c in rows.columns if c not in (*keys, at)]
     ranked = F.struct(*_sort_key(tie_cols), *[F.col(c).alias(f"_row_{c}") for c in others])
@@ -140,7 +147,7 @@ def apply_deliveries(
     row replaces the stored row of its key and inserts new keys; keys absent
     that day stay.  Exact repeats count once.  A key with two different rows
     on one day is not applied that day and all its rows of that day go to
-    quarantine, as do rows with a null day.  The stored row of a key is
+    quarantine (each differing row once), as do rows with a null day.  The stored row of a key is
     replaced only by a delivery of the same or a later day, so re-applying
     an old day changes nothing.
 
@@ -161,11 +168,12 @@ def apply_deliveries(
         .withColumn("_clear", F.col("_lo").eqNullSafe(F.col("_hi")))
     )
     clear = grouped.where("_clear").select(*keys, "_day", F.col("_lo").alias("_row"), F.lit(1).alias("_src"))
-    conflicts = grouped.where(~F.col("_clear")).select(*keys, "_day")
-    on = [dated[k].eqNullSafe(conflicts[k]) for k in keys] + [dated[day_col] == conflicts["_day"]]
-    quarantine = dated.join(conflicts, on, "left_semi").unionByName(
-        deliveries.where(F.col(day_col).isNull())
+    conflicts = grouped.where(~F.col("_clear")).select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_day").alias("_on"), F.lit(True).alias("_conflict")
     )
+    on = [deliveries[k].eqNullSafe(conflicts[f"_k{i}"]) for i, k in enumerate(keys)] + [deliveries[day_col] == conflicts["_on"]]
+    marked = deliveries.join(conflicts, on, "left").where(F.col("_conflict") | F.col(day_col).isNull())
+    quarantine = marked.select(*cols).distinct()
     candidates = clear
     if current is not None:
         stored = current.select(

@@ -398,3 +398,16 @@ FROM order_items
 """
 
 STORE_DAILY_ITEMS = f"WITH o AS ({FCT_ORDERS}), i AS ({FCT_ITEMS}) {store_daily_items_query('o', 'i')}"
+
+DATA_CHECK_RESULTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS check_name, COUNT(*) AS n_rows, COUNT(*) = 0 AS passed FROM ({found}) AS found"
+    for name, found in {
+        "check_not_null": CHECK_NOT_NULL,
+        "check_unique": CHECK_UNIQUE,
+        "item_sku_mismatch": ITEM_SKU_MISMATCH,
+        "order_tax_mismatch": ORDER_TAX_MISMATCH,
+        "order_total_mismatch": ORDER_TOTAL_MISMATCH,
+        "orphan_items": ORPHAN_ITEMS,
+        "unknown_vendor_orders": UNKNOWN_VENDOR_ORDERS,
+    }.items()
+)

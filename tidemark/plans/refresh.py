@@ -34,6 +34,7 @@ from tidemark.operators.ledger import (
     unique_names,
     window_bounds,
 )
+from tidemark.operators.merge import replace_groups
 from tidemark.sources.tables import Source, key_bucket, read_table, replace_buckets, replace_table, table_buckets, table_exists
 
 
@@ -61,14 +62,6 @@ class RefreshResult:
     bounds: dict[str, tuple[dt.datetime, dt.datetime]]
 
 
-def _replace_groups(current: DataFrame, changes: Changes, keys: Sequence[str]) -> DataFrame:
-    scope = changes.scope if changes.scope is not None else changes.rows.select(*keys)
-    scope = scope.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).distinct()
-    on = [current[k].eqNullSafe(scope[f"_k{i}"]) for i, k in enumerate(keys)]
-    kept = current.join(scope, on, "left_anti")
-    return kept.unionByName(changes.rows.select(*current.columns))
-
-
 def refresh(
     spark: SparkSession,
     *,
@@ -125,17 +118,17 @@ def refresh(
             out.rows.checkpoint(eager=True),
             None if out.scope is None else out.scope.checkpoint(eager=True),
         )
+        scope = frozen.scope if frozen.scope is not None else frozen.rows.select(*keys)
         stored_buckets = table_buckets(spark, target_path)
         if buckets and stored_buckets:
-            scope = frozen.scope if frozen.scope is not None else frozen.rows.select(*keys)
             # At most one small value per bucket reaches the driver.
             touched = [r[0] for r in scope.select(key_bucket(list(keys), stored_buckets)).distinct().collect()]
             if touched:
                 part = read_table(spark, target_path, touched)
-                replace_buckets(_replace_groups(part, frozen, list(keys)), target_path, list(keys), touched)
+                replace_buckets(replace_groups(part, frozen.rows, scope, keys), target_path, list(keys), touched)
         else:
             # A target stored without buckets is rewritten, once in bucketed form if asked for.
-            replace_table(_replace_groups(read_table(spark, target_path), frozen, list(keys)), target_path, list(keys), buckets)
+            replace_table(replace_groups(read_table(spark, target_path), frozen.rows, scope, keys), target_path, list(keys), buckets)
         changes = frozen.rows
     if before_commit is not None:
         before_commit()

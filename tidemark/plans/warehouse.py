@@ -3,14 +3,24 @@
 Each job takes a Spark session and the folder holding the raw tables
 (``<folder>/<table>.parquet``: ``erp_vendors``, ``pilot_vendors``,
 ``erp_orders``, ``order_items``, ``csv_lines``, ``hwm_ledger``) and returns
-its result as a DataFrame.  Jobs that store a table write it below the
-cluster's shared folder (see :mod:`tidemark.session`), one fresh folder per
-run, and return the stored rows.
+its result as a DataFrame.
+
+Jobs that store a table take its ``location``, a folder that also holds the
+table's ledger or quarantine. A later run at the same location builds on what
+is there: it replaces the table, or brings it up to date. Without a location, a
+run gets a fresh folder below the cluster's shared folder (see
+:mod:`tidemark.session`).
+
+Data checks store the offending rows, log whether the check passed and return
+the rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +29,15 @@ from tidemark.operators import ledger as wm
 from tidemark.operators.changes import changed_keys as _changed_keys
 from tidemark.operators.changes import changed_rows as _changed_rows
 from tidemark.operators.changes import enrich_changes as _enrich_changes
-from tidemark.operators.checks import duplicate_keys, null_rows
-from tidemark.operators.merge import apply_deliveries, history, latest_versions
+from tidemark.operators.checks import duplicate_keys, null_rows, outcome, passed
+from tidemark.operators.merge import apply_deliveries, apply_history, history, latest_versions
 from tidemark.plans import audits, marts, staging
-from tidemark.plans.refresh import RefreshResult, refresh
+from tidemark.plans.refresh import RefreshResult, Transform, refresh
 from tidemark.session import new_run_dir
 from tidemark.sources.seeds import PRODUCTS, STORES, SUPPLIES, SeedSpec, load_seed, parse_seed
-from tidemark.sources.tables import Source, create_table, publish_view, read_source, replace_table
+from tidemark.sources.tables import Source, create_table, publish_view, read_source, read_table, replace_table, table_exists
+
+log = logging.getLogger(__name__)
 
 LIFETIME_VALUE = "vendor_lifetime_value"
 ORDERS_BY_VENDOR = "orders_by_vendor"
@@ -43,8 +55,8 @@ STORE_DAILY_REVENUE_COLUMNS = "store_id STRING, order_day DATE, n_orders BIGINT,
 STORE_DAILY_ITEMS = "store_daily_items"
 STORE_DAILY_ITEMS_COLUMNS = "store_id STRING, order_day DATE, n_items BIGINT, n_skus BIGINT"
 HISTORY_TIES = ("name", "signup_date")
-# Incremental targets are stored in this many key buckets, so a run rewrites
-# only the buckets holding touched keys.
+# Incremental targets are stored in at least this many key buckets, so a run
+# rewrites only the buckets holding touched keys.
 TARGET_BUCKETS = 16
 VENDOR_COLUMNS = ("id", "name", "signup_date", "load_dts")
 
@@ -56,6 +68,11 @@ def raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_source(spark, folder, table)
 
 
+def place(spark: SparkSession, name: str, location: str | None) -> str:
+    """The folder of a job's tables: ``location``, or a fresh one."""
+    return location.rstrip("/") if location else new_run_dir(spark, name)
+
+
 def vendors_dim(spark: SparkSession, folder: str) -> DataFrame:
     return staging.dim_vendors(staging.stg_vendors(raw(spark, folder, "erp_vendors")))
 
@@ -174,37 +191,43 @@ def stg_supplies(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ stored models
 
 
-def dim_vendors(spark: SparkSession, folder: str) -> DataFrame:
+def dim_vendors(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stored vendor dimension of the main ERP."""
-    return replace_table(vendors_dim(spark, folder), f"{new_run_dir(spark, 'dim_vendors')}/table")
+    return replace_table(vendors_dim(spark, folder), f"{place(spark, 'dim_vendors', location)}/table")
 
 
-def dim_vendors_pilot(spark: SparkSession, folder: str) -> DataFrame:
+def dim_vendors_pilot(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stored vendor dimension of the pilot ERP."""
-    return replace_table(pilot_dim(spark, folder), f"{new_run_dir(spark, 'dim_vendors_pilot')}/table")
+    return replace_table(pilot_dim(spark, folder), f"{place(spark, 'dim_vendors_pilot', location)}/table")
 
 
-def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
+def fct_orders(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stored order facts."""
-    return replace_table(orders_fct(spark, folder), f"{new_run_dir(spark, 'fct_orders')}/table")
+    return replace_table(orders_fct(spark, folder), f"{place(spark, 'fct_orders', location)}/table")
 
 
-def orders_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
+def orders_by_vendor(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stored per-vendor order summary of the main ERP."""
     built = marts.orders_by_vendor(vendors_dim(spark, folder), orders_fct(spark, folder))
-    return replace_table(built, f"{new_run_dir(spark, 'orders_by_vendor')}/table")
+    return replace_table(built, f"{place(spark, ORDERS_BY_VENDOR, location)}/table")
 
 
-def store_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def store_daily_revenue(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stored order count and revenue per store and order day."""
     built = marts.store_daily_revenue(orders_fct(spark, folder))
-    return replace_table(built, f"{new_run_dir(spark, 'store_daily_revenue')}/table")
+    return replace_table(built, f"{place(spark, STORE_DAILY_REVENUE, location)}/table")
 
 
-def customer_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored type-2 history of main-ERP vendors keyed by id, timed by load date."""
-    built = history(raw(spark, folder, "erp_vendors"), ["id"], "load_dts", HISTORY_TIES, VENDOR_COLUMNS)
-    return replace_table(built, f"{new_run_dir(spark, 'customer_history')}/table")
+def customer_history(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Stored type-2 history of main-ERP vendors keyed by id, timed by load date.
+
+    The feed is applied to the history stored at ``location``; versions that it
+    holds already stay as they are.
+    """
+    target = f"{place(spark, 'customer_history', location)}/table"
+    stored = read_table(spark, target) if table_exists(spark, target) else None
+    feed = raw(spark, folder, "erp_vendors")
+    return replace_table(apply_history(stored, feed, ["id"], "load_dts", HISTORY_TIES, VENDOR_COLUMNS), target)
 
 
 def vendor_name_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,108 +241,105 @@ def vendor_current(spark: SparkSession, folder: str) -> DataFrame:
     return latest_versions(raw(spark, folder, "erp_vendors"), ["id"], "load_dts", HISTORY_TIES, VENDOR_COLUMNS)
 
 
-def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def _merged(spark: SparkSession, name: str, location: str | None, deliveries: DataFrame, key: str) -> DataFrame:
+    """Merge deliveries into the table at a location; its quarantine gets this run's rows."""
+    home = place(spark, name, location)
+    stored = read_table(spark, f"{home}/table") if table_exists(spark, f"{home}/table") else None
+    table, quarantine = apply_deliveries(stored, deliveries, [key], "meta_last_touch_dtm")
+    replace_table(quarantine, f"{home}/quarantine")
+    return replace_table(table, f"{home}/table")
+
+
+def orders_upsert(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Order deliveries merged day by day into a keyed order table.
 
     Conflicting and undated rows are stored in a quarantine table beside it.
     """
-    run = new_run_dir(spark, "orders_upsert")
-    table, quarantine = apply_deliveries(None, orders_fct(spark, folder), ["order_id"], "meta_last_touch_dtm")
-    replace_table(quarantine, f"{run}/quarantine")
-    return replace_table(table, f"{run}/table")
+    return _merged(spark, "orders_upsert", location, orders_fct(spark, folder), "order_id")
 
 
-def order_items_current(spark: SparkSession, folder: str) -> DataFrame:
+def order_items_current(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Order items merged day by day into a table keyed by item id.
 
     The latest delivery of an item wins; conflicting and undated rows are
     stored in a quarantine table beside it.
     """
-    run = new_run_dir(spark, "order_items_current")
-    items = staging.fct_items(staging.stg_items(raw(spark, folder, "order_items")))
-    table, quarantine = apply_deliveries(None, items, ["item_id"], "meta_last_touch_dtm")
-    replace_table(quarantine, f"{run}/quarantine")
-    return replace_table(table, f"{run}/table")
+    return _merged(spark, "order_items_current", location, items_fct(spark, folder), "item_id")
 
 
 # ------------------------------------------------------------ incremental targets
 
 
-def _lifetime_value_run(spark: SparkSession, folder: str, *, full_refresh: bool, existing: bool) -> DataFrame:
-    run = new_run_dir(spark, LIFETIME_VALUE)
-    ledger_path, target_path = f"{run}/ledger", f"{run}/target"
-    import_ledger(spark, folder, ledger_path)
-    if existing:
-        create_table(spark, target_path, LIFETIME_VALUE_COLUMNS)
+def _refreshed(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    sources: list[Source],
+    transform: Transform,
+    keys: Sequence[str],
+    location: str | None,
+    columns: str | None = None,
+    full_refresh: bool = False,
+) -> DataFrame:
+    """Refresh the target at a location and return the rows written.
+
+    A new ledger starts with the rows of the stored ledger table. With ``columns``, a
+    missing target is created empty, so that already the first run is incremental.
+    """
+    home = place(spark, name, location)
+    if wm.open_ledger(spark, f"{home}/ledger").isEmpty():
+        import_ledger(spark, folder, f"{home}/ledger")
+    if columns and not table_exists(spark, f"{home}/target"):
+        create_table(spark, f"{home}/target", columns)
     result = refresh(
         spark,
-        target_name=LIFETIME_VALUE,
-        target_path=target_path,
-        ledger_path=ledger_path,
-        sources=warehouse_sources(spark, folder),
-        transform=marts.lifetime_value_changes,
-        keys=["vendor_id"],
+        target_name=name,
+        target_path=f"{home}/target",
+        ledger_path=f"{home}/ledger",
+        sources=sources,
+        transform=transform,
+        keys=keys,
         full_refresh=full_refresh,
         buckets=TARGET_BUCKETS,
     )
     return result.changes
 
 
-def vendor_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
-    """Full build of total spend per vendor (the target did not exist)."""
-    return _lifetime_value_run(spark, folder, full_refresh=False, existing=False)
+def _lifetime_value_run(spark: SparkSession, folder: str, location: str | None, **how) -> DataFrame:
+    sources = warehouse_sources(spark, folder)
+    return _refreshed(spark, folder, LIFETIME_VALUE, sources, marts.lifetime_value_changes, ["vendor_id"], location, **how)
+
+
+def vendor_lifetime_value(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Total spend per vendor: built in full, then kept incrementally by later runs at the location."""
+    return _lifetime_value_run(spark, folder, location)
 
 
-def vendor_lifetime_value_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def vendor_lifetime_value_full_refresh(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Forced rebuild of total spend per vendor, resetting the target's marks."""
-    return _lifetime_value_run(spark, folder, full_refresh=True, existing=True)
+    return _lifetime_value_run(spark, folder, location, columns=LIFETIME_VALUE_COLUMNS, full_refresh=True)
 
 
-def vendor_lifetime_value_incremental(spark: SparkSession, folder: str) -> DataFrame:
+def vendor_lifetime_value_incremental(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Incremental run against the stored ledger: the rows upserted."""
-    return _lifetime_value_run(spark, folder, full_refresh=False, existing=True)
+    return _lifetime_value_run(spark, folder, location, columns=LIFETIME_VALUE_COLUMNS)
 
 
-def orders_by_vendor_incremental(spark: SparkSession, folder: str) -> DataFrame:
+def orders_by_vendor_incremental(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Incremental run of the per-vendor order summary: the rows upserted."""
-    run = new_run_dir(spark, ORDERS_BY_VENDOR)
-    ledger_path, target_path = f"{run}/ledger", f"{run}/target"
-    import_ledger(spark, folder, ledger_path)
-    create_table(spark, target_path, ORDERS_BY_VENDOR_COLUMNS)
     sources = [
         Source(marts.FCT_ORDERS, orders_fct(spark, folder), "meta_last_touch_dtm", "vendor_id"),
         Source(marts.DIM_VENDORS, vendors_dim(spark, folder), "meta_last_touch_dtm", "vendor_id"),
     ]
-    result = refresh(
-        spark,
-        target_name=ORDERS_BY_VENDOR,
-        target_path=target_path,
-        ledger_path=ledger_path,
-        sources=sources,
-        transform=marts.orders_by_vendor_changes,
-        keys=["vendor_id"],
-        buckets=TARGET_BUCKETS,
-    )
-    return result.changes
+    transform, columns = marts.orders_by_vendor_changes, ORDERS_BY_VENDOR_COLUMNS
+    return _refreshed(spark, folder, ORDERS_BY_VENDOR, sources, transform, ["vendor_id"], location, columns)
 
 
-def store_daily_revenue_incremental(spark: SparkSession, folder: str) -> DataFrame:
+def store_daily_revenue_incremental(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Incremental run of store-day revenue: the store days upserted."""
-    run = new_run_dir(spark, STORE_DAILY_REVENUE)
-    ledger_path, target_path = f"{run}/ledger", f"{run}/target"
-    import_ledger(spark, folder, ledger_path)
-    create_table(spark, target_path, STORE_DAILY_REVENUE_COLUMNS)
-    result = refresh(
-        spark,
-        target_name=STORE_DAILY_REVENUE,
-        target_path=target_path,
-        ledger_path=ledger_path,
-        sources=[Source(marts.FCT_ORDERS, orders_fct(spark, folder), "meta_last_touch_dtm", "vendor_id")],
-        transform=marts.store_daily_revenue_changes,
-        keys=["store_id", "order_day"],
-        buckets=TARGET_BUCKETS,
-    )
-    return result.changes
+    sources = [Source(marts.FCT_ORDERS, orders_fct(spark, folder), "meta_last_touch_dtm", "vendor_id")]
+    transform, columns = marts.store_daily_revenue_changes, STORE_DAILY_REVENUE_COLUMNS
+    return _refreshed(spark, folder, STORE_DAILY_REVENUE, sources, transform, ["store_id", "order_day"], location, columns)
 
 
 def refresh_store_daily_items(
@@ -342,11 +362,11 @@ def refresh_store_daily_items(
     )
 
 
-def store_daily_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Full build of items and distinct skus per store and order day, with its marks."""
-    run = new_run_dir(spark, STORE_DAILY_ITEMS)
+def store_daily_items(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Items and distinct skus per store and order day, with their marks: built in full, then kept incrementally."""
+    home = place(spark, STORE_DAILY_ITEMS, location)
     result = refresh_store_daily_items(
-        spark, orders_fct(spark, folder), items_fct(spark, folder), f"{run}/target", f"{run}/ledger"
+        spark, orders_fct(spark, folder), items_fct(spark, folder), f"{home}/target", f"{home}/ledger"
     )
     return result.changes
 
@@ -497,29 +517,58 @@ def ledger_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ data checks
 
 
+def reported(spark: SparkSession, name: str, offending: DataFrame) -> DataFrame:
+    """Store the rows that a check found, log whether it passed, and return them."""
+    stored = replace_table(offending, f"{new_run_dir(spark, name)}/table")
+    if passed(stored):
+        log.info("%s: passed", name)
+    else:
+        log.warning("%s: failed", name)
+    return stored
+
+
+def data_check_results(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per data check of the raw tables: the rows it found, and whether it passed."""
+    checks = [
+        check_not_null,
+        check_unique,
+        item_sku_mismatch,
+        order_tax_mismatch,
+        order_total_mismatch,
+        orphan_items,
+        unknown_vendor_orders,
+    ]
+    return reduce(DataFrame.union, (outcome(check.__name__, check(spark, folder)) for check in checks))
+
+
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Order facts whose vendor id is null."""
-    return null_rows(orders_fct(spark, folder), "vendor_id")
+    offending = null_rows(orders_fct(spark, folder), "vendor_id")
+    return reported(spark, "check_not_null", offending)
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Vendor ids occurring more than once in the main vendor staging view."""
-    return duplicate_keys(staging.stg_vendors(raw(spark, folder, "erp_vendors")), ["vendor_id"])
+    offending = duplicate_keys(staging.stg_vendors(raw(spark, folder, "erp_vendors")), ["vendor_id"])
+    return reported(spark, "check_unique", offending)
 
 
 def order_total_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose total is not subtotal plus tax."""
-    return audits.order_total_mismatch(raw(spark, folder, "erp_orders"))
+    offending = audits.order_total_mismatch(raw(spark, folder, "erp_orders"))
+    return reported(spark, "order_total_mismatch", offending)
 
 
 def order_tax_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose tax differs from the store's rate applied to the subtotal."""
-    return audits.order_tax_mismatch(raw(spark, folder, "erp_orders"), seed_rows(spark, folder, STORES))
+    offending = audits.order_tax_mismatch(raw(spark, folder, "erp_orders"), seed_rows(spark, folder, STORES))
+    return reported(spark, "order_tax_mismatch", offending)
 
 
 def item_sku_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Items whose sku matches no product exactly, with the cleaned match."""
-    return audits.item_sku_mismatch(raw(spark, folder, "order_items"), seed_rows(spark, folder, PRODUCTS))
+    offending = audits.item_sku_mismatch(raw(spark, folder, "order_items"), seed_rows(spark, folder, PRODUCTS))
+    return reported(spark, "item_sku_mismatch", offending)
 
 
 def vendor_feed_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -534,14 +583,15 @@ def order_item_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_items(spark: SparkSession, folder: str) -> DataFrame:
     """Order items that point to no order."""
-    return audits.orphan_items(raw(spark, folder, "order_items"), raw(spark, folder, "erp_orders"))
+    offending = audits.orphan_items(raw(spark, folder, "order_items"), raw(spark, folder, "erp_orders"))
+    return reported(spark, "orphan_items", offending)
 
 
 def unknown_vendor_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose customer is in neither vendor feed."""
-    return audits.unknown_vendor_orders(
-        raw(spark, folder, "erp_orders"), raw(spark, folder, "erp_vendors"), raw(spark, folder, "pilot_vendors")
-    )
+    orders, erp, pilot = (raw(spark, folder, t) for t in ("erp_orders", "erp_vendors", "pilot_vendors"))
+    offending = audits.unknown_vendor_orders(orders, erp, pilot)
+    return reported(spark, "unknown_vendor_orders", offending)
 
 
 def order_versions(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,9 @@ def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
-LOG_SCHEMA = "base LONG, version LONG, bucket INT, folder STRING, table_schema STRING"
+LOG_SCHEMA = "base LONG, version LONG, bucket INT, folder STRING, n_rows LONG, table_schema STRING"
+#: Rows that a key bucket holds on average before a table gets more buckets.
+BUCKET_ROWS = 5_000_000
 
 
 def _current(spark: SparkSession, path: str) -> list[Row]:
@@ -50,7 +52,7 @@ def _current(spark: SparkSession, path: str) -> list[Row]:
         log = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log")
     except AnalysisException:
         return []
-    rows = log.groupBy("base", "bucket").agg(F.max(F.struct("version", "folder", "table_schema")).alias("last"))
+    rows = log.groupBy("base", "bucket").agg(F.max(F.struct("version", "folder", "n_rows", "table_schema")).alias("last"))
     found = rows.select("base", "bucket", "last.*").collect()
     newest = max((r["base"] for r in found), default=None)
     return [r for r in found if r["base"] == newest]
@@ -81,34 +83,47 @@ def read_table(spark: SparkSession, path: str, buckets: list[int] | None = None)
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def _write_buckets(df: DataFrame, path: str, keys: list[str], buckets: int) -> dict[int, str]:
-    """Write ``df`` to a fresh folder; the folder of each bucket that has rows."""
+def _write_buckets(df: DataFrame, path: str, keys: list[str], buckets: int) -> tuple[str, dict[int, int]]:
+    """Write ``df`` to a fresh folder; its name, and the rows of each bucket that has any."""
     folder = uuid4().hex
     rows = df.withColumn(BUCKET_COL, key_bucket(keys, buckets))
-    rows.write.partitionBy(BUCKET_COL).parquet(f"{path}/versions/{folder}")
+    # One task per bucket, so that a bucket is one file however many tasks made its rows.
+    rows.repartition(BUCKET_COL).write.partitionBy(BUCKET_COL).parquet(f"{path}/versions/{folder}")
     try:
         stored = df.sparkSession.read.parquet(f"{path}/versions/{folder}")
     except AnalysisException:  # no rows, so no files
-        return {}
-    return {r[0]: folder for r in stored.select(BUCKET_COL).distinct().collect()} if BUCKET_COL in stored.columns else {}
+        return folder, {}
+    if BUCKET_COL not in stored.columns:
+        return folder, {}
+    return folder, {r[0]: r[1] for r in stored.groupBy(BUCKET_COL).count().collect()}
 
 
 def replace_table(df: DataFrame, path: str, keys: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored rows.
 
     ``df`` may read the table that it replaces. With ``buckets``, rows are stored by a
-    hash of ``keys``, so that :func:`replace_buckets` can renew some of them.
+    hash of ``keys``, so that :func:`replace_buckets` can renew some of them. The table
+    gets at least so many buckets, and more where they would hold over ``BUCKET_ROWS``
+    rows on average.
     """
     spark = df.sparkSession
-    version = max((r["version"] for r in _current(spark, path)), default=0) + 1
+    current = _current(spark, path)
+    version = max((r["version"] for r in current), default=0) + 1
     schema = df.schema.json()
     if buckets:
-        written = _write_buckets(df, path, keys, buckets)
-        rows = [(version, version, b, written.get(b), schema) for b in range(buckets)]
+        buckets = max(buckets, sum(r["bucket"] is not None for r in current))
+        folder, sizes = _write_buckets(df, path, keys, buckets)
+        needed = -(-sum(sizes.values()) // BUCKET_ROWS)
+        if needed > buckets:
+            # Dealt out again, with room to grow; later replacements start from this number.
+            written = spark.read.schema(df.schema).parquet(f"{path}/versions/{folder}").select(*df.columns)
+            buckets = 2 * needed
+            folder, sizes = _write_buckets(written, path, keys, buckets)
+        rows = [(version, version, b, folder if b in sizes else None, sizes.get(b, 0), schema) for b in range(buckets)]
     else:
         folder = uuid4().hex
         df.write.parquet(f"{path}/versions/{folder}")
-        rows = [(version, version, None, folder, schema)]
+        rows = [(version, version, None, folder, None, schema)]
     _commit(spark, path, rows)
     return read_table(spark, path)
 
@@ -117,13 +132,17 @@ def replace_buckets(df: DataFrame, path: str, keys: list[str], touched: list[int
     """Renew only the ``touched`` buckets of a bucketed table with ``df``.
 
     ``df`` holds the complete new contents of those buckets; one without rows becomes
-    empty. All other buckets stay as they are.
+    empty. All other buckets stay as they are. A table that has outgrown its buckets
+    twofold is then stored again with more of them.
     """
     spark = df.sparkSession
     current = _current(spark, path)
-    version = max(r["version"] for r in current) + 1
-    written = _write_buckets(df, path, keys, len(current))
-    _commit(spark, path, [(current[0]["base"], version, b, written.get(b), current[0]["table_schema"]) for b in touched])
+    base, schema, version = current[0]["base"], current[0]["table_schema"], max(r["version"] for r in current) + 1
+    folder, sizes = _write_buckets(df, path, keys, len(current))
+    _commit(spark, path, [(base, version, b, folder if b in sizes else None, sizes.get(b, 0), schema) for b in touched])
+    total = sum(sizes.values()) + sum(r["n_rows"] or 0 for r in current if r["bucket"] not in touched)
+    if total > 2 * BUCKET_ROWS * len(current):
+        replace_table(read_table(spark, path), path, keys, -(-total // BUCKET_ROWS))
 
 
 def create_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
