@@ -205,6 +205,28 @@ def test_licenses_come_from_the_notice_or_the_nearest_folder(spark):
     assert found == {0: ("MIT", None), 1: mit, 2: ("Apache-2.0", None), 3: ("Apache-2.0", "r/sub"), 4: ("CC-BY-NC-4.0", None), 5: (None, None), 6: (None, None), 7: mit, 8: (None, None), 9: mit}
 
 
+def license_text(name):
+    with open(os.path.join(os.path.dirname(licenses.__file__), "license_texts", f"{name}.txt")) as file:
+        return file.read()
+
+
+def test_full_license_texts_and_headers_are_recognised(spark):
+    # The owner is made up.
+    mit = license_text("MIT").replace("<year> <copyright holders>", "2019 Ada Example and others")
+    commented = lambda name: "# Copyright 2019 Ada Example\n#\n" + re.sub("(?m)^", "# ", license_text(name)) + "\nimport os\n\nprint(os.name)\n"
+    own = {
+        "m/LICENSE": (mit, "MIT"), "a/LICENSE.txt": (license_text("Apache-2.0"), "Apache-2.0"), "g/COPYING": (license_text("GPL-3.0"), "GPL-3.0"),
+        "m/unwrapped/LICENSE": (re.sub(r"(?<!\n)\n(?!\n)", " ", mit), "MIT"), "x/LICENSE": ("All rights reserved. Ask Ada Example before any use of these files.", None),
+        "x/a.py": (commented("Apache-2.0.header"), "Apache-2.0"), "x/g.py": (commented("GPL-3.0.header"), "GPL-3.0"), "x/g2.py": (commented("GPL-2.0.header"), "GPL-2.0"),
+        "x/b.py": (commented("BSD-3-Clause").replace("# 3.", "#\n# 3.").replace("# THIS", "#\n# THIS"), "BSD-3-Clause"),
+        "x/two.py": ("# Copyright 2019 Ada Example, Bo Sample, Cy Specimen and the Example Company\n# Released under the MIT License.\nx = 1", "MIT"),
+    }
+    heirs = {"m/src/a.c": "MIT", "a/b/c/d.java": "Apache-2.0", "g/main.c": "GPL-3.0", "x/none.c": None}
+    frame = spark.createDataFrame([*((p, t) for p, (t, _) in own.items()), *((p, "int x;") for p in heirs)], "path STRING, text STRING")
+    found = {r["path"]: r["license"] for r in licenses.scan_licenses(frame, licenses.known_notices(spark)).collect()}
+    assert found == {p: name for p, (_, name) in own.items()} | heirs
+
+
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     changes = [
