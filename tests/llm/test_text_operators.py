@@ -137,6 +137,20 @@ def test_personal_data_keeps_every_pattern_span_and_adds_repeats(spark):
     assert clean[6]["text"] is None and clean[7]["text"] == "" and clean[8]["text"] == "no data" and clean[8]["row"] == "r"
 
 
+def test_bare_repeats_of_a_found_number_outweigh_ordinary_numbers(spark):
+    # Made-up numbers.
+    repeats = ["call +15551234567 or later 15551234567 again", "call +1 (555) 123-4567, that is 15551234567 or 1 555 123 4567 here"]
+    ordinary = [" ".join(f"order {20_000_000_000 + 7 * (100 * k + j)} of 1 555 203 {1000 + j} parts" for j in range(100)) for k in range(50)]
+    docs = documents(spark, [*repeats, *ordinary, "order 15551234567 parts"])
+    model = personal_data.fit_field(docs)
+    found = {r["row"]["doc_id"]: r["spans"] for r in personal_data.find_personal_data(docs, model).collect()}
+    spans = lambda k: [repeats[k][s["start"] : s["end"]] for s in found[k] if s["kind"] == "phone"]
+    assert spans(0) == ["+15551234567", "15551234567"]
+    assert spans(1) == ["+1 (555) 123-4567", "15551234567", "1 555 123 4567"]
+    assert not any(found[k] for k in range(2, len(found)))
+    assert personal_data.redacted(docs, model).filter("doc_id = 0").first()["text"] == "call [PHONE] or later [PHONE] again"
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     draw = random.Random(2)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["str", "ung", "ö"], "cc": ["que", "oi", "x"]}

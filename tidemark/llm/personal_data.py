@@ -5,7 +5,8 @@ labels the tokens that the patterns leave open, such as two card numbers in a ro
 or a phone number that runs into the next number. Its potentials come from how the
 pattern's own finds look in the whole corpus: the shape of a token, the labels of
 neighbours, and the labels of tokens with equal digits anywhere in the same
-document. Loopy message passing lets these agree.
+document. The patterns' finds are fixed evidence, so a number found once is also found
+where it stands without its signs. Loopy message passing lets the open labels agree.
 """
 
 from __future__ import annotations
@@ -30,6 +31,14 @@ SHAPES = 1 << 15
 #: Rounds of message passing, and the share a label needs.
 ROUNDS = 8
 SURE = 0.7
+#: Least share of each label for a shape. Patterns can't find some shapes, however often these occur.
+LEAST = 1e-4
+#: Log odds that a repeat of a whole card or phone number is of the same kind; they outweigh LEAST.
+REPEAT = np.log(1e6)
+#: Log potential of the labels that a pattern's find rules out.
+RULED_OUT = -100.0
+#: Digits of the longest card or phone number.
+LONGEST = 19
 
 _BYTES = np.arange(256)
 _DIGIT = (_BYTES >= 48) & (_BYTES <= 57)
@@ -147,18 +156,41 @@ class TokenGraph:
         # Each token is tied to the next one in its document with the same digits, so many repeats stay few edges.
         last: dict[tuple[int, bytes], int] = {}
         skips = []
-        for k, (row, core) in enumerate(zip(self.rows.tolist(), cores)):
-            key = row, bytes(c for c in core[0] if 48 <= c <= 57)
+        numbers = [_digits(core[0]) for core in cores]
+        for k, key in enumerate(zip(self.rows.tolist(), numbers)):
             if len(key[1]) > 3:
                 if key in last:
                     skips.append((last[key], k))
                 last[key] = k
         self.skips = np.array(skips, np.int64).reshape(-1, 2)
+        self.repeats = np.array(sorted(self._repeats(spans, numbers, near)), np.int64).reshape(-1, 2)
+
+    def _repeats(self, spans: PatternSpans, numbers: list[bytes], near: np.ndarray) -> set[tuple[int, int]]:
+        """Open tokens that repeat a whole card or phone number found in their document, alone or in a row, and its kind."""
+        found: dict[tuple[int, bytes], int] = {}
+        for row, kind, start, end in zip(*(x.tolist() for x in (spans.rows, spans.kinds, spans.starts, spans.ends))):
+            if LABELS[kind] in ("card", "phone"):
+                found.setdefault((row, _digits(spans.raw[start:end])), kind)
+        out = set()
+        for first in np.flatnonzero(np.isin(self.rows, [row for row, _ in found]) & (self.labels == 0)).tolist():
+            row, number, k = int(self.rows[first]), numbers[first], first
+            while len(number) <= LONGEST:
+                if kind := found.get((row, number)):
+                    out.update((at, kind) for at in range(first, k + 1))
+                if k == len(near) or not near[k] or self.labels[k + 1]:
+                    break
+                k += 1
+                number += numbers[k]
+        return out
+
+
+def _digits(text: bytes) -> bytes:
+    return bytes(c for c in text if 48 <= c <= 57)
 
 
 def _shape(core: bytes) -> int:
     """A bucket for how a token looks: letters, short and long runs of digits, and signs."""
-    digits = bytes(c for c in core if 48 <= c <= 57)
+    digits = _digits(core)
     look = re.sub(rb"[A-Za-z\x80-\xff]+", b"a", core[:200])
     look = re.sub(rb"[0-9]+", lambda m: b"0" if len(m[0]) <= 3 else b"0x%d" % len(m[0]), look)
     return crc32(look + (b"L" if b"a" not in look and 14 <= len(digits) <= 19 and passes_luhn(digits) else b"")) % SHAPES
@@ -175,6 +207,11 @@ class FieldModel:
     def shares(self, graph: TokenGraph) -> np.ndarray:
         """Share of each label for each token, after passing messages along all edges."""
         own = self.shapes[graph.shapes]
+        # A find is fixed, so what it says about its repeats never changes.
+        np.add.at(own, tuple(graph.repeats.T), REPEAT)
+        fixed = np.flatnonzero(graph.labels)
+        own[fixed] = RULED_OUT
+        own[fixed, graph.labels[fixed]] = 0
         edges = np.concatenate([graph.chain, graph.skips])
         if len(edges):
             pairs = np.concatenate([np.repeat(p[None], len(e), 0) for p, e in ((self.chain, graph.chain), (self.skips, graph.skips))])
@@ -212,7 +249,8 @@ def fit_field(docs: DataFrame) -> FieldModel:
     total = texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     cells = np.zeros(SHAPES * n + 2 * n * n)
     cells[total["cell"].to_numpy()] = total["n"].to_numpy()
-    shapes = cells[: SHAPES * n].reshape(SHAPES, n) + [2.0, 0.02, 0.02, 0.02, 0.02]
+    shapes = cells[: SHAPES * n].reshape(SHAPES, n)
+    shapes = shapes + [2.0, 0.02, 0.02, 0.02, 0.02] + LEAST * shapes.sum(axis=1, keepdims=True)
     pairs = cells[SHAPES * n :].reshape(2, n, n) + 0.5
     pairs = (pairs + pairs.transpose(0, 2, 1)) / 2
     # How much more often two labels meet than tokens of these labels would by chance.
