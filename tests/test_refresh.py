@@ -240,3 +240,13 @@ def test_run_that_stops_before_its_last_write_loses_no_row(spark, workdir, monke
     assert as_set(read_table(spark, f"{workdir}/target")) == as_set(_full(spark, ROWS_1))
     _run(spark, workdir, ROWS_2, buckets=buckets)
     assert as_set(read_table(spark, f"{workdir}/target")) == as_set(_full(spark, ROWS_2))
+
+
+def test_imported_ledger_rows_are_written_in_parallel(spark, workdir):
+    at = "TIMESTAMP_NTZ '2024-01-01 00:00:00'"
+    rows = spark.range(0, 400, 1, 4).selectExpr(
+        "'t' AS target_name", "concat('s', id) AS source_name", "'r' AS invocation_id", f"{at} AS invocation_time", "true AS complete", f"{at} AS hwm_timestamp"
+    )
+    wm.append_ledger_rows(spark, f"{workdir}/ledger", rows)
+    stored = wm.open_ledger(spark, f"{workdir}/ledger")
+    assert stored.count() == 400 and len(stored.inputFiles()) == 4

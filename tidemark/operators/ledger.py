@@ -88,7 +88,7 @@ def append_ledger_rows(spark: SparkSession, location: str, rows: DataFrame) -> N
     bad = rows.where(F.greatest(*[F.col(c).isNull() for c in _NOT_NULL])).limit(1).count()
     if bad:
         raise ValueError("ledger rows must not hold nulls in " + ", ".join(_NOT_NULL))
-    rows.coalesce(1).write.mode("append").partitionBy("target_name").parquet(location)
+    rows.write.mode("append").partitionBy("target_name").parquet(location)
 
 
 def reset_marks(spark: SparkSession, location: str, target_name: str) -> None:
@@ -238,7 +238,7 @@ def committed_rows(spark: SparkSession, staged: StagedMarks) -> DataFrame:
 def commit_marks(spark: SparkSession, location: str, staged: StagedMarks) -> None:
     """Append the run's committed marks, after the target has been written."""
     if staged.marks:
-        append_ledger_rows(spark, location, committed_rows(spark, staged))
+        append_ledger_rows(spark, location, committed_rows(spark, staged).coalesce(1))
 
 
 def unique_names(names: Iterable[str]) -> list[str]:
