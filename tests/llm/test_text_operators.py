@@ -182,6 +182,12 @@ def test_quality_score_learns_and_rules_count(spark):
     assert found[1]["n_words"] == 0 and not found[1]["kept"]
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(20_100).selectExpr("id AS doc_id", "md5(string(id)) AS text")
+    # With all documents trusted, the two sides are equal; one left out would show.
+    assert not quality_rules.fit_ratio(docs, docs).ratios.any()
+
+
 def test_tokens_and_packs_hold_every_id_once(spark, texts):
     from tokenizers import Tokenizer
 

@@ -25,8 +25,6 @@ from tidemark.llm.text import SPACED, Texts, Words, repeated, sliced
 #: Buckets for the hashes of byte runs.
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
-#: At most this many documents count as trusted; any more hardly move the ratio.
-TRUSTED = 20_000
 #: Weight of the corpus in the trusted multinomial, in runs; it steadies rare buckets.
 PRIOR = 0.5
 #: Score from which a text is kept.
@@ -62,17 +60,15 @@ class RatioModel:
         return total / np.maximum(np.diff(texts.bounds) - 3, 1)
 
 
-def fit_ratio(docs: DataFrame, trusted: DataFrame, most_trusted: int = TRUSTED) -> RatioModel:
+def fit_ratio(docs: DataFrame, trusted: DataFrame) -> RatioModel:
     """Count both multinomials in one pass over all of ``docs``.
 
-    ``trusted`` has the ``doc_id`` of trusted documents; of more than
-    ``most_trusted``, those with the smallest hash of their id are used. Every
-    task adds up its own buckets first, so what is shuffled and sent to the
+    ``trusted`` has the ``doc_id`` of trusted documents. All of them count, so that
+    rare languages and styles keep their share. Every task adds up its own buckets first, so what is shuffled and sent to the
     driver has a fixed size per task and in total.
     """
-    ids = trusted.select("doc_id").na.drop().distinct()
-    ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted).withColumn("trusted", F.lit(True))
-    marked = texts_of(docs, "doc_id").join(F.broadcast(ids), "doc_id", "left")
+    ids = trusted.select("doc_id").na.drop().distinct().withColumn("trusted", F.lit(True))
+    marked = texts_of(docs, "doc_id").join(ids, "doc_id", "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), np.int64)
