@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import languages, near_copies, packing, personal_data, phrases, quality_rules, quality_score, tokens
+from tidemark.llm import (
+    collocations,
+    languages,
+    near_copies,
+    packing,
+    personal_data,
+    phrases,
+    quality_rules,
+    quality_score,
+    shuffling,
+    tokens,
+)
 from tidemark.llm.tables import corpus_table, stored
 
 
@@ -97,3 +108,19 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces and their places in sequences of 2048 tokens."""
     return packing.pack(corpus_table(spark, folder, "documents"), tokenizer_file())
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most, by their exact counts."""
+    return collocations.collocations(corpus_table(spark, folder, "documents"))
+
+
+def sharded_documents(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
+    """Every document's shard and place after a uniform shuffle; shards hold equally many documents.
+
+    Texts are reduced to their size and checksum before they are exchanged.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    docs = corpus_table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return shuffling.shuffled(docs, shards).select("row.*", law, "shard", "slot", grown)
