@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 from decimal import Decimal
 
+import pytest
 from row_sets import as_set
 
 from tidemark.operators.checks import outcome, passed
 from tidemark.operators.merge import apply_history
-from tidemark.plans import audits, warehouse
-from tidemark.sources import tables
-from tidemark.sources.tables import key_bucket, read_table, replace_buckets, replace_table, table_buckets
+from tidemark.plans import audits, refresh, warehouse
+from tidemark.sources.tables import read_table, renew_keys, replace_table, table_buckets
 
 D = dt.date
 ORDERS = "id STRING, customer STRING, ordered_at STRING, store_id STRING, subtotal BIGINT, tax_paid BIGINT, order_total BIGINT, load_dts DATE"
@@ -24,33 +25,67 @@ def test_a_second_run_at_one_location_is_incremental(spark, small, workdir):
     assert as_set(read_table(spark, f"{workdir}/target")) == built
 
 
+@pytest.mark.parametrize("name", ["vendor_lifetime_value", "orders_by_vendor", "store_daily_revenue"])
+def test_incremental_jobs_leave_a_complete_target(spark, small, workdir, name):
+    """Also at a new location, where the stored marks speak of rows that the target never had."""
+    full = getattr(warehouse, name)(spark, small, f"{workdir}/full")
+    columns = [c for c in full.columns if c != "last_model_run"]
+    for _ in range(2):
+        getattr(warehouse, f"{name}_incremental")(spark, small, f"{workdir}/kept")
+        assert as_set(read_table(spark, f"{workdir}/kept/target"), *columns) == as_set(full, *columns)
+
+
+def test_a_warehouse_run_that_stopped_can_be_repeated(spark, small, workdir, monkeypatch):
+    tables = {t: warehouse.raw(spark, small, t) for t in ("csv_lines", "erp_vendors", "pilot_vendors", "erp_orders")}
+    counts = lambda home: {r["relation"]: (r["n_written"], r["n_rows"]) for r in warehouse.run_warehouse(spark, tables, f"{workdir}/{home}").collect()}
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "commit_marks", stop)
+        with pytest.raises(RuntimeError):
+            counts("stopped")
+    expected = counts("whole")
+    again = counts("stopped")
+    assert {k: v[1] for k, v in again.items()} == {k: v[1] for k, v in expected.items()}
+    assert expected["seed_products"][0] == expected["seed_products"][1] > 0
+    # No mark was committed, so all keys are done again; the snapshot was taken before.
+    assert again["vendor_lifetime_value"] == expected["vendor_lifetime_value"] and again["customer_history"][0] == 0
+
+
 def test_a_second_run_over_the_same_feed_changes_nothing(spark, small, workdir):
     for job in (warehouse.customer_history, warehouse.orders_upsert, warehouse.dim_vendors):
         first = as_set(job(spark, small, f"{workdir}/{job.__name__}"))
         assert as_set(job(spark, small, f"{workdir}/{job.__name__}")) == first
 
 
-def test_a_small_change_of_a_large_table_renews_few_buckets(spark, workdir, monkeypatch):
-    monkeypatch.setattr(tables, "BUCKET_ROWS", 10)
+def test_a_change_renews_only_the_buckets_of_its_keys(spark, workdir):
     path = f"{workdir}/table"
     rows = spark.range(300).selectExpr("id AS k", "0 AS v")
-    replace_table(rows, path, ["k"], 4)
-    assert table_buckets(spark, path) == 60
-    touched = [r[0] for r in rows.where("k < 2").select(key_bucket(["k"], 60)).distinct().collect()]
-    before = {r["bucket"]: r["folder"] for r in tables._current(spark, path)}
-    replace_buckets(read_table(spark, path, touched).selectExpr("k", "IF(k < 2, 1, v) AS v"), path, ["k"], touched)
-    after = {r["bucket"]: r["folder"] for r in tables._current(spark, path)}
-    assert sorted(b for b in after if after[b] != before[b]) == sorted(touched)
+    replace_table(rows, path, ["k"], 60)
+    files = lambda: {f for f in glob.glob(f"{path}/*/key_bucket=*/*.parquet")}
+    before = files()
+    renew_keys(path, rows.where("k < 2"), ["k"], lambda stored: stored.selectExpr("k", "IF(k < 2, 1, v) AS v"))
+    assert 1 <= len(before - files()) <= 2
     assert read_table(spark, path).where("v = 1").count() == 2 and read_table(spark, path).count() == 300
 
 
-def test_a_table_that_outgrows_its_buckets_gets_more(spark, workdir, monkeypatch):
-    monkeypatch.setattr(tables, "BUCKET_ROWS", 10)
+def test_an_unfinished_build_is_ignored(spark, workdir):
+    path = f"{workdir}/table"
+    replace_table(spark.range(5), path)
+    spark.range(9).write.parquet(f"{path}/build-000002")
+    assert read_table(spark, path).count() == 9
+    spark.range(7).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/build-000003")
+    assert read_table(spark, path).count() == 9
+    assert replace_table(read_table(spark, path).where("id < 3"), path, ["id"], 4).count() == 3
+
+
+def test_a_table_without_rows_can_be_filled_by_key(spark, workdir):
     path = f"{workdir}/table"
-    replace_table(spark.range(5), path, ["id"], 2)
-    replace_buckets(spark.range(100), path, ["id"], [0, 1])
-    assert table_buckets(spark, path) == 10
-    assert as_set(read_table(spark, path)) == as_set(spark.range(100))
+    replace_table(spark.range(0), path, ["id"], 4)
+    renew_keys(path, spark.range(3), ["id"], lambda stored: stored.union(spark.range(3)), 4)
+    assert as_set(read_table(spark, path)) == as_set(spark.range(3)) and table_buckets(spark, path) == 4
 
 
 def test_history_can_ignore_late_versions(spark):

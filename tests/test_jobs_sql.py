@@ -19,9 +19,15 @@ import pytest
 from tidemark.plans import reference_sql as sql
 from tidemark.plans import warehouse
 
-TABLES = ["erp_vendors", "pilot_vendors", "erp_orders", "order_items", "csv_lines", "hwm_ledger"]
+TABLES = ["erp_vendors", "pilot_vendors", "erp_orders", "order_items", "csv_lines", "hwm_ledger", "hwm_ledger_items"]
 
 JOBS = {
+    "orders_with_vendor_version": sql.ORDERS_WITH_VENDOR_VERSION,
+    "vendor_growth": sql.VENDOR_GROWTH,
+    "product_margins": sql.PRODUCT_MARGINS,
+    "vendor_cohorts": sql.VENDOR_COHORTS,
+    "source_freshness": sql.SOURCE_FRESHNESS,
+    "warehouse_nightly": sql.WAREHOUSE_NIGHTLY,
     "seed_products": sql.SEED_PRODUCTS,
     "seed_stores": sql.SEED_STORES,
     "seed_supplies": sql.SEED_SUPPLIES,

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
-
+import pytest
 from row_sets import as_set
 
-from tidemark.operators.merge import apply_deliveries, apply_history, history, latest_versions, upsert
+from tidemark.operators.merge import apply_deliveries, apply_history, history, latest_versions, snapshot, upsert, versions_at
+from tidemark.streaming.targets import BucketedTarget, merge_deliveries
 
 D = dt.date
 
@@ -117,3 +119,55 @@ def test_latest_versions_picks_greatest_time_then_smallest_ties(spark):
             ("3", "Solo", None, D(2024, 3, 1)),
         ]
     )
+
+
+VENDOR = "id STRING, name STRING, signup_date STRING, load_dts DATE"
+VENDOR_COLUMNS = ("id", "name", "signup_date", "load_dts")
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_history_is_the_same_for_any_split_of_the_feed(spark, seed):
+    """Parts may divide the rows of one id and day, in any order."""
+    draw = random.Random(seed)
+    rows = [(draw.choice("123"), draw.choice(["amy", "zed", None]), draw.choice(["2020-01-01", None]), D(2024, 1, draw.randint(1, 4))) for _ in range(24)]
+    stored = None
+    for k in range(0, 24, 8):
+        part = spark.createDataFrame(rows[k : k + 8], VENDOR)
+        stored = apply_history(stored, part, ["id"], "load_dts", ("name", "signup_date"), VENDOR_COLUMNS).checkpoint()
+    assert as_set(stored) == as_set(history(spark.createDataFrame(rows, VENDOR), ["id"], "load_dts", ("name", "signup_date"), VENDOR_COLUMNS))
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_deliveries_are_merged_alike_for_any_split(spark, workdir, seed):
+    """A conflict may show only in a later run; the row of an earlier one then goes."""
+    draw = random.Random(seed)
+    rows = [(draw.choice("123"), draw.randint(1, 2), draw.choice([D(2024, 1, 1), D(2024, 1, 2), D(2024, 1, 3), None])) for _ in range(18)]
+    everything = spark.createDataFrame(rows, ORDER)
+    seen, table, quarantine = (BucketedTarget(spark, f"{workdir}/{n}", ["order_id"], everything.schema, 2) for n in ("seen", "table", "quarantine"))
+    for k in range(0, 18, 6):
+        merge_deliveries(spark.createDataFrame(rows[k : k + 6], ORDER), seen, table, quarantine, "day")
+    whole, conflicts = apply_deliveries(None, everything, ["order_id"], "day")
+    assert as_set(table.read()) == as_set(whole) and as_set(quarantine.read()) == as_set(conflicts)
+
+
+def test_snapshots_record_only_what_they_see(spark):
+    take = lambda stored, rows: snapshot(stored, spark.createDataFrame(rows, VENDOR), ["id"], "load_dts", ("name",), VENDOR_COLUMNS).checkpoint()
+    first = [("1", "a", None, D(2024, 1, 1)), ("2", "x", None, D(2024, 1, 1))]
+    missed = [("1", "b", None, D(2024, 1, 2)), ("1", "c", None, D(2024, 1, 3)), ("2", "w", None, D(2024, 1, 1)), ("2", "old", None, D(2023, 1, 1))]
+    stored = take(take(None, first), first + missed)
+    assert as_set(take(stored, first + missed)) == as_set(stored)
+    found = sorted((r["id"], r["name"], r["valid_to"]) for r in stored.collect())
+    assert found == [("1", "a", dt.datetime(2024, 1, 3)), ("1", "c", None), ("2", "x", None)]
+
+
+def test_facts_get_the_version_of_their_time(spark):
+    versions = history(
+        spark.createDataFrame([("1", "a", None, D(2024, 1, 1)), ("1", "b", None, D(2024, 2, 1)), ("2", None, None, D(2024, 1, 1))], VENDOR),
+        ["id"], "load_dts", ("name",), VENDOR_COLUMNS,
+    )
+    at = dt.datetime
+    facts = [("1", at(2023, 12, 31, 23)), ("1", at(2024, 1, 1)), ("1", at(2024, 1, 31, 23)), ("1", at(2024, 2, 1)), ("1", None), ("2", at(2025, 1, 1)), ("3", at(2025, 1, 1)), (None, at(2025, 1, 1))]
+    found = versions_at(spark.createDataFrame(facts * 2, "id STRING, name_at TIMESTAMP_NTZ"), versions, "id", "name_at", "id", ["name"])
+    names = {(r["id"], r["name_at"]): (r["name"], r["valid_from"]) for r in found.collect()}
+    expected = [(None, None), ("a", at(2024, 1, 1)), ("a", at(2024, 1, 1)), ("b", at(2024, 2, 1)), (None, None), (None, at(2024, 1, 1)), (None, None), (None, None)]
+    assert found.count() == 16 and names == dict(zip(facts, expected))

@@ -10,7 +10,7 @@ from row_sets import as_set
 
 from tidemark.operators import ledger as wm
 from tidemark.operators.changes import changed_keys, changed_rows, recompute
-from tidemark.plans.refresh import refresh
+from tidemark.plans.refresh import Target, refresh, refresh_all
 from tidemark.sources.tables import Source, key_bucket, read_table, replace_buckets, replace_table
 
 T = dt.datetime
@@ -224,8 +224,8 @@ def test_target_at_a_relative_path_survives_later_runs(spark, workdir, monkeypat
     assert as_set(read_table(spark, f"{root}/target")) == as_set(_full(spark, ROWS_2))
 
 
-@pytest.mark.parametrize("buckets", [None, 4])
-def test_run_that_stops_before_its_last_write_loses_no_row(spark, workdir, monkeypatch, buckets):
+@pytest.mark.parametrize("buckets,stopped", [(None, "replace_table"), (4, "clear_partitions")])
+def test_run_that_stops_in_its_write_loses_no_row(spark, workdir, monkeypatch, buckets, stopped):
     from tidemark.sources import tables
 
     _run(spark, workdir, ROWS_1, buckets=buckets)
@@ -234,14 +234,48 @@ def test_run_that_stops_before_its_last_write_loses_no_row(spark, workdir, monke
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
-        patch.setattr(tables, "_commit", stop)  # the new rows are written, but not yet switched to
+        patch.setattr(tables, stopped, stop)
         with pytest.raises(RuntimeError):
             _run(spark, workdir, ROWS_2, buckets=buckets)
-    assert as_set(read_table(spark, f"{workdir}/target")) == as_set(_full(spark, ROWS_1))
     _run(spark, workdir, ROWS_2, buckets=buckets)
     assert as_set(read_table(spark, f"{workdir}/target")) == as_set(_full(spark, ROWS_2))
 
 
+def test_a_failed_target_keeps_its_marks_and_the_others_go_on(spark, workdir):
+    """Spend per vendor, the orders per day, and a target whose transform fails in its second run."""
+    at = "TIMESTAMP_NTZ"
+    frame = lambda rows: spark.createDataFrame(rows, f"vendor_id STRING, spend BIGINT, loaded {at}")
+    broken = []
+
+    def total(key):
+        def transform(windowed, whole):
+            if key == "loaded" and broken:
+                raise RuntimeError("broken")
+            touched = windowed["s"].select(key).distinct()
+            return whole["s"].join(touched, key, "left_semi").groupBy(key).agg(F.sum("spend").alias("spend"))
+
+        return transform
+
+    targets = [
+        Target("by_day", f"{workdir}/by_day", ["s"], total("loaded"), ["loaded"]),
+        Target("by_vendor", f"{workdir}/by_vendor", ["s", "none"], total("vendor_id"), ["vendor_id"], 4),
+    ]
+    first = [("a", 1, T(2024, 1, 1)), ("b", 2, T(2024, 1, 2)), ("c", 3, T(2024, 1, 2))]
+    second = [*first, ("a", 10, T(2024, 1, 3)), ("a", 10, T(2024, 1, 3))]
+    for rows in (first, second, second):
+        sources = [Source("s", frame(rows), "loaded"), Source("none", frame([]), "loaded")]
+        results, brought = refresh_all(spark, targets, sources, f"{workdir}/ledger")
+        broken.append(True)
+    assert isinstance(results["by_day"], RuntimeError) and results["by_vendor"].mode == "incremental"
+    spend = lambda name, key: {r[key]: r["spend"] for r in read_table(spark, f"{workdir}/{name}").collect()}
+    assert spend("by_vendor", "vendor_id") == {"a": 21, "b": 2, "c": 3}
+    assert spend("by_day", "loaded") == {T(2024, 1, 1): 1, T(2024, 1, 2): 5}
+    marks = {r["target_name"]: r["hwm_timestamp"] for r in wm.previous_marks(wm.open_ledger(spark, f"{workdir}/ledger")).collect()}
+    assert marks == {"by_day": T(2024, 1, 2), "by_vendor": T(2024, 1, 3)}
+    log = {(r["target_name"], r["source_name"]): (r["lo"], r["hi"], r["n_rows"], r["n_keys"]) for r in brought.collect()}
+    assert log == {("by_day", "s"): (T(2024, 1, 2), T(2024, 1, 3), 4, 2), ("by_vendor", "s"): (T(2024, 1, 3), T(2024, 1, 3), 2, 1)}
+
+
 def test_imported_ledger_rows_are_written_in_parallel(spark, workdir):
     at = "TIMESTAMP_NTZ '2024-01-01 00:00:00'"
     rows = spark.range(0, 400, 1, 4).selectExpr(

@@ -104,14 +104,15 @@ def apply_history(
 ) -> DataFrame:
     """Apply one delivery to a stored type-2 history.
 
-    A new key opens a version; a strictly newer ``at`` closes the open
-    version and opens the next.  A version already stored (same key and
-    ``at``) changes nothing, so applying a delivery twice is a no-op.  A
-    version older than the key's open one (a late delivery) is inserted in
-    its place among the key's versions with ``keep_late``, which makes the
-    result independent of the order of deliveries; without it, it is
-    ignored, as a snapshot of current rows would do.  Only keys with a new
-    version are re-windowed; all other stored rows pass through untouched.
+    A new key opens a version; a strictly newer ``at`` closes the open version and
+    opens the next. Applying a delivery twice is a no-op.
+
+    With ``keep_late``, a version older than the key's open one is inserted in its
+    place, and of differing rows of one key and ``at`` the smallest by ``tie_cols``
+    stays, also if they came in different deliveries. The result is then that of
+    :func:`history` on all rows, however they were split. Without it, both are ignored,
+    as a snapshot of current rows would do. Only keys of the delivery are re-windowed;
+    all other stored rows pass through untouched.
     """
     keys = list(keys)
     fresh = _pick_per_version(batch.select(*columns).where(F.col(at).isNotNull()), keys, at, tie_cols)
@@ -125,19 +126,47 @@ def apply_history(
             .where(open_at["_open"].isNull() | (F.col(at).cast("timestamp_ntz") > open_at["_open"]))
             .select(*[fresh[c] for c in columns])
         )
-    known = current.select(*keys, F.col("valid_from").alias("_known"))
-    on_known = [fresh[k].eqNullSafe(known[k]) for k in keys] + [
-        fresh[at].cast("timestamp_ntz") == known["_known"]
-    ]
-    fresh = fresh.join(known, on_known, "left_anti")
-    touched = fresh.select(*keys).distinct()
-    on_touched = [current[k].eqNullSafe(touched[k]) for k in keys]
+    touched = fresh.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).distinct()
+    on_touched = [current[k].eqNullSafe(touched[f"_k{i}"]) for i, k in enumerate(keys)]
     untouched = current.join(touched, on_touched, "left_anti")
     affected = current.join(touched, on_touched, "left_semi").select(*columns)
     rebuilt = history(affected.unionByName(fresh), keys, at, tie_cols, columns)
     return untouched.unionByName(rebuilt.select(*current.columns))
 
 
+def snapshot(
+    current: DataFrame | None, rows: DataFrame, keys: Sequence[str], at: str, tie_cols: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Apply a snapshot of ``rows`` to a stored type-2 history.
+
+    Only the current row of each key counts (see :func:`latest_versions`): it opens the
+    key's first version, or closes the open one if it is strictly newer. Versions that
+    were superseded since the last snapshot are never recorded.
+    """
+    latest = latest_versions(rows.where(F.col(at).isNotNull()), keys, at, tie_cols, columns)
+    return apply_history(current, latest, keys, at, tie_cols, columns, keep_late=False)
+
+
+def versions_at(
+    facts: DataFrame, versions: DataFrame, key: str, at: str, version_key: str, columns: Sequence[str]
+) -> DataFrame:
+    """Add to every fact the ``columns`` of the version of its key that was valid ``at`` its time.
+
+    ``versions`` is a type-2 history with ``valid_from`` and ``valid_to``; periods of one key
+    don't overlap. Facts without a fitting version (no key, no time, or earlier than the first
+    version) get nulls, and no fact is lost or repeated. Each key's versions are gathered into
+    one row first, so the join pairs every fact with at most one row, whatever the number of
+    versions; a key that holds many of the facts is split by adaptive execution.
+    """
+    held = F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", *columns)))
+    timelines = versions.groupBy(F.col(version_key).alias("_key")).agg(held.alias("_versions"))
+    moment = F.col(at).cast("timestamp_ntz")
+    valid = lambda v: (v["valid_from"] <= moment) & (v["valid_to"].isNull() | (moment < v["valid_to"]))
+    fitting = F.try_element_at(F.filter("_versions", valid), F.lit(1)).alias("_version")
+    joined = facts.join(timelines, facts[key] == timelines["_key"], "left").select(*[facts[c] for c in facts.columns], fitting)
+    return joined.select(*facts.columns, *[F.col(f"_version.{c}").alias(c) for c in (*columns, "valid_from")])
+
+
 def apply_deliveries(
     current: DataFrame | None, deliveries: DataFrame, keys: Sequence[str], day_col: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -181,6 +181,17 @@ def _items_per_day(days: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def order_store_days(orders: DataFrame, whole: Mapping[str, DataFrame]) -> DataFrame:
+    """The store days that changed orders touch: their own."""
+    return _dated_orders(orders).select("store_id", "order_day")
+
+
+def item_store_days(items: DataFrame, whole: Mapping[str, DataFrame]) -> DataFrame:
+    """The store days that changed items touch: all those their orders were delivered on."""
+    orders = whole[FCT_ORDERS].join(items.select("order_id").distinct(), "order_id", "left_semi")
+    return order_store_days(orders, whole)
+
+
 def store_daily_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Items and distinct skus per store and order day.
 
@@ -206,10 +217,10 @@ def store_daily_items_changes(windowed: Mapping[str, DataFrame], whole: Mapping[
         return Changes(_items_per_day(_order_days(orders), items))
     # Orders are narrowed before they are de-duplicated, so no run shuffles
     # the order days of the whole history.
-    item_orders = windowed[FCT_ITEMS].select("order_id").distinct()
-    via_items = _dated_orders(orders.join(item_orders, "order_id", "left_semi"))
     # One de-duplication, on the store day only.
-    touched = changed_keys([_dated_orders(windowed[FCT_ORDERS]), via_items], ["store_id", "order_day"])
+    touched = changed_keys(
+        [order_store_days(windowed[FCT_ORDERS], whole), item_store_days(windowed[FCT_ITEMS], whole)], ["store_id", "order_day"]
+    )
     touched = touched.checkpoint(eager=True)
     # The order days of the touched store days follow the change in size; they
     # are stored once and read twice.

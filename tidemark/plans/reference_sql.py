@@ -411,3 +411,92 @@ DATA_CHECK_RESULTS = " UNION ALL ".join(
         "unknown_vendor_orders": UNKNOWN_VENDOR_ORDERS,
     }.items()
 )
+
+ORDERS_WITH_VENDOR_VERSION = f"""
+WITH o AS ({FCT_ORDERS}),
+v AS (SELECT id, name, CAST(load_dts AS TIMESTAMP) AS valid_from,
+             LEAD(CAST(load_dts AS TIMESTAMP)) OVER (PARTITION BY id ORDER BY load_dts) AS valid_to
+      FROM (SELECT * FROM erp_vendors QUALIFY ROW_NUMBER() OVER (PARTITION BY id, load_dts ORDER BY name NULLS LAST, signup_date NULLS LAST) = 1))
+SELECT order_id, vendor_id, order_timestamp, order_total, name, valid_from
+FROM o LEFT JOIN v ON id = vendor_id AND valid_from <= order_timestamp AND (valid_to IS NULL OR order_timestamp < valid_to)
+"""
+
+VENDOR_GROWTH = f"""
+WITH o AS ({FCT_ORDERS}),
+v AS (SELECT vendor_id, DATE_TRUNC('month', MIN(order_timestamp)) AS a, DATE_TRUNC('month', MAX(order_timestamp)) AS z
+      FROM o WHERE vendor_id IN (SELECT id FROM erp_vendors) AND order_timestamp IS NOT NULL GROUP BY vendor_id),
+m AS (SELECT UNNEST(GENERATE_SERIES((SELECT MIN(a) FROM v), (SELECT MAX(z) FROM v), INTERVAL 1 MONTH)) AS month),
+c AS (SELECT month, (SELECT COUNT(*) FROM v WHERE a = month) AS new_vendors, (SELECT COUNT(*) FROM v WHERE z = month) AS last_seen,
+             (SELECT COUNT(*) FROM v WHERE a <= month) AS vendors_to_date FROM m)
+SELECT CAST(month AS DATE) AS month, new_vendors, last_seen, vendors_to_date,
+       new_vendors / CAST(LAG(vendors_to_date) OVER (ORDER BY month) AS DOUBLE) AS growth
+FROM c
+"""
+
+PRODUCT_MARGINS = f"""
+WITH o AS (SELECT order_id, DATE_TRUNC('month', MIN(order_timestamp)) AS order_month FROM ({FCT_ORDERS}) GROUP BY order_id),
+p AS (SELECT sku, MAX(price) AS price FROM ({SEED_PRODUCTS}) WHERE sku IS NOT NULL GROUP BY sku),
+s AS (SELECT sku, SUM(cost) AS cost FROM ({SEED_SUPPLIES}) GROUP BY sku),
+g AS (SELECT p.sku, CAST(o.order_month AS DATE) AS order_month, ANY_VALUE(p.price) AS price, COUNT(*) AS n
+      FROM (SELECT DISTINCT * FROM order_items) i LEFT JOIN o ON i.order_id = o.order_id LEFT JOIN p ON i.sku = p.sku GROUP BY ALL)
+SELECT g.sku, order_month, n AS n_items, n * price AS revenue,
+       CAST(CASE WHEN g.sku IS NOT NULL THEN n * COALESCE(cost, 0) END AS BIGINT) AS supply_cost,
+       CAST(n * price - n * COALESCE(cost, 0) AS BIGINT) AS margin
+FROM g LEFT JOIN s ON g.sku = s.sku
+"""
+
+VENDOR_COHORTS = f"""
+WITH o AS ({FCT_ORDERS}),
+c AS (SELECT id, DATE_TRUNC('month', {_ts('signup_date')}) AS cohort_month FROM ({VENDOR_CURRENT})),
+n AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY cohort_month),
+g AS (SELECT cohort_month, DATE_DIFF('month', cohort_month, DATE_TRUNC('month', order_timestamp)) AS months_since,
+             COUNT(DISTINCT id) AS n_vendors, COUNT(*) AS n_orders, COALESCE(SUM(order_total), 0) AS spend
+      FROM c JOIN o ON id = vendor_id GROUP BY ALL)
+SELECT CAST(g.cohort_month AS DATE) AS cohort_month, months_since, cohort_size, n_vendors, n_orders, CAST(spend AS BIGINT) AS spend
+FROM g JOIN n ON g.cohort_month IS NOT DISTINCT FROM n.cohort_month
+"""
+
+
+def _freshness(name: str, rows: str, as_of: str = "2025-06-30") -> str:
+    return f"""
+SELECT '{name}' AS source_name, COUNT(*) AS n_rows, COUNT(*) - COUNT(load_dts) AS n_undated, MAX(load_dts) AS last_load,
+       DATE_DIFF('day', MAX(load_dts), DATE '{as_of}') AS age_days,
+       (SELECT MAX(gap) FROM (SELECT DATE_DIFF('day', LAG(d) OVER (ORDER BY d), d) AS gap
+                              FROM (SELECT DISTINCT load_dts AS d FROM {rows} WHERE load_dts IS NOT NULL))) AS longest_gap
+FROM {rows}
+"""
+
+
+SOURCE_FRESHNESS = " UNION ALL ".join(
+    [_freshness(t, t) for t in ("erp_vendors", "pilot_vendors", "erp_orders", "order_items")]
+    + [_freshness(t, f"({q})") for t, q in (("products", SEED_PRODUCTS), ("stores", SEED_STORES), ("supplies", SEED_SUPPLIES))]
+)
+
+_STORE_DAYS = "store_id, CAST(order_timestamp AS DATE) AS order_day"
+_NIGHTLY = [
+    ("vendor_lifetime_value", "dim_vendors", "v", "vendor_id FROM {w}"),
+    ("vendor_lifetime_value", "dim_vendors_pilot", "p", "vendor_id FROM {w}"),
+    ("vendor_lifetime_value", "fct_orders", "o", "vendor_id FROM {w}"),
+    ("orders_by_vendor", "dim_vendors", "v", "vendor_id FROM {w}"),
+    ("orders_by_vendor", "fct_orders", "o", "vendor_id FROM {w}"),
+    ("store_daily_revenue", "fct_orders", "o", f"{_STORE_DAYS} FROM {{w}} WHERE order_timestamp IS NOT NULL"),
+    ("store_daily_items", "fct_orders", "o", f"{_STORE_DAYS} FROM {{w}} WHERE order_timestamp IS NOT NULL"),
+    ("store_daily_items", "fct_items", "i", f"{_STORE_DAYS} FROM o WHERE order_timestamp IS NOT NULL AND order_id IN (SELECT order_id FROM {{w}})"),
+]
+
+
+def _brought(target: str, source: str, rows: str, keys: str) -> str:
+    name = f"analytics.supply_chain.{source}"
+    lo = f"""COALESCE((SELECT MAX(hwm_timestamp) FROM ledger WHERE target_name = '{target}' AND lower(source_name) = '{name}' AND complete),
+                  TIMESTAMP '1900-01-01 00:00:00')"""
+    window = f"(SELECT * FROM {rows} WHERE meta_last_touch_dtm >= {lo})"
+    return f"""
+SELECT '{target}' AS target_name, '{name}' AS source_name, {lo} AS lo, (SELECT MAX(meta_last_touch_dtm) FROM {rows}) AS hi,
+       (SELECT COUNT(*) FROM {window}) AS n_rows, (SELECT COUNT(*) FROM (SELECT DISTINCT {keys.format(w=window)})) AS n_keys
+"""
+
+
+WAREHOUSE_NIGHTLY = f"""
+WITH {_LTV_SOURCES}, i AS ({FCT_ITEMS}), ledger AS (SELECT * FROM hwm_ledger UNION ALL SELECT * FROM hwm_ledger_items)
+SELECT * FROM ({" UNION ALL ".join(_brought(*pair) for pair in _NIGHTLY)}) WHERE hi IS NOT NULL
+"""

@@ -19,10 +19,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import ledger as wm
@@ -30,41 +30,43 @@ from tidemark.operators.changes import changed_keys as _changed_keys
 from tidemark.operators.changes import changed_rows as _changed_rows
 from tidemark.operators.changes import enrich_changes as _enrich_changes
 from tidemark.operators.checks import duplicate_keys, null_rows, outcome, passed
-from tidemark.operators.merge import apply_deliveries, apply_history, history, latest_versions
-from tidemark.plans import audits, marts, staging
-from tidemark.plans.refresh import RefreshResult, Transform, refresh
+from tidemark.operators.merge import apply_history, history, latest_versions, snapshot, versions_at
+from tidemark.plans import audits, marts, reports, staging
+from tidemark.plans.refresh import RefreshResult, Target, Transform, build_table, refresh, refresh_all
 from tidemark.session import new_run_dir
 from tidemark.sources.seeds import PRODUCTS, STORES, SUPPLIES, SeedSpec, load_seed, parse_seed
-from tidemark.sources.tables import Source, create_table, publish_view, read_source, read_table, replace_table, table_exists
+from tidemark.sources.tables import Declaration, Source, publish_view, read_source, read_table, replace_table, table_exists
+from tidemark.streaming.targets import BucketedTarget, merge_deliveries
 
 log = logging.getLogger(__name__)
 
 LIFETIME_VALUE = "vendor_lifetime_value"
 ORDERS_BY_VENDOR = "orders_by_vendor"
 STORE_DAILY_REVENUE = "store_daily_revenue"
-FCT_ORDERS_COLUMNS = (
-    "order_id STRING, vendor_id STRING, order_timestamp TIMESTAMP_NTZ, store_id STRING, "
-    "subtotal BIGINT, tax_paid BIGINT, order_total BIGINT, meta_last_touch_dtm TIMESTAMP_NTZ"
-)
 LIFETIME_VALUE_COLUMNS = "vendor_id STRING, lifetime_spend BIGINT"
-ORDERS_BY_VENDOR_COLUMNS = (
-    "vendor_id STRING, name STRING, first_order_date TIMESTAMP_NTZ, last_order_date TIMESTAMP_NTZ, "
-    "num_orders BIGINT, last_model_run TIMESTAMP"
-)
-STORE_DAILY_REVENUE_COLUMNS = "store_id STRING, order_day DATE, n_orders BIGINT, revenue BIGINT"
 STORE_DAILY_ITEMS = "store_daily_items"
-STORE_DAILY_ITEMS_COLUMNS = "store_id STRING, order_day DATE, n_items BIGINT, n_skus BIGINT"
+STORE_DAY = ["store_id", "order_day"]
 HISTORY_TIES = ("name", "signup_date")
 # Incremental targets are stored in at least this many key buckets, so a run
 # rewrites only the buckets holding touched keys.
 TARGET_BUCKETS = 16
 VENDOR_COLUMNS = ("id", "name", "signup_date", "load_dts")
+# The raw feeds and the seeds, with the column that says when a row was loaded.
+ERP_VENDORS = Declaration("erp_vendors", loaded_at="load_dts")
+PILOT_VENDORS = Declaration("pilot_vendors", loaded_at="load_dts")
+ERP_ORDERS = Declaration("erp_orders", loaded_at="load_dts")
+ORDER_ITEMS = Declaration("order_items", loaded_at="load_dts")
+SEEDS = {
+    Declaration("products", loaded_at="load_dts"): PRODUCTS,
+    Declaration("stores", loaded_at="load_dts"): STORES,
+    Declaration("supplies", loaded_at="load_dts"): SUPPLIES,
+}
 
 
 # ------------------------------------------------------------ raw inputs
 
 
-def raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def raw(spark: SparkSession, folder: str, table: str | Declaration) -> DataFrame:
     return read_source(spark, folder, table)
 
 
@@ -115,10 +117,10 @@ def warehouse_sources(spark: SparkSession, folder: str) -> list[Source]:
     return lifetime_value_sources(vendors_dim(spark, folder), pilot_dim(spark, folder), orders_fct(spark, folder))
 
 
-def import_ledger(spark: SparkSession, folder: str, location: str) -> DataFrame:
-    """Open a ledger at ``location`` holding the rows of the stored ledger table."""
+def import_ledger(spark: SparkSession, folder: str, location: str, tables: Sequence[str] = ("hwm_ledger",)) -> DataFrame:
+    """Open a ledger at ``location`` holding the rows of the stored ledger tables."""
     wm.open_ledger(spark, location)
-    wm.append_ledger_rows(spark, location, raw(spark, folder, "hwm_ledger"))
+    wm.append_ledger_rows(spark, location, reduce(DataFrame.unionByName, (raw(spark, folder, t) for t in tables)))
     return wm.open_ledger(spark, location)
 
 
@@ -230,6 +232,19 @@ def customer_history(spark: SparkSession, folder: str, location: str | None = No
     return replace_table(apply_history(stored, feed, ["id"], "load_dts", HISTORY_TIES, VENDOR_COLUMNS), target)
 
 
+def take_snapshot(spark: SparkSession, feed: DataFrame, path: str) -> DataFrame:
+    """Merge the current row of every vendor in ``feed`` onto the history stored at ``path``."""
+    stored = read_table(spark, path) if table_exists(spark, path) else None
+    return replace_table(snapshot(stored, feed, ["id"], "load_dts", HISTORY_TIES, VENDOR_COLUMNS), path)
+
+
+def orders_with_vendor_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order row with its vendor's name as it was when the order was placed."""
+    orders = orders_fct(spark, folder).select("order_id", "vendor_id", "order_timestamp", "order_total")
+    versions = history(raw(spark, folder, ERP_VENDORS), ["id"], "load_dts", HISTORY_TIES, VENDOR_COLUMNS)
+    return versions_at(orders, versions, "vendor_id", "order_timestamp", "id", ["name"])
+
+
 def vendor_name_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Main-ERP vendor versions whose name differs from the previous version's."""
     versions = history(raw(spark, folder, "erp_vendors"), ["id"], "load_dts", HISTORY_TIES, VENDOR_COLUMNS)
@@ -242,12 +257,13 @@ def vendor_current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, name: str, location: str | None, deliveries: DataFrame, key: str) -> DataFrame:
-    """Merge deliveries into the table at a location; its quarantine gets this run's rows."""
+    """Merge deliveries into the table at a location, its quarantine and the rows delivered so far."""
     home = place(spark, name, location)
-    stored = read_table(spark, f"{home}/table") if table_exists(spark, f"{home}/table") else None
-    table, quarantine = apply_deliveries(stored, deliveries, [key], "meta_last_touch_dtm")
-    replace_table(quarantine, f"{home}/quarantine")
-    return replace_table(table, f"{home}/table")
+    seen, table, quarantine = (
+        BucketedTarget(spark, f"{home}/{part}", [key], deliveries.schema, TARGET_BUCKETS) for part in ("deliveries", "table", "quarantine")
+    )
+    merge_deliveries(deliveries, seen, table, quarantine, "meta_last_touch_dtm")
+    return table.read()
 
 
 def orders_upsert(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -273,41 +289,60 @@ def order_items_current(spark: SparkSession, folder: str, location: str | None =
 def _refreshed(
     spark: SparkSession,
     folder: str,
-    name: str,
+    target: Target,
     sources: list[Source],
-    transform: Transform,
-    keys: Sequence[str],
-    location: str | None,
-    columns: str | None = None,
+    home: str,
+    incremental: bool = False,
     full_refresh: bool = False,
 ) -> DataFrame:
     """Refresh the target at a location and return the rows written.
 
-    A new ledger starts with the rows of the stored ledger table. With ``columns``, a
-    missing target is created empty, so that already the first run is incremental.
+    A new ledger starts with the rows of the stored ledger table. With ``incremental``, a
+    missing target is first built in full and then brought up to date from those marks, so
+    that it is complete and the returned rows are those of the windows.
     """
-    home = place(spark, name, location)
-    if wm.open_ledger(spark, f"{home}/ledger").isEmpty():
-        import_ledger(spark, folder, f"{home}/ledger")
-    if columns and not table_exists(spark, f"{home}/target"):
-        create_table(spark, f"{home}/target", columns)
+    ledger = f"{home}/ledger"
+    if wm.open_ledger(spark, ledger).isEmpty():
+        import_ledger(spark, folder, ledger)
+    if incremental and not table_exists(spark, target.path):
+        build_table(target, {s.name: s.frame for s in sources})
     result = refresh(
         spark,
-        target_name=name,
-        target_path=f"{home}/target",
-        ledger_path=f"{home}/ledger",
+        target_name=target.name,
+        target_path=target.path,
+        ledger_path=ledger,
         sources=sources,
-        transform=transform,
-        keys=keys,
+        transform=target.transform,
+        keys=target.keys,
         full_refresh=full_refresh,
-        buckets=TARGET_BUCKETS,
+        buckets=target.buckets,
     )
     return result.changes
 
 
+def lifetime_value_target(path: str) -> Target:
+    sources = [marts.DIM_VENDORS, marts.DIM_VENDORS_PILOT, marts.FCT_ORDERS]
+    return Target(LIFETIME_VALUE, path, sources, marts.lifetime_value_changes, ["vendor_id"], TARGET_BUCKETS)
+
+
+def orders_by_vendor_target(path: str) -> Target:
+    sources = [marts.DIM_VENDORS, marts.FCT_ORDERS]
+    return Target(ORDERS_BY_VENDOR, path, sources, marts.orders_by_vendor_changes, ["vendor_id"], TARGET_BUCKETS)
+
+
+def store_daily_revenue_target(path: str) -> Target:
+    touched = {marts.FCT_ORDERS: marts.order_store_days}
+    return Target(STORE_DAILY_REVENUE, path, [marts.FCT_ORDERS], marts.store_daily_revenue_changes, STORE_DAY, TARGET_BUCKETS, touched)
+
+
+def store_daily_items_target(path: str) -> Target:
+    touched = {marts.FCT_ORDERS: marts.order_store_days, marts.FCT_ITEMS: marts.item_store_days}
+    return Target(STORE_DAILY_ITEMS, path, list(touched), marts.store_daily_items_changes, STORE_DAY, TARGET_BUCKETS, touched)
+
+
 def _lifetime_value_run(spark: SparkSession, folder: str, location: str | None, **how) -> DataFrame:
-    sources = warehouse_sources(spark, folder)
-    return _refreshed(spark, folder, LIFETIME_VALUE, sources, marts.lifetime_value_changes, ["vendor_id"], location, **how)
+    home = place(spark, LIFETIME_VALUE, location)
+    return _refreshed(spark, folder, lifetime_value_target(f"{home}/target"), warehouse_sources(spark, folder), home, **how)
 
 
 def vendor_lifetime_value(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -317,29 +352,113 @@ def vendor_lifetime_value(spark: SparkSession, folder: str, location: str | None
 
 def vendor_lifetime_value_full_refresh(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Forced rebuild of total spend per vendor, resetting the target's marks."""
-    return _lifetime_value_run(spark, folder, location, columns=LIFETIME_VALUE_COLUMNS, full_refresh=True)
+    return _lifetime_value_run(spark, folder, location, full_refresh=True)
 
 
 def vendor_lifetime_value_incremental(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Incremental run against the stored ledger: the rows upserted."""
-    return _lifetime_value_run(spark, folder, location, columns=LIFETIME_VALUE_COLUMNS)
+    return _lifetime_value_run(spark, folder, location, incremental=True)
 
 
 def orders_by_vendor_incremental(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Incremental run of the per-vendor order summary: the rows upserted."""
-    sources = [
-        Source(marts.FCT_ORDERS, orders_fct(spark, folder), "meta_last_touch_dtm", "vendor_id"),
-        Source(marts.DIM_VENDORS, vendors_dim(spark, folder), "meta_last_touch_dtm", "vendor_id"),
-    ]
-    transform, columns = marts.orders_by_vendor_changes, ORDERS_BY_VENDOR_COLUMNS
-    return _refreshed(spark, folder, ORDERS_BY_VENDOR, sources, transform, ["vendor_id"], location, columns)
+    home = place(spark, ORDERS_BY_VENDOR, location)
+    vendors, _, orders = warehouse_sources(spark, folder)
+    return _refreshed(spark, folder, orders_by_vendor_target(f"{home}/target"), [vendors, orders], home, incremental=True)
 
 
 def store_daily_revenue_incremental(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Incremental run of store-day revenue: the store days upserted."""
-    sources = [Source(marts.FCT_ORDERS, orders_fct(spark, folder), "meta_last_touch_dtm", "vendor_id")]
-    transform, columns = marts.store_daily_revenue_changes, STORE_DAILY_REVENUE_COLUMNS
-    return _refreshed(spark, folder, STORE_DAILY_REVENUE, sources, transform, ["store_id", "order_day"], location, columns)
+    home = place(spark, STORE_DAILY_REVENUE, location)
+    orders = warehouse_sources(spark, folder)[-1:]
+    return _refreshed(spark, folder, store_daily_revenue_target(f"{home}/target"), orders, home, incremental=True)
+
+
+def warehouse_nightly(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Bring all marts with marks up to date in one run; what each source brought to each of them.
+
+    The marts lie below the location, with one ledger that starts with the rows of the stored
+    ledger tables. Marts that are missing are first built in full. A mart that fails keeps
+    its old marks and is reported in the log; the others go on.
+    """
+    home = place(spark, "warehouse_nightly", location)
+    items = Source(marts.FCT_ITEMS, items_fct(spark, folder), "meta_last_touch_dtm", "order_id")
+    sources = [*warehouse_sources(spark, folder), items]
+    makers = (lifetime_value_target, orders_by_vendor_target, store_daily_revenue_target, store_daily_items_target)
+    names = (LIFETIME_VALUE, ORDERS_BY_VENDOR, STORE_DAILY_REVENUE, STORE_DAILY_ITEMS)
+    targets = [make(f"{home}/{name}") for make, name in zip(makers, names)]
+    if wm.open_ledger(spark, f"{home}/ledger").isEmpty():
+        import_ledger(spark, folder, f"{home}/ledger", ("hwm_ledger", "hwm_ledger_items"))
+    for target in targets:
+        if not table_exists(spark, target.path):
+            build_table(target, {s.name: s.frame for s in sources if s.name in target.sources})
+    _, brought = refresh_all(spark, targets, sources, f"{home}/ledger")
+    return replace_table(brought, f"{home}/log")
+
+
+def _counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Replace a table; its stored rows, and their number as counted while they were written."""
+    written = Observation()
+    stored = replace_table(df.observe(written, F.count(F.lit(1)).alias("n")), path)
+    return stored, written.get["n"]
+
+
+def run_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame], home: str) -> DataFrame:
+    """Run the whole warehouse once at a lasting location, on top of what earlier runs stored there.
+
+    ``tables`` holds the raw feeds ``csv_lines``, ``erp_vendors``, ``pilot_vendors`` and
+    ``erp_orders`` as they are now. Seeds, dimensions, facts and the order summary are replaced,
+    the vendor history takes a snapshot of the current vendors, and total spend per vendor is
+    refreshed. The staging views are published for other users of the session. A run
+    that stopped early can be repeated: each step replaces its table, or changes nothing twice.
+
+    Returns ``relation, n_written, n_rows``: rows written in this run, and rows stored after it.
+    """
+    counts: list[tuple[str, int, int]] = []
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        table, n = _counted(df, f"{home}/{name}")
+        counts.append((name, n, n))
+        return table
+
+    seeds = {}
+    for declared, spec in SEEDS.items():
+        rows, rejects = parse_seed(tables["csv_lines"], spec)
+        replace_table(rejects, f"{home}/rejects_{declared.name}")
+        seeds[declared.name] = stored(f"seed_{declared.name}", rows)
+    views = {
+        "stg_erp1_vendors": staging.stg_vendors(tables["erp_vendors"]),
+        "stg_erp2_vendors": staging.stg_vendors(tables["pilot_vendors"]),
+        "stg_orders": staging.stg_orders(tables["erp_orders"]),
+        "stg_products": staging.stg_products(seeds["products"]),
+        "stg_stores": staging.stg_stores(seeds["stores"]),
+        "stg_supplies": staging.stg_supplies(seeds["supplies"]),
+    }
+    if "order_items" in tables:
+        views["stg_items"] = staging.stg_items(tables["order_items"])
+    staged = {name: publish_view(df, name) for name, df in views.items()}
+    vendors = stored("dim_vendors", staging.dim_vendors(staged["stg_erp1_vendors"]))
+    pilot = stored("dim_vendors_pilot", staging.dim_vendors(staged["stg_erp2_vendors"]))
+    orders = stored("fct_orders", staging.fct_orders(staged["stg_orders"]))
+    stored(ORDERS_BY_VENDOR, marts.orders_by_vendor(vendors, orders))
+
+    before = read_table(spark, f"{home}/customer_history").count() if table_exists(spark, f"{home}/customer_history") else 0
+    after = take_snapshot(spark, tables["erp_vendors"], f"{home}/customer_history").count()
+    counts.append(("customer_history", after - before, after))
+
+    target = lifetime_value_target(f"{home}/{LIFETIME_VALUE}")
+    result = refresh(
+        spark,
+        target_name=target.name,
+        target_path=target.path,
+        ledger_path=f"{home}/ledger",
+        sources=lifetime_value_sources(vendors, pilot, orders),
+        transform=target.transform,
+        keys=target.keys,
+        buckets=target.buckets,
+    )
+    counts.append((LIFETIME_VALUE, result.changes.count(), read_table(spark, target.path).count()))
+    return spark.createDataFrame(counts, "relation STRING, n_written BIGINT, n_rows BIGINT")
 
 
 def refresh_store_daily_items(
@@ -350,15 +469,16 @@ def refresh_store_daily_items(
     The first run builds every store day; later runs recompute only the
     store days touched by orders or items inside their windows.
     """
+    target = store_daily_items_target(target_path)
     return refresh(
         spark,
-        target_name=STORE_DAILY_ITEMS,
-        target_path=target_path,
+        target_name=target.name,
+        target_path=target.path,
         ledger_path=ledger_path,
         sources=store_daily_items_sources(orders, items),
-        transform=marts.store_daily_items_changes,
-        keys=["store_id", "order_day"],
-        buckets=TARGET_BUCKETS,
+        transform=target.transform,
+        keys=target.keys,
+        buckets=target.buckets,
     )
 
 
@@ -395,10 +515,7 @@ def marks_loaded_at(
     invocation_time: dt.datetime | None = None,
 ) -> DataFrame:
     """Staged upper bounds of the raw feeds by their load-time column."""
-    sources = [
-        Source(t, raw(spark, folder, t), "load_dts")
-        for t in ("erp_orders", "order_items", "erp_vendors", "pilot_vendors")
-    ]
+    sources = [d.source(raw(spark, folder, d)) for d in (ERP_ORDERS, ORDER_ITEMS, ERP_VENDORS, PILOT_VENDORS)]
     return wm.capture_marks(target_name, sources, invocation_id, invocation_time).frame(spark)
 
 
@@ -612,3 +729,28 @@ def product_item_counts(spark: SparkSession, folder: str) -> DataFrame:
 def product_supply_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Supplies and their total cost per product of the products seed."""
     return audits.product_supply_cost(seed_rows(spark, folder, PRODUCTS), seed_rows(spark, folder, SUPPLIES))
+
+
+# ------------------------------------------------------------ reports
+
+
+def vendor_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """New vendors, last-seen vendors and growth per month."""
+    return reports.vendor_growth(marts.orders_by_vendor(vendors_dim(spark, folder), orders_fct(spark, folder)))
+
+
+def product_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """Items sold, revenue, supply cost and margin per product and order month."""
+    products, supplies = seed_rows(spark, folder, PRODUCTS), seed_rows(spark, folder, SUPPLIES)
+    return reports.product_margins(raw(spark, folder, ORDER_ITEMS), orders_fct(spark, folder), products, supplies)
+
+
+def vendor_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend of main-ERP vendors by signup month and months since."""
+    return reports.vendor_cohorts(staging.stg_vendors(vendor_current(spark, folder)), orders_fct(spark, folder))
+
+
+def source_freshness(spark: SparkSession, folder: str, as_of: str = "2025-06-30") -> DataFrame:
+    """Age, gaps and undated rows of every raw source's deliveries on the day ``as_of``."""
+    feeds = {d: raw(spark, folder, d) for d in (ERP_VENDORS, PILOT_VENDORS, ERP_ORDERS, ORDER_ITEMS)}
+    return reports.source_freshness(feeds | {d: seed_rows(spark, folder, spec) for d, spec in SEEDS.items()}, as_of)

@@ -2,6 +2,7 @@
 
 from tidemark.sources.seeds import PRODUCTS, STORES, SUPPLIES, SeedSpec, load_seed, parse_seed, read_seed_csv
 from tidemark.sources.tables import (
+    Declaration,
     Source,
     create_table,
     publish_view,
@@ -12,6 +13,7 @@ from tidemark.sources.tables import (
 )
 
 __all__ = [
+    "Declaration",
     "PRODUCTS",
     "STORES",
     "SUPPLIES",

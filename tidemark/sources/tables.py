@@ -1,23 +1,57 @@
 """Reading and writing tables by location.
 
-A target is a folder with two parts: ``versions``, where each write gets a fresh
-folder of Parquet files, and ``log``, a small table that says which of them hold the
-current rows. A write is finished by one appended log file. Rows that are being read are
-therefore never overwritten, and a run that stops early leaves the table as it was.
-Older versions stay on disk until the owner of the table deletes them.
+A table is a folder of builds. Each full build writes a fresh subfolder of Parquet files,
+and the last complete one (Spark marks it with ``_SUCCESS``) is the table. Rows that are
+being read are therefore never overwritten, and a run that stops early leaves the table as
+it was. Older builds stay on disk until the owner of the table deletes them.
+
+A table may be partitioned by a hash of its keys. Changes then replace only the partitions
+that hold their keys, by Spark's dynamic partition overwrite.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
-from uuid import uuid4
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+#: Change column of sources that declare no load time.
+CHANGE_COL = "updated_at"
+
+
+@dataclass(frozen=True)
+class Declaration:
+    """What a warehouse knows about a raw source before it reads it.
+
+    ``name`` is how jobs call it, ``identifier`` its physical name where that differs, and
+    ``loaded_at`` the column that says when a row was loaded.
+    """
+
+    name: str
+    identifier: str | None = None
+    loaded_at: str | None = None
+
+    @property
+    def table(self) -> str:
+        """The physical name, under which the ledger records the source's marks."""
+        return self.identifier or self.name
+
+    def change_column(self, change_col: str | None = None, use_loaded_at: bool = True) -> str:
+        """The column whose maximum is the source's mark.
+
+        That is the declared load time, if there is one and ``use_loaded_at`` is set; else
+        ``change_col``, or ``updated_at`` if none is given.
+        """
+        return (self.loaded_at if use_loaded_at else None) or change_col or CHANGE_COL
+
+    def source(self, frame: DataFrame, change_col: str | None = None, use_loaded_at: bool = True) -> Source:
+        """This source as read for one run."""
+        return Source(self.table, frame, self.change_column(change_col, use_loaded_at))
 
 
 @dataclass(frozen=True)
@@ -32,117 +66,122 @@ class Source:
 
     name: str
     frame: DataFrame
-    change_col: str = "updated_at"
+    change_col: str = CHANGE_COL
     key_col: str | None = None
 
 
-def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Scan the raw table ``table`` kept as ``<folder>/<table>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
+def read_source(spark: SparkSession, folder: str, table: str | Declaration) -> DataFrame:
+    """Scan a raw table kept as ``<folder>/<physical name>.parquet``."""
+    name = table.table if isinstance(table, Declaration) else table
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+# Partition column of a table stored by key: a hash of its key columns.
+BUCKET_COL = "key_bucket"
 
 
-LOG_SCHEMA = "base LONG, version LONG, bucket INT, folder STRING, n_rows LONG, table_schema STRING"
-#: Rows that a key bucket holds on average before a table gets more buckets.
-BUCKET_ROWS = 5_000_000
+def key_bucket(keys: list[str], buckets: int) -> Column:
+    """The bucket of a row's key: ``pmod(xxhash64(keys), buckets)``; null keys hash too."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def _current(spark: SparkSession, path: str) -> list[Row]:
-    """The newest log row of each bucket (one row if the table has none); empty if there is no table."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log")
-    except AnalysisException:
-        return []
-    rows = log.groupBy("base", "bucket").agg(F.max(F.struct("version", "folder", "n_rows", "table_schema")).alias("last"))
-    found = rows.select("base", "bucket", "last.*").collect()
-    newest = max((r["base"] for r in found), default=None)
-    return [r for r in found if r["base"] == newest]
+def _builds(spark: SparkSession, path: str) -> list[tuple[int, int, str]]:
+    """Number, key buckets (0: none) and folder of each build at ``path``, oldest first."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+    found = [re.fullmatch(r"build-(\d+)(?:-by-(\d+))?", name) for name in names]
+    return sorted((int(m[1]), int(m[2] or 0), f"{path}/{m[0]}") for m in found if m)
 
 
-def _commit(spark: SparkSession, path: str, rows: list[tuple]) -> None:
-    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/log")
+def _current(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """Key buckets and folder of the last complete build."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for _, buckets, folder in reversed(_builds(spark, path)):
+        done = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+        if done.getFileSystem(conf).exists(done):
+            return buckets, folder
+    return None
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a table was stored at ``path`` (it may have no rows)."""
-    return bool(_current(spark, path))
+    return _current(spark, path) is not None
 
 
 def table_buckets(spark: SparkSession, path: str) -> int:
-    """Number of key buckets of the table at ``path``; 0 if it has none."""
-    return sum(r["bucket"] is not None for r in _current(spark, path))
+    """Number of key buckets of the table at ``path``; 0 if it is not stored by key."""
+    return (_current(spark, path) or (0, ""))[0]
 
 
 def read_table(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame:
-    """The current rows of a stored table, or of some of its key buckets only."""
-    rows = _current(spark, path)
-    if not rows:
+    """The rows of a stored table, or of some of its key buckets only."""
+    current = _current(spark, path)
+    if current is None:
         raise ValueError(f"no table at {path}")
-    schema = StructType.fromJson(json.loads(rows[0]["table_schema"]))
-    held = [r for r in rows if r["folder"] and (buckets is None or r["bucket"] in buckets)]
-    folders = [f"{path}/versions/{r['folder']}" + ("" if r["bucket"] is None else f"/{BUCKET_COL}={r['bucket']}") for r in held]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-
-
-def _write_buckets(df: DataFrame, path: str, keys: list[str], buckets: int) -> tuple[str, dict[int, int]]:
-    """Write ``df`` to a fresh folder; its name, and the rows of each bucket that has any."""
-    folder = uuid4().hex
-    rows = df.withColumn(BUCKET_COL, key_bucket(keys, buckets))
-    # One task per bucket, so that a bucket is one file however many tasks made its rows.
-    rows.repartition(BUCKET_COL).write.partitionBy(BUCKET_COL).parquet(f"{path}/versions/{folder}")
-    try:
-        stored = df.sparkSession.read.parquet(f"{path}/versions/{folder}")
-    except AnalysisException:  # no rows, so no files
-        return folder, {}
-    if BUCKET_COL not in stored.columns:
-        return folder, {}
-    return folder, {r[0]: r[1] for r in stored.groupBy(BUCKET_COL).count().collect()}
+    rows = spark.read.parquet(current[1])
+    if buckets is not None:
+        rows = rows.where(F.col(BUCKET_COL).isin(buckets))
+    return rows.drop(BUCKET_COL)
+
+
+def _by_bucket(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """``df`` with its bucket; Spark evens out the tasks that write large and small ones."""
+    return df.withColumn(BUCKET_COL, key_bucket(keys, buckets)).hint("rebalance", BUCKET_COL)
 
 
 def replace_table(df: DataFrame, path: str, keys: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored rows.
 
     ``df`` may read the table that it replaces. With ``buckets``, rows are stored by a
-    hash of ``keys``, so that :func:`replace_buckets` can renew some of them. The table
-    gets at least so many buckets, and more where they would hold over ``BUCKET_ROWS``
-    rows on average.
+    hash of ``keys``, so that :func:`replace_buckets` can renew some of them. Choose a
+    number that leaves a few million rows in each; the next full build can change it.
     """
     spark = df.sparkSession
-    current = _current(spark, path)
-    version = max((r["version"] for r in current), default=0) + 1
-    schema = df.schema.json()
-    if buckets:
-        buckets = max(buckets, sum(r["bucket"] is not None for r in current))
-        folder, sizes = _write_buckets(df, path, keys, buckets)
-        needed = -(-sum(sizes.values()) // BUCKET_ROWS)
-        if needed > buckets:
-            # Dealt out again, with room to grow; later replacements start from this number.
-            written = spark.read.schema(df.schema).parquet(f"{path}/versions/{folder}").select(*df.columns)
-            buckets = 2 * needed
-            folder, sizes = _write_buckets(written, path, keys, buckets)
-        rows = [(version, version, b, folder if b in sizes else None, sizes.get(b, 0), schema) for b in range(buckets)]
+    number = max((n for n, _, _ in _builds(spark, path)), default=0) + 1
+    # Partitioned tables without rows have no files and so no schema; they are stored plainly.
+    if buckets and not df.isEmpty():
+        _by_bucket(df, keys, buckets).write.partitionBy(BUCKET_COL).parquet(f"{path}/build-{number:06d}-by-{buckets}")
     else:
-        folder = uuid4().hex
-        df.write.parquet(f"{path}/versions/{folder}")
-        rows = [(version, version, None, folder, None, schema)]
-    _commit(spark, path, rows)
+        df.write.parquet(f"{path}/build-{number:06d}")
     return read_table(spark, path)
 
 
 def replace_buckets(df: DataFrame, path: str, keys: list[str], touched: list[int]) -> None:
-    """Renew only the ``touched`` buckets of a bucketed table with ``df``.
+    """Renew only the ``touched`` buckets of a table stored by key with ``df``.
 
-    ``df`` holds the complete new contents of those buckets; one without rows becomes
-    empty. All other buckets stay as they are. A table that has outgrown its buckets
-    twofold is then stored again with more of them.
+    ``df`` holds the complete new contents of those buckets, and may be made from the old
+    ones; it is checkpointed before they are replaced. A bucket without rows becomes empty.
     """
     spark = df.sparkSession
-    current = _current(spark, path)
-    base, schema, version = current[0]["base"], current[0]["table_schema"], max(r["version"] for r in current) + 1
-    folder, sizes = _write_buckets(df, path, keys, len(current))
-    _commit(spark, path, [(base, version, b, folder if b in sizes else None, sizes.get(b, 0), schema) for b in touched])
-    total = sum(sizes.values()) + sum(r["n_rows"] or 0 for r in current if r["bucket"] not in touched)
-    if total > 2 * BUCKET_ROWS * len(current):
-        replace_table(read_table(spark, path), path, keys, -(-total // BUCKET_ROWS))
+    buckets, folder = _current(spark, path)
+    rows = df.checkpoint(eager=True)
+    stored = _by_bucket(rows, keys, buckets)
+    stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL).parquet(folder)
+    emptied = sorted(set(touched) - set(touched_buckets(rows, keys, buckets)))
+    clear_partitions(spark, folder, StructType([*rows.schema.fields, StructField(BUCKET_COL, IntegerType())]), BUCKET_COL, emptied)
+
+
+def touched_buckets(rows: DataFrame, keys: list[str], buckets: int) -> list[int]:
+    """The key buckets that the keys of ``rows`` fall into; one small value for each reaches the driver."""
+    return sorted(r[0] for r in rows.select(key_bucket(keys, buckets)).distinct().collect())
+
+
+def renew_keys(
+    path: str, scope: DataFrame, keys: list[str], combine: Callable[[DataFrame], DataFrame], buckets: int | None = None
+) -> None:
+    """Replace what a table holds for the keys of ``scope``.
+
+    ``combine`` gets the stored rows of the buckets that these keys fall into, and returns
+    their new contents. A table that is not stored by key is rewritten whole, once with
+    ``buckets`` if that is given.
+    """
+    spark = scope.sparkSession
+    stored = table_buckets(spark, path)
+    if not stored:
+        replace_table(combine(read_table(spark, path)), path, keys, buckets)
+    elif touched := touched_buckets(scope, keys, stored):
+        replace_buckets(combine(read_table(spark, path, touched)), path, keys, touched)
 
 
 def create_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -158,15 +197,6 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-# Partition column of a bucketed target: a hash of the target's key columns.
-BUCKET_COL = "key_bucket"
-
-
-def key_bucket(keys: list[str], buckets: int) -> Column:
-    """The bucket of a row's key: ``pmod(xxhash64(keys), buckets)``; null keys hash too."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
