@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import annotated, texts_of
+from tidemark.llm.tables import annotated, stored, texts_of
 from tidemark.llm.text import SPACED, Texts, Words, repeated, sliced
 
 #: Buckets for the hashes of byte runs.
@@ -27,6 +27,8 @@ BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 #: Weight of the corpus in the trusted multinomial, in runs; it steadies rare buckets.
 PRIOR = 0.5
+#: Trusted documents that are counted, at most.
+TRUSTED = 200_000
 #: Score from which a text is kept.
 THRESHOLD = -0.4
 
@@ -60,28 +62,45 @@ class RatioModel:
         return total / np.maximum(np.diff(texts.bounds) - 3, 1)
 
 
-def fit_ratio(docs: DataFrame, trusted: DataFrame) -> RatioModel:
+def _drawn(docs: DataFrame, trusted: DataFrame, most: int) -> DataFrame:
+    """About ``most`` trusted documents at most, and how many each stands for.
+
+    Every language and source gets an equal part of the places. Those with fewer documents
+    keep all of theirs, and of the others some are drawn by a hash of their ids.
+    """
+    strata = [c for c in ("lang", "source") if c in docs.columns]
+    ids = trusted.select("doc_id").na.drop().distinct()
+    known = docs.select("doc_id", F.xxhash64(F.lit(0), *strata).alias("stratum")).join(ids, "doc_id", "left_semi")
+    known = stored(known.groupBy("doc_id").agg(F.min("stratum").alias("stratum")), "trusted")
+    sizes = known.groupBy("stratum").count()
+    share = F.least(F.lit(1.0), most / max(1, sizes.count()) / F.col("count"))
+    place = F.pmod(F.xxhash64("doc_id", F.lit("trusted")), F.lit(1 << 30)) / (1 << 30)
+    return known.join(sizes, "stratum").filter(place < share).select("doc_id", (1 / share).alias("weight"))
+
+
+def fit_ratio(docs: DataFrame, trusted: DataFrame, most: int = TRUSTED) -> RatioModel:
     """Count both multinomials in one pass over all of ``docs``.
 
-    ``trusted`` has the ``doc_id`` of trusted documents. All of them count, so that
-    rare languages and styles keep their share. Every task adds up its own buckets first, so what is shuffled and sent to the
-    driver has a fixed size per task and in total.
+    ``trusted`` has the ``doc_id`` of trusted documents. Beyond ``most`` of them, a sample stands
+    for all: languages and sources keep their weight, and rare ones all their documents. So the
+    ids that tasks need have a bounded size, and no text is moved. Every task adds up its own
+    buckets first; what is shuffled and sent to the driver is bounded too.
     """
-    ids = trusted.select("doc_id").na.drop().distinct().withColumn("trusted", F.lit(True))
-    marked = texts_of(docs, "doc_id").join(ids, "doc_id", "left")
+    marked = texts_of(docs, "doc_id").join(F.broadcast(_drawn(docs, trusted, most)), "doc_id", "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, BUCKETS), np.int64)
+        counts, trusted = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS)
         for batch in sliced(batches, "text"):
             texts = Texts(batch.column("text"))
             buckets = _buckets(texts)
-            good = np.repeat(batch.column("trusted").fill_null(False).to_numpy(zero_copy_only=False), np.diff(texts.bounds))
-            for k, own in enumerate((buckets, buckets[good])):
-                counts[k] += np.bincount(own + 1, minlength=BUCKETS + 1)[1:]
-        used = np.flatnonzero(counts[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])], ["bucket", "n", "n_trusted"])
-
-    tasks = marked.select("text", "trusted").mapInArrow(count, "bucket long, n long, n_trusted long")
+            weights = np.repeat(batch.column("weight").fill_null(0.0).to_numpy(zero_copy_only=False), np.diff(texts.bounds))
+            good = weights > 0
+            counts += np.bincount(buckets + 1, minlength=BUCKETS + 1)[1:]
+            trusted += np.bincount(buckets[good] + 1, weights[good], minlength=BUCKETS + 1)[1:]
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used]), pa.array(trusted[used])], ["bucket", "n", "n_trusted"])
+
+    tasks = marked.select("text", "weight").mapInArrow(count, "bucket long, n long, n_trusted double")
     total = tasks.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted")).toArrow()
     corpus, good = np.zeros(BUCKETS), np.zeros(BUCKETS)
     corpus[total["bucket"]], good[total["bucket"]] = total["n"], total["n_trusted"]
