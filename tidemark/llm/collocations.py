@@ -4,8 +4,8 @@ Frequent phrases are found by sampling, and then made exact. A sample of the tex
 proposes phrases with a lowered threshold. One pass over all texts counts them and their
 negative border: every phrase that is not proposed itself, but whose parts are. A phrase
 can only be frequent if its parts are, so the result is complete unless a border phrase
-turns out to be frequent. Such phrases are added to the proposed ones, and a further pass
-counts what their longer phrases need, until nothing new is frequent.
+turns out to be frequent. A further pass then counts the longer phrases around such ones,
+of all lengths at once: where a part was never counted, it is taken to be frequent.
 
 Tasks know the proposed phrases by a bitmap of fixed size. A phrase that only seems to be
 proposed is counted too, so the bitmap can cost time but never a result.
@@ -13,7 +13,7 @@ proposed is counted too, so the bitmap can cost time but never a result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ from tidemark.llm.text import Texts, Words, mixed, sliced
 #: Words of a phrase at most.
 LONGEST = 5
 #: Share of texts in the sample, and the share of the expected count that a phrase needs there.
-SAMPLE, LOWERED = 0.1, 0.6
+SAMPLE, LOWERED = 0.05, 0.6
 #: Bits of the bitmap of proposed phrases (16 MB), and of a block of it.
 BITS, BLOCK_BITS = 1 << 27, 1 << 16
 
@@ -54,20 +54,18 @@ class Phrases:
             whole = pieces[at] == pieces[at + n - 1]
             at = at[whole]
             self.runs.append((mixed(hashes[whole] ^ self.groups[at]), at))
-        # The words again with one space after each.
-        lengths = words.ends - words.starts
-        self._lengths, self._starts = lengths, np.cumsum(lengths + 1) - lengths - 1
-        self._data = np.full(int(np.sum(lengths + 1)), 32, np.uint8)
-        inside = np.arange(int(np.sum(lengths))) + np.repeat(np.arange(len(lengths)), lengths)
-        self._data[inside] = _RULE[texts.data][words.inside]
+        self._data = _RULE[texts.data]
 
     def texts(self, at: np.ndarray, n: int) -> pa.Array:
         """The runs of ``n`` words from the given words on, joined by single spaces."""
-        starts = self._starts[at]
-        sizes = self._starts[at + n - 1] + self._lengths[at + n - 1] - starts
+        words = (at[:, None] + np.arange(n)).ravel()
+        sizes = self.words.ends[words] - self.words.starts[words]
+        followed = np.arange(len(words)) % n < n - 1
+        sizes += followed
         ends = np.cumsum(sizes)
-        data = self._data[np.repeat(starts - ends + sizes, sizes) + np.arange(int(np.sum(sizes)))]
-        offsets = np.concatenate([[0], ends]).astype(np.int64)
+        data = self._data[np.repeat(self.words.starts[words] - ends + sizes, sizes) + np.arange(int(np.sum(sizes)))]
+        data[ends[followed] - 1] = 32
+        offsets = np.concatenate([[0], ends[n - 1 :: n]]).astype(np.int64)
         return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
 
 
@@ -82,35 +80,47 @@ def _set_in(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bitmap[(bits >> np.uint64(3)).astype(np.int64)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
-def _with_parts(phrases: Phrases, n: int, bitmap: np.ndarray) -> np.ndarray:
-    """Flags of the runs of ``n`` words whose first and last ``n - 1`` words are both in the bitmap."""
-    hashes, at = phrases.runs[n - 2]
-    known = np.zeros(len(phrases.words.hashes) + 1, bool)
-    known[at] = _set_in(bitmap, hashes)
-    at = phrases.runs[n - 1][1]
-    return known[at] & known[at + 1]
+def _by_word(phrases: Phrases, n: int, flags: np.ndarray) -> np.ndarray:
+    """Flags of the runs of ``n`` words, set at their first words."""
+    out = np.zeros(len(phrases.words.hashes) + 1, bool)
+    out[phrases.runs[n - 1][1]] = flags
+    return out
+
+
+def _border(phrases: Phrases, proposed: np.ndarray) -> Iterator[np.ndarray]:
+    """For each length, flags of the runs whose first and last words but one are proposed; all single words."""
+    yield np.ones(len(phrases.runs[0][1]), bool)
+    for n in range(2, LONGEST + 1):
+        known, at = _by_word(phrases, n - 1, _set_in(proposed, phrases.runs[n - 2][0])), phrases.runs[n - 1][1]
+        yield known[at] & known[at + 1]
+
 
+def _beyond(phrases: Phrases, proposed: np.ndarray, frequent: np.ndarray) -> Iterator[np.ndarray]:
+    """For each length, flags of the runs outside the border whose parts are frequent, or flagged themselves."""
+    alive = np.zeros(0, bool)
+    for n, counted in enumerate(_border(phrases, proposed), 1):
+        hashes, at = phrases.runs[n - 1]
+        flags = np.zeros(len(at), bool) if n == 1 else alive[at] & alive[at + 1] & ~counted
+        alive = _by_word(phrases, n, flags | _set_in(frequent, hashes))
+        yield flags
 
-def _counted(docs: DataFrame, wanted: Callable[[Phrases, int], np.ndarray | None]) -> DataFrame:
-    """Occurrences of the phrases that ``wanted`` flags, by language; row 0 of ``n_words`` counts all words."""
+
+def _counted(docs: DataFrame, wanted: Callable[[Phrases], Iterable[np.ndarray]] | None = None) -> DataFrame:
+    """Occurrences by language of the phrases that ``wanted`` flags for each length, or of all; row 0 of ``n_words`` counts all words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["lang", "phrase", "n_words", "n"]
         for batch in sliced(batches, "text"):
             langs = batch.column("lang")
             phrases = Phrases(batch.column("text"), _seeds(langs))
-            for n, (hashes, at) in enumerate(phrases.runs, 1):
-                flags = wanted(phrases, n)
-                if flags is not None:
-                    hashes, at = hashes[flags], at[flags]
+            for n, flags in enumerate(wanted(phrases) if wanted else [slice(None)] * LONGEST, 1):
+                hashes, at = (column[flags] for column in phrases.runs[n - 1])
                 _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
                 at = at[first]
                 columns = [langs.take(pa.array(phrases.words.rows[at])), phrases.texts(at, n), pa.array(np.full(len(at), n, np.int32)), pa.array(counts)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n_words", "n"])
-            rows = len(langs)
-            yield pa.RecordBatch.from_arrays(
-                [langs, pa.array([""] * rows), pa.array(np.zeros(rows, np.int32)), pa.array(phrases.words.counts.astype(np.int64))],
-                ["lang", "phrase", "n_words", "n"],
-            )
+                yield pa.RecordBatch.from_arrays(columns, names)
+            counts = [pa.array([""] * len(langs)), pa.array(np.zeros(len(langs), np.int32)), pa.array(phrases.words.counts.astype(np.int64))]
+            yield pa.RecordBatch.from_arrays([langs, *counts], names)
 
     found = texts_of(docs, F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")).mapInArrow(run, _COUNTS)
     return found.groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
@@ -154,25 +164,17 @@ def frequent_phrases(docs: DataFrame, at_least: int = 100, sample: float = SAMPL
     """
     context = docs.sparkSession.sparkContext
     needed = max(2.0, at_least * sample * LOWERED)
-    drawn = _counted(docs.sample(sample, seed=0), lambda phrases, n: None)
-    bitmap = _bitmap(drawn.filter((F.col("n_words") > 0) & (F.col("n") >= needed)), bits)
-    shared = context.broadcast(bitmap)
+    bitmap = lambda found, most: _bitmap(found.filter(F.col("n_words").between(1, most)), bits)
+    drawn = bitmap(_counted(docs.sample(sample, seed=0)).filter(F.col("n") >= needed), LONGEST)
+    proposed = context.broadcast(drawn)
     kept = (F.col("n_words") == 0) | (F.col("n") >= at_least)
-    found = stored(_counted(docs, lambda phrases, n: None if n == 1 else _with_parts(phrases, n, shared.value)).filter(kept), "phrases")
-    fresh, result = found, found
-    while True:
-        grown = bitmap | _bitmap(fresh.filter((F.col("n_words") > 0) & (F.col("n_words") < LONGEST)), bits)
-        if np.array_equal(grown, bitmap):
-            return result
-        old, shared, bitmap = shared, context.broadcast(grown), grown
-
-        def beyond(phrases: Phrases, n: int, old=old, new=shared) -> np.ndarray:
-            if n == 1:
-                return np.zeros(len(phrases.runs[0][1]), bool)
-            return _with_parts(phrases, n, new.value) & ~_with_parts(phrases, n, old.value)
-
-        fresh = stored(_counted(docs, beyond).filter((F.col("n_words") > 0) & kept), "phrases")
-        result = result.union(fresh)
+    found = stored(_counted(docs, lambda phrases: _border(phrases, proposed.value)).filter(kept), "phrases")
+    exact = bitmap(found, LONGEST - 1)
+    if not np.any(exact & ~drawn):
+        return found
+    frequent = context.broadcast(exact)
+    missed = _counted(docs, lambda phrases: _beyond(phrases, proposed.value, frequent.value))
+    return found.union(stored(missed.filter((F.col("n_words") > 0) & kept), "phrases"))
 
 
 def _joined(first: int | Column, count: int | Column) -> Column:
@@ -196,18 +198,20 @@ def collocations(docs: DataFrame, at_least: int = 100, top: int = 2000, covered:
     counts = found.filter("n_words > 0").select("lang", "phrase", "n")
     phrases = found.filter("n_words > 1").select("lang", "phrase", F.col("n").alias("a"), "n_words", F.split("phrase", " ").alias("words"))
 
+    # Languages are few and uneven, so each is joined in 64 parts.
+    spread = F.pmod(F.xxhash64("phrase"), F.lit(64))
     length = F.col("n_words")
     inner = F.explode(
         F.flatten(F.transform(F.sequence(F.lit(2), length - 1), lambda n: F.transform(F.sequence(F.lit(1), length - n + 1), lambda k: _joined(k, n))))
     )
     longer = phrases.filter("n_words > 2").select("lang", inner.alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
 
-    cuts = phrases.select("lang", "phrase", "a", "n_words", "words", F.explode(F.sequence(F.lit(1), length - 1)).alias("k"))
-    cuts = cuts.select("lang", "phrase", "a", "k", _joined(1, F.col("k")).alias("left"), _joined(F.col("k") + 1, length - F.col("k")).alias("right"))
+    cuts = phrases.select("lang", "phrase", "a", "n_words", "words", spread.alias("part"), F.explode(F.sequence(F.lit(1), length - 1)).alias("k"))
+    cuts = cuts.select("lang", "part", "phrase", "a", "k", _joined(1, F.col("k")).alias("left"), _joined(F.col("k") + 1, length - F.col("k")).alias("right"))
     part = lambda side, name: counts.select("lang", F.col("phrase").alias(side), F.col("n").alias(name))
-    words = found.filter("n_words = 0").select("lang", "n")
+    words = found.filter("n_words = 0").select("lang", "n", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(63).cast("long"))).alias("part"))
     exact = lambda name: F.col(name).cast("decimal(19,0)")
-    scored = cuts.join(part("left", "l"), ["lang", "left"]).join(part("right", "r"), ["lang", "right"]).join(words, "lang")
+    scored = cuts.join(part("left", "l"), ["lang", "left"]).join(part("right", "r"), ["lang", "right"]).join(words, ["lang", "part"])
     scored = scored.withColumns({"over": exact("a") * exact("n") * F.lit(1000).cast("decimal(4,0)"), "under": exact("l") * exact("r")})
     least = F.min(F.struct(F.expr("over div under").alias("score"), "k", "l", "r", "n")).alias("cut")
     best = scored.groupBy("lang", "phrase", "a").agg(least).select("lang", "phrase", "a", "cut.*")
@@ -215,7 +219,7 @@ def collocations(docs: DataFrame, at_least: int = 100, top: int = 2000, covered:
     kept = best.join(longer, ["lang", "phrase"], "left").filter(F.col("longer").isNull() | (100 * F.col("longer") < covered * F.col("a")))
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # Each of many parts of a language first keeps its own best, so that no task ranks them all.
-    some = F.row_number().over(Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order))
+    some = F.row_number().over(Window.partitionBy("lang", spread).orderBy(*order))
     ranked = kept.withColumn("place", some).filter(F.col("place") <= top)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")
     return ranked.withColumn("rank", rank).filter(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
