@@ -6,8 +6,12 @@ import datetime as dt
 import os
 import random
 import re
+from dataclasses import replace
+from itertools import product
+from types import SimpleNamespace
 from zlib import crc32
 
+import numpy as np
 import pytest
 
 from tidemark.llm import languages, licenses, near_copies, packing, personal_data, phrases, quality_rules, quality_score, tokens, url_lists
@@ -149,6 +153,27 @@ def test_bare_repeats_of_a_found_number_outweigh_ordinary_numbers(spark):
     assert spans(1) == ["+1 (555) 123-4567", "15551234567", "1 555 123 4567"]
     assert not any(found[k] for k in range(2, len(found)))
     assert personal_data.redacted(docs, model).filter("doc_id = 0").first()["text"] == "call [PHONE] or later [PHONE] again"
+    # Only the edges between repeats carry what a found number says about the others.
+    apart = replace(model, repeats=0 * model.repeats, skips=0 * model.skips)
+    found = {r["row"]["doc_id"]: r["spans"] for r in personal_data.find_personal_data(docs, apart).collect()}
+    assert spans(0) == ["+15551234567"] and spans(1) == ["+1 (555) 123-4567"]
+
+
+def test_messages_give_exact_shares_on_a_graph_without_loops():
+    """Five tokens: 0-1-2 in a row, 1 repeated by 3, and 3, whose label is fixed, repeated by 4."""
+    draw = np.random.default_rng(1)
+    n = len(personal_data.LABELS)
+    pair = lambda: (lambda p: p + p.T)(draw.normal(size=(n, n)))
+    model = personal_data.FieldModel(draw.normal(size=(5, n)), pair(), pair(), pair())
+    edges = {"chain": [(0, 1), (1, 2)], "skips": [(1, 3)], "repeats": [(3, 4)]}
+    graph = SimpleNamespace(shapes=np.arange(5), labels=np.array([0, 0, 0, 4, 0]), **{k: np.array(e) for k, e in edges.items()})
+    shares = np.zeros((5, n))
+    for labels in product(range(n), repeat=5):
+        if labels[3] == 4:
+            total = sum(model.shapes[k, label] for k, label in enumerate(labels) if k != 3)
+            total += sum(getattr(model, kind)[labels[a], labels[b]] for kind, own in edges.items() for a, b in own)
+            shares[range(5), labels] += np.exp(total)
+    assert np.abs(model.shares(graph) - shares / shares.sum(axis=1, keepdims=True)).max() < 0.02
 
 
 def test_languages_are_told_apart_on_unseen_texts(spark):
@@ -188,6 +213,20 @@ def test_every_trusted_document_counts(spark):
     assert not quality_rules.fit_ratio(docs, docs).ratios.any()
 
 
+def test_a_sample_of_trusted_documents_stands_for_all(spark):
+    """Two thirds are made-up English from one source; 40 German documents are few, but count in full."""
+    draw = random.Random(6)
+    words = {"en": ["the ", "river ", "runs ", "mills "], "de": ["der ", "fluss ", "zwischen ", "muehlen "]}
+    rows = [(k, "".join(draw.choices(words["de" if k < 40 else "en"], k=30)), "de" if k < 40 else "en", "web" if k % 3 else "book") for k in range(6000)]
+    docs = spark.createDataFrame([*rows, *rows[:9], (None, "x", None, None)], "doc_id LONG, text STRING, lang STRING, source STRING")
+    few = quality_rules.fit_ratio(docs, docs, most=800)
+    kept = quality_rules._drawn(docs, docs, 800).join(docs.distinct(), "doc_id").groupBy("lang").agg({"weight": "sum", "doc_id": "count"}).collect()
+    drawn = {r["lang"]: (r["count(doc_id)"], r["sum(weight)"]) for r in kept}
+    assert drawn["de"] == (40, 40) and 300 < drawn["en"][0] < 500 and abs(drawn["en"][1] - 5960) < 600
+    scores = quality_rules.score_quality(docs, few).select("row.doc_id", "score").na.drop().collect()
+    assert all(abs(r["score"]) < 0.15 for r in scores)
+
+
 def test_tokens_and_packs_hold_every_id_once(spark, texts):
     from tokenizers import Tokenizer
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from zlib import crc32
 
 import numpy as np
@@ -33,8 +33,9 @@ ROUNDS = 8
 SURE = 0.7
 #: Least share of each label for a shape. Patterns can't find some shapes, however often these occur.
 LEAST = 1e-4
-#: Log odds that a repeat of a whole card or phone number is of the same kind; they outweigh LEAST.
-REPEAT = np.log(1e6)
+#: Log potential of equal labels for a whole card or phone number and its repeats. A corpus of any size
+#: gives a shape odds of LEAST at worst, so one found number outweighs them.
+AGREEMENT = np.diag([0.0, *[np.log(1e6)] * (len(LABELS) - 1)])
 #: Log potential of the labels that a pattern's find rules out.
 RULED_OUT = -100.0
 #: Digits of the longest card or phone number.
@@ -166,17 +167,20 @@ class TokenGraph:
         self.repeats = np.array(sorted(self._repeats(spans, numbers, near)), np.int64).reshape(-1, 2)
 
     def _repeats(self, spans: PatternSpans, numbers: list[bytes], near: np.ndarray) -> set[tuple[int, int]]:
-        """Open tokens that repeat a whole card or phone number found in their document, alone or in a row, and its kind."""
+        """Edges from a card or phone number that a pattern found to the open tokens that repeat it whole, alone or in a row."""
         found: dict[tuple[int, bytes], int] = {}
         for row, kind, start, end in zip(*(x.tolist() for x in (spans.rows, spans.kinds, spans.starts, spans.ends))):
             if LABELS[kind] in ("card", "phone"):
-                found.setdefault((row, _digits(spans.raw[start:end])), kind)
+                own = np.arange(np.searchsorted(self.ends, start, side="right"), np.searchsorted(self.starts, end))
+                for token in own[self.labels[own] == kind][:1].tolist():
+                    found.setdefault((row, _digits(spans.raw[start:end])), token)
         out = set()
         for first in np.flatnonzero(np.isin(self.rows, [row for row, _ in found]) & (self.labels == 0)).tolist():
             row, number, k = int(self.rows[first]), numbers[first], first
             while len(number) <= LONGEST:
-                if kind := found.get((row, number)):
-                    out.update((at, kind) for at in range(first, k + 1))
+                token = found.get((row, number))
+                if token is not None:
+                    out.update((token, at) for at in range(first, k + 1))
                 if k == len(near) or not near[k] or self.labels[k + 1]:
                     break
                 k += 1
@@ -191,30 +195,31 @@ def _digits(text: bytes) -> bytes:
 def _shape(core: bytes) -> int:
     """A bucket for how a token looks: letters, short and long runs of digits, and signs."""
     digits = _digits(core)
-    look = re.sub(rb"[A-Za-z\x80-\xff]+", b"a", core[:200])
+    look = re.sub(rb"[A-Za-z\x80-\xff]+", b"a", core)
     look = re.sub(rb"[0-9]+", lambda m: b"0" if len(m[0]) <= 3 else b"0x%d" % len(m[0]), look)
     return crc32(look + (b"L" if b"a" not in look and 14 <= len(digits) <= 19 and passes_luhn(digits) else b"")) % SHAPES
 
 
 @dataclass
 class FieldModel:
-    """Log potentials: of labels for each shape, of neighbours' labels, and of repeats' labels."""
+    """Log potentials: of labels for each shape, and of two labels for neighbours, for tokens with
+    equal digits, and for a found number and its repeats."""
 
     shapes: np.ndarray
     chain: np.ndarray
     skips: np.ndarray
+    repeats: np.ndarray = field(default_factory=AGREEMENT.copy)
 
     def shares(self, graph: TokenGraph) -> np.ndarray:
         """Share of each label for each token, after passing messages along all edges."""
         own = self.shapes[graph.shapes]
-        # A find is fixed, so what it says about its repeats never changes.
-        np.add.at(own, tuple(graph.repeats.T), REPEAT)
         fixed = np.flatnonzero(graph.labels)
         own[fixed] = RULED_OUT
         own[fixed, graph.labels[fixed]] = 0
-        edges = np.concatenate([graph.chain, graph.skips])
+        ties = ((self.chain, graph.chain), (self.skips, graph.skips), (self.repeats, graph.repeats))
+        edges = np.concatenate([e for _, e in ties])
         if len(edges):
-            pairs = np.concatenate([np.repeat(p[None], len(e), 0) for p, e in ((self.chain, graph.chain), (self.skips, graph.skips))])
+            pairs = np.concatenate([np.repeat(p[None], len(e), 0) for p, e in ties])
             # Each edge carries a message in both directions.
             source, target = np.concatenate([edges, edges[:, ::-1]]).T
             pairs = np.concatenate([pairs, pairs.transpose(0, 2, 1)])
