@@ -34,7 +34,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten or more words in a row of a benchmark item, or a whole shorter item."""
     found = phrases.exact_hits(phrases.find_phrases(phrases.build_index(docs), corpus_table(spark, sf_dir, "benchmark")))
-    hit = found.filter("n_hit > 0").select("row.doc_id").distinct()
+    # Stored first, so that Spark knows how few they are when it plans the join.
+    hit = stored(found.filter("n_hit > 0").select("row.doc_id").distinct(), "benchmark_hits")
     return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
 
 
