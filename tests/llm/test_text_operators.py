@@ -302,6 +302,19 @@ def test_captures_are_judged_by_the_lists_of_their_day(spark):
     assert [k for k in sorted(found) if found[k]] == [1, 2, 4, 5, 7, 12] and len(found) == len(asked)
 
 
+def test_a_hot_domain_is_judged_like_any_other(spark):
+    """Pages of one domain, with a list entry for its top level, and no broadcast of the lists."""
+    day = lambda n: dt.datetime(2024, 1, n)
+    intervals = url_lists.validity(spark.createDataFrame([("a", "com", "block", "add", day(5))], "list STRING, pattern STRING, effect STRING, action STRING, changed_at TIMESTAMP"))
+    frame = spark.range(400).selectExpr("id AS page_id", "concat('http://big.com/', id) AS url", "timestamp '2024-01-01' + make_dt_interval(int(id % 10)) AS fetched_at")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = {r["row"]["page_id"]: (r["blocked"], r["decided_by"]) for r in url_lists.judge_captures(frame, intervals).collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found == {k: (True, "com") if k % 10 >= 4 else (False, None) for k in range(400)}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id LONG, quality INT")
@@ -320,6 +333,43 @@ def test_empty_tables_give_empty_results(spark):
     assert [r.count() for r in results] == [0] * len(results)
 
 
+def test_each_stage_drops_what_it_should(spark, tmp_path):
+    """Made-up documents: clean ones, and one or two for every stage, odd rows included."""
+    import corpus_pipeline
+
+    draw = random.Random(9)
+    words = ["river", "stone", "market", "window", "paper", "garden", "winter", "letter", "silver", "morning", "harbour", "candle"]
+    prose = lambda n: " ".join(draw.choice(words) + str(draw.randint(1, 99)) for _ in range(n)) + "."
+    passage = prose(14)
+    texts = {k: prose(60) for k in range(30)}
+    texts |= {40: "too short", 41: None, 42: "", 43: "same words again and " * 30}
+    texts |= {50: texts[3], 51: texts[4] + " end"}
+    texts |= {60: prose(30) + " " + passage + " " + prose(30)}
+    texts |= {70: prose(40) + " write to ann@example.com today", 71: prose(20_000)}
+    rows = [(k, t, "en", "web", None if t is None else len(t)) for k, t in texts.items()]
+    docs = spark.createDataFrame([*rows, rows[5]], "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG")
+    spark.createDataFrame([(k, 1, 0) for k in range(20)], "doc_id LONG, quality INT, toxic INT").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("a", passage), ("b", None)], "item_id STRING, text STRING").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    dropped = [{40, 41, 42, 43}, {50, 51}, {60}, set()]
+    left = set(texts)
+    for (name, stage), gone in zip(corpus_pipeline.STAGES, dropped):
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+        left -= gone
+        assert {r["doc_id"] for r in docs.select("doc_id").collect()} == left, name
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+    assert docs.count() == len(left)  # the repeated row went with the copies
+    found = {r["doc_id"]: r for r in docs.collect()}
+    assert found[70]["text"] == texts[70].replace("ann@example.com", "[EMAIL]") and found[70]["n_chars"] == len(found[70]["text"])
+    assert all(found[k]["text"] == texts[k] for k in left - {70})
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
+    assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == left
+
+    empty = docs.limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
 def test_pipeline_drops_copies_and_benchmark_texts(spark, small):
     import corpus_pipeline
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Parts into which the pages under one pattern are split when they meet the lists.
+PARTS = 16
 _URL = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)(?::[0-9]*)?([^?#]*)"
 
 
@@ -56,10 +58,12 @@ def judge_captures(captures: DataFrame, intervals: DataFrame, keep: tuple[str, .
     """
     rows = captures.select(F.struct(*keep).alias("row"), F.col("url").cast("string").alias("url"), "fetched_at")
     asked = rows.select("url", "fetched_at").na.drop().distinct()
-    asked = asked.select("url", "fetched_at", F.explode(url_patterns(F.col("url"))).alias("pattern"))
-    entries = intervals.alias("e")
+    # Most pages may lie under one domain, so every entry is there for each part of them.
+    part = F.pmod(F.xxhash64("url", "fetched_at"), F.lit(PARTS)).cast("int").alias("part")
+    asked = asked.select("url", "fetched_at", part, F.explode(url_patterns(F.col("url"))).alias("pattern"))
+    entries = intervals.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))).alias("e")
     active = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
-    hits = asked.join(entries, (asked["pattern"] == F.col("e.pattern")) & active).select("url", "fetched_at", asked["pattern"], "effect", "list")
+    hits = asked.join(entries, (asked["pattern"] == F.col("e.pattern")) & (asked["part"] == F.col("e.part")) & active).select("url", "fetched_at", asked["pattern"], "effect", "list")
     # Among the patterns of one URL, no two of the same length differ unless one is a path.
     rank = F.struct(F.length("pattern"), F.col("effect") == "allow", "pattern")
     verdicts = hits.groupBy("url", "fetched_at").agg(F.max_by(F.struct("effect", "pattern"), rank).alias("best"), F.array_sort(F.collect_set("list")).alias("lists"))
