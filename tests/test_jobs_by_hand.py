@@ -71,6 +71,14 @@ def test_a_change_renews_only_the_buckets_of_its_keys(spark, workdir):
     assert read_table(spark, path).where("v = 1").count() == 2 and read_table(spark, path).count() == 300
 
 
+def test_a_check_that_cannot_run_does_not_stop_the_others(spark):
+    def broken():
+        raise RuntimeError("no such table")
+
+    checks = {"broken": broken, "clean": lambda: spark.range(0), "faulty": lambda: spark.range(3)}
+    assert [tuple(r) for r in warehouse.run_checks(spark, checks).collect()] == [("broken", None, False), ("clean", 0, True), ("faulty", 3, False)]
+
+
 def test_an_unfinished_build_is_ignored(spark, workdir):
     path = f"{workdir}/table"
     replace_table(spark.range(5), path)

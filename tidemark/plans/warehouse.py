@@ -19,8 +19,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -658,6 +658,38 @@ def data_check_results(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, (outcome(check.__name__, check(spark, folder)) for check in checks))
 
 
+def warehouse_checks(spark: SparkSession, folder: str) -> dict[str, Callable[[], DataFrame]]:
+    """Every data check of the warehouse by name; each returns the rows that it finds at fault."""
+    feeds = {"erp1": raw(spark, folder, ERP_VENDORS), "erp2": raw(spark, folder, PILOT_VENDORS)}
+    vendors = {name: staging.stg_vendors(feed) for name, feed in feeds.items()}
+    named = (check_not_null, check_unique, order_total_mismatch, order_tax_mismatch, item_sku_mismatch, orphan_items, unknown_vendor_orders)
+    return {check.__name__: partial(check, spark, folder) for check in named} | {
+        "erp1_vendor_id_not_null": lambda: null_rows(vendors["erp1"], "vendor_id"),
+        "erp2_vendor_id_not_null": lambda: null_rows(vendors["erp2"], "vendor_id"),
+        "erp2_vendor_id_unique": lambda: duplicate_keys(vendors["erp2"], ["vendor_id"]),
+        "orders_by_vendor_id_not_null": lambda: null_rows(orders_by_vendor(spark, folder), "vendor_id"),
+    }
+
+
+def run_checks(spark: SparkSession, checks: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
+    """Run all checks and report each: ``check_name, n_failures`` (rows found) and ``passed``.
+
+    A check that can't run is logged, has no ``n_failures`` and doesn't pass; the others go on.
+    One line in the log says whether all of them passed.
+    """
+    rows = []
+    for name, check in checks.items():
+        try:
+            n = check().count()
+        except Exception:
+            log.exception("%s: could not run", name)
+            n = None
+        rows.append((name, n, n == 0))
+    failed = [name for name, _, good in rows if not good]
+    log.log(logging.WARNING if failed else logging.INFO, "%d of %d checks failed: %s", len(failed), len(rows), ", ".join(failed))
+    return spark.createDataFrame(rows, "check_name STRING, n_failures BIGINT, passed BOOLEAN")
+
+
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Order facts whose vendor id is null."""
     offending = null_rows(orders_fct(spark, folder), "vendor_id")
