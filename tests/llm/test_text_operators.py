@@ -66,6 +66,19 @@ def test_families_cut_into_blocks_give_the_same_groups(spark, texts, monkeypatch
     assert sorted(near_copies.near_copies(documents(spark, texts), size=3).collect()) == whole
 
 
+def test_texts_that_hang_together_loosely_are_not_all_compared(spark):
+    """Two chains of made-up texts: in one, neighbours share 60 % of their words, in the other 90 %."""
+    word = lambda chain, k: f"{chain}{k * 7919 % 100_003}"
+    texts = [" ".join(word(chain, k * step + j) for j in range(100)) for chain, step in (("loose", 25), ("close", 5)) for k in range(300)]
+    docs = documents(spark, texts)
+    bands = near_copies.signed_sets(docs, 1).selectExpr("explode(bands) AS band", "row.doc_id AS node")
+    groups = near_copies.candidate_groups(bands)
+    assert groups.filter("node < 300").groupBy("first").count().agg({"count": "max"}).first()[0] < 20
+    assert groups.count() < 15 * len(texts)
+    found = {r["doc_id"]: r["component_id"] for r in near_copies.near_copies(docs, size=1).collect()}
+    assert found == {k: min(k, 300) for k in range(600)}
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (200, 200), (131, 130)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a LONG, b LONG")).collect()}

@@ -2,11 +2,12 @@
 
 Min-max hashing: each hash function gives a text two values of its signature, the
 least and the greatest hash of its shingles, so half as many functions are needed.
-Texts that agree in a whole band of values become candidates. Candidates that hang
-together form a family, and within each family the similarity of all texts is
-computed from their full sets. Families of any size are cut into blocks, and
-every pair of blocks is a task of its own; only the links that hold a group
-together leave it.
+Texts that agree in a whole band of values are candidates. Bands whose first text is the
+same make up one candidate group, and within each group the similarity of all texts is
+computed from their full sets. A text is in few groups, as bands of a family mostly
+share their first text; texts that hang together only through others never meet. Large
+groups are cut into blocks, and every pair of blocks is a task of its own; only the links
+that hold a group together leave it.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from tidemark.llm.text import LOWERED, Texts, Words, mixed, shingles, sliced
 BAND_VALUES = 6
 #: Bands of least and as many of greatest hashes. At similarity 0.8, one pair in 60,000 agrees in none of the 36.
 BAND_PAIRS = 18
-#: Shingles and texts in a block of a large family, about.
+#: Shingles and texts in a block of a large candidate group, about.
 BLOCK_SHINGLES = 1_000_000
 BLOCK_TEXTS = 1_500
 
@@ -103,7 +104,7 @@ def linked(member: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: i
         least = next_
 
 
-def _family_links(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _links(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Links within each block, from rows (block, node, text) in the order of blocks."""
     rest: tuple | None = None
     for batch in batches:
@@ -138,6 +139,15 @@ def _block_links(blocks, nodes, sizes, hashes, percent) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
+def candidate_groups(keys: DataFrame) -> DataFrame:
+    """Groups (``first``, ``node``) in which every two nodes with a common ``band`` meet.
+
+    ``keys`` has a row for each ``node`` and band key. Groups take the name of their first node.
+    """
+    firsts = keys.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
+    return keys.join(firsts, "band").select("first", "node").distinct()
+
+
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets are at least ``percent`` % alike.
 
@@ -158,22 +168,21 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     nodes = sets.filter("n_shingles > 0").groupBy(prints).agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n"))
     nodes = stored(nodes, "set_nodes")
     keys = sets.join(nodes.select(*prints, F.col("node").alias("doc_id")), [*prints, "doc_id"], "left_semi")
-    keys = keys.select(F.explode("bands").alias("band"), F.col("doc_id").alias("a"))
-    firsts = keys.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("b < last")
-    family = stored(components(keys.join(firsts, "band").select("a", "b")), "families")
+    groups = stored(candidate_groups(keys.select(F.explode("bands").alias("band"), F.col("doc_id").alias("node"))), "candidates")
 
-    members = family.join(nodes.select("node", "n"), "node")
-    totals = members.groupBy("component").agg(F.sum("n").alias("elements"), F.count("*").alias("texts"))
+    members = groups.join(nodes.select("node", "n"), "node")
+    totals = members.groupBy("first").agg(F.sum("n").alias("elements"), F.count("*").alias("texts"))
     blocks = F.ceil(F.greatest(F.col("elements") / BLOCK_SHINGLES, F.col("texts") / BLOCK_TEXTS)).cast("int")
-    members = members.join(totals.select("component", blocks.alias("blocks")), "component")
+    members = members.join(totals.select("first", blocks.alias("blocks")), "first")
     own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = members.select("node", "component", own.alias("own"), other.alias("other")).distinct()
-    block = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
+    # Where two blocks meet, the texts of each are compared with one another too.
+    members = members.select("node", "first", "blocks", own.alias("own"), other.alias("other")).filter("blocks = 1 OR own <> other").distinct()
+    block = F.xxhash64("first", F.least("own", "other"), F.greatest("own", "other"))
     texts = docs.withColumnRenamed("doc_id", "node").join(members.select("node", block.alias("block")), "node")
     ordered = texts.select("block", "node", "text").repartition("block").sortWithinPartitions("block")
-    links = ordered.mapInArrow(lambda batches: _family_links(batches, size, percent), "a long, b long")
+    links = ordered.mapInArrow(lambda batches: _links(batches, size, percent), "a long, b long")
 
-    groups = nodes.join(components(links), "node", "left").select(*prints, F.coalesce("component", "node").alias("component_id"))
-    found = sets.select("doc_id", "n_shingles", *prints).join(groups, prints, "left")
+    classes = nodes.join(components(links), "node", "left").select(*prints, F.coalesce("component", "node").alias("component_id"))
+    found = sets.select("doc_id", "n_shingles", *prints).join(classes, prints, "left")
     component = F.coalesce("component_id", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))

@@ -112,22 +112,29 @@ class Words:
 
 
 def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct runs of ``n`` words of each row, as rows and 44-bit hashes, in order.
+    """The distinct runs of ``n`` words of each row, as rows and 64-bit hashes, in order.
 
     A row of fewer words has its whole sequence as its only run, and a row without
     words has none.
     """
     hashes, at = words.runs(n)
-    parts = [(words.rows[at].astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20))]
+    parts, owners = [hashes], [words.rows[at]]
     for length in range(1, n):
         rows = np.flatnonzero(words.counts == length)
         total = np.full(len(rows), length, np.uint64)
         for k in range(length):
             total += words.hashes[words.first[rows] + k] * np.uint64(pow(_BASE, k + 1, 2**64))
-        parts.append((rows.astype(np.uint64) << np.uint64(44)) | (mixed(total, 2) >> np.uint64(20)))
-    keys = np.sort(np.concatenate(parts))
-    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)]]
-    return (keys >> np.uint64(44)).astype(np.int64), keys & np.uint64((1 << 44) - 1)
+        parts.append(mixed(total, 2))
+        owners.append(rows)
+    rows = np.concatenate(owners)
+    order = np.argsort(rows, kind="stable")
+    rows, hashes = rows[order], np.concatenate(parts)[order]
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    for start, end in zip(starts, np.append(starts[1:], len(rows))):
+        hashes[start:end].sort()
+    new = np.diff(rows, prepend=-1) > 0
+    new[1:] |= hashes[1:] != hashes[:-1]
+    return rows[new], hashes[new]
 
 
 def repeated(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

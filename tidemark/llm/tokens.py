@@ -70,7 +70,8 @@ class TokenEncoder:
 
     def _parts(self, text: str) -> Iterator[str]:
         at = 0
-        while len(text) - at > PART and not self._special_in(text):
+        divisible = len(text) > PART and not self._special_in(text)
+        while divisible and len(text) - at > PART:
             cut = _BOUNDARY.search(text, at + PART)
             if not cut:
                 break
