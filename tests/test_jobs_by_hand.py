@@ -11,7 +11,7 @@ from row_sets import as_set
 
 from tidemark.operators.checks import outcome, passed
 from tidemark.operators.merge import apply_history
-from tidemark.plans import audits, refresh, warehouse
+from tidemark.plans import audits, refresh, reports, warehouse
 from tidemark.sources.tables import read_table, renew_keys, replace_table, table_buckets
 
 D = dt.date
@@ -162,3 +162,45 @@ def test_orders_can_be_enriched_from_all_vendor_rows(spark, small):
     some, every = (warehouse.enrich_changes(spark, small, scope=scope) for scope in ("changed", "all"))
     orders = lambda rows: set(as_set(rows, "order_id"))
     assert orders(some) == orders(every) and every.where("name IS NOT NULL").count() >= some.where("name IS NOT NULL").count()
+
+
+def test_late_and_repeated_deliveries_restate_earlier_months(spark):
+    at = dt.datetime
+    january, march = at(2024, 1, 5), at(2024, 3, 1)
+    rows = [
+        ("a", january, "s", 10, at(2024, 1, 6)),
+        ("b", january, "s", 5, at(2024, 1, 7)), ("b", march, "s", 5, at(2024, 1, 8)),  # moved before the first close
+        ("a", january, "s", 12, at(2024, 3, 2)), ("a", january, "s", 12, at(2024, 3, 2)),
+        ("late", january, "s", 3, at(2024, 4, 1)), ("late", january, "s", 4, at(2024, 4, 2)),
+        ("unclear", january, "s", 1, at(2024, 5, 1)), ("unclear", january, "s", 2, at(2024, 5, 1)),
+        ("a", march, "s", None, at(2024, 5, 2)), ("late", None, "s", 4, at(2024, 5, 3)), ("undated", january, "s", 9, None),
+    ]
+    orders = spark.createDataFrame(rows, "order_id STRING, order_timestamp TIMESTAMP_NTZ, store_id STRING, order_total BIGINT, meta_last_touch_dtm TIMESTAMP_NTZ")
+    first, closes = D(2024, 1, 1), [D(2024, m, 1) for m in (1, 3, 4, 5)]
+    assert sorted(map(tuple, reports.revenue_restatements(orders).where("order_month IS NOT NULL").collect()), key=str) == sorted([
+        (first, closes[0], 1, 10, None), (first, closes[1], 1, 12, 2), (first, closes[2], 2, 16, 4), (first, closes[3], 0, 0, -16),
+        (D(2024, 3, 1), closes[0], 1, 5, None), (D(2024, 3, 1), closes[1], 1, 5, 0), (D(2024, 3, 1), closes[2], 1, 5, 0), (D(2024, 3, 1), closes[3], 2, 5, 0),
+    ], key=str)
+    assert [tuple(r) for r in reports.revenue_restatements(orders).where("order_month IS NULL").collect()] == [(None, closes[3], 1, 4, None)]
+    assert reports.revenue_restatements(orders.limit(0)).count() == 0
+
+    items = [("1", "a", "x"), ("1", "a", "x"), ("2", "a", "x"), ("3", None, "x"), ("4", "gone", "y"), ("5", "b", None), ("6", "b", "none")]
+    supplies = spark.createDataFrame([("cup", 2, "x"), ("cup", 3, "x"), ("lid", None, "x"), ("cup", 1, "y")], "id STRING, cost BIGINT, sku STRING")
+    used = reports.supply_usage(spark.createDataFrame(items, "id STRING, order_id STRING, sku STRING"), orders, supplies)
+    assert as_set(used) == {("s", D(2024, 3, 1), "cup", 4, 10): 1, ("s", D(2024, 3, 1), "lid", 2, 0): 1, (None, None, "cup", 3, 6): 1, (None, None, "lid", 1, 0): 1}
+
+
+def test_products_of_one_order_make_pairs(spark):
+    items = [("1", "a"), ("1", "b"), ("1", "b"), ("2", "b"), ("2", "a"), ("2", "c"), ("3", "a"), ("4", None), ("5", "other"), (None, "a"), (None, "c")]
+    products = spark.createDataFrame([("a",), ("b",), ("b",), ("c",), (None,)], "sku STRING")
+    found = reports.products_bought_together(spark.createDataFrame(items, "order_id STRING, sku STRING"), products)
+    assert as_set(found) == {("a", "b", 2, 3, 2, 1.0): 1, ("a", "c", 1, 3, 1, 1.0): 1, ("b", "c", 1, 2, 1, 1.5): 1}
+
+
+def test_rows_between_two_windows_are_never_read(spark):
+    day = lambda n: dt.datetime(2024, 1, n)
+    runs = [("t", "S", day(5), True, day(4)), ("t", "s", day(9), True, day(8)), ("t", "s", day(9), True, day(6)), ("t", "s", day(10), False, day(20)), ("t", "s", day(11), True, day(2)), ("u", "s", day(5), True, day(1)), ("t", "other", day(5), True, day(4))]
+    ledger = spark.createDataFrame(runs, "target_name STRING, source_name STRING, invocation_time TIMESTAMP_NTZ, complete BOOLEAN, hwm_timestamp TIMESTAMP_NTZ")
+    rows = spark.createDataFrame([(D(2024, 1, n),) for n in (1, 4, 4, 5, 7, 9)] + [(None,)], "load_dts DATE")
+    found = as_set(audits.window_coverage(ledger, {"s": rows, "unread": rows}))
+    assert found == {("t", "s", 0, 2): 1, ("t", "s", 1, 2): 1, ("t", "s", 2, 1): 1, ("t", "s", 3, 2): 1, ("u", "s", 0, 6): 1, ("u", "s", 1, 1): 1}

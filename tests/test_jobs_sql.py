@@ -22,6 +22,10 @@ from tidemark.plans import warehouse
 TABLES = ["erp_vendors", "pilot_vendors", "erp_orders", "order_items", "csv_lines", "hwm_ledger", "hwm_ledger_items"]
 
 JOBS = {
+    "products_bought_together": sql.PRODUCTS_BOUGHT_TOGETHER,
+    "revenue_restatements": sql.REVENUE_RESTATEMENTS,
+    "supply_usage": sql.SUPPLY_USAGE,
+    "window_coverage": sql.WINDOW_COVERAGE,
     "orders_with_vendor_version": sql.ORDERS_WITH_VENDOR_VERSION,
     "vendor_growth": sql.VENDOR_GROWTH,
     "product_margins": sql.PRODUCT_MARGINS,

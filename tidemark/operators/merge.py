@@ -167,6 +167,21 @@ def versions_at(
     return joined.select(*facts.columns, *[F.col(f"_version.{c}").alias(c) for c in (*columns, "valid_from")])
 
 
+def delivery_days(deliveries: DataFrame, keys: Sequence[str], day_col: str) -> DataFrame:
+    """What was delivered for each key on each day: its least and greatest row.
+
+    Returns the keys, ``_day``, the two rows ``_lo`` and ``_hi``, and ``_clear``, which is
+    false if rows of that day differ. Rows without a day are left out.
+    """
+    row = F.struct(*[F.col(c) for c in deliveries.columns if c not in keys])
+    return (
+        deliveries.where(F.col(day_col).isNotNull())
+        .groupBy(*keys, F.col(day_col).alias("_day"))
+        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+        .withColumn("_clear", F.col("_lo").eqNullSafe(F.col("_hi")))
+    )
+
+
 def apply_deliveries(
     current: DataFrame | None, deliveries: DataFrame, keys: Sequence[str], day_col: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -189,13 +204,7 @@ def apply_deliveries(
     keys = list(keys)
     cols = deliveries.columns
     others = [c for c in cols if c not in keys]
-    row = F.struct(*[F.col(c) for c in others])
-    dated = deliveries.where(F.col(day_col).isNotNull())
-    grouped = (
-        dated.groupBy(*keys, F.col(day_col).alias("_day"))
-        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-        .withColumn("_clear", F.col("_lo").eqNullSafe(F.col("_hi")))
-    )
+    grouped = delivery_days(deliveries, keys, day_col)
     clear = grouped.where("_clear").select(*keys, "_day", F.col("_lo").alias("_row"), F.lit(1).alias("_src"))
     conflicts = grouped.where(~F.col("_clear")).select(
         *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_day").alias("_on"), F.lit(True).alias("_conflict")

@@ -7,12 +7,15 @@ adaptive execution broadcasts a side only after measuring it.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemark.functions.parsing import iso_datetime_ntz
-from tidemark.operators.ledger import source_key
+from tidemark.operators.ledger import FLOOR, ntz_literal, source_key
 
 
 def order_total_mismatch(orders: DataFrame) -> DataFrame:
@@ -215,6 +218,37 @@ def ledger_anomalies(ledger: DataFrame) -> DataFrame:
     )
 
 
+def window_coverage(ledger: DataFrame, loads: Mapping[str, DataFrame], loaded_at: str = "load_dts") -> DataFrame:
+    """How many rows of each source the committed runs of each target read never, once or repeatedly.
+
+    ``loads`` has the rows of every source by its name. A run read the rows from the highest mark that
+    runs before it had committed up to its own, both ends included. Rows without a load time are never read.
+    Rows are counted by load time first; windows then open and close along that time, so runs and rows are
+    never paired.
+    """
+    pair = ["target_name", "_source"]
+    done = ledger.where("complete").select("target_name", source_key("source_name").alias("_source"), "invocation_time", "hwm_timestamp")
+    per_time = done.groupBy(*pair, "invocation_time").agg(F.max("hwm_timestamp").alias("_mark"))
+    earlier = Window.partitionBy(*pair).orderBy("invocation_time").rowsBetween(Window.unboundedPreceding, -1)
+    lo = F.coalesce(F.max("_mark").over(earlier), ntz_literal(FLOOR))
+    runs = done.join(per_time.select(*pair, "invocation_time", lo.alias("_lo")), [*pair, "invocation_time"]).where("_lo <= hwm_timestamp")
+
+    days = reduce(
+        DataFrame.union,
+        (
+            rows.groupBy(F.col(loaded_at).cast("timestamp_ntz").alias("at")).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("source_name"), "at", "n_rows")
+            for name, rows in loads.items()
+        ),
+    ).withColumn("_source", source_key("source_name"))
+    # At one time, windows open (0) before rows are read (1), and close after it (2).
+    edge = lambda at, order, step: runs.groupBy(*pair, F.col(at).alias("at")).agg(F.sum(F.lit(step)).alias("step")).withColumn("order", F.lit(order))
+    read = done.select(*pair).distinct().join(days, "_source").withColumn("order", F.lit(1))
+    events = read.unionByName(edge("_lo", 0, 1), True).unionByName(edge("hwm_timestamp", 2, -1), True)
+    so_far = Window.partitionBy(*pair).orderBy("at", "order").rowsBetween(Window.unboundedPreceding, 0)
+    times = events.withColumn("times_read", F.coalesce(F.sum("step").over(so_far), F.lit(0))).where("order = 1")
+    return times.groupBy("target_name", "source_name", "times_read").agg(F.sum("n_rows").alias("n_rows"))
+
+
 def lifetime_value_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Vendors whose incrementally kept total differs from a full rebuild.
 

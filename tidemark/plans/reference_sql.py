@@ -500,3 +500,56 @@ WAREHOUSE_NIGHTLY = f"""
 WITH {_LTV_SOURCES}, i AS ({FCT_ITEMS}), ledger AS (SELECT * FROM hwm_ledger UNION ALL SELECT * FROM hwm_ledger_items)
 SELECT * FROM ({" UNION ALL ".join(_brought(*pair) for pair in _NIGHTLY)}) WHERE hi IS NOT NULL
 """
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH h AS (SELECT DISTINCT order_id, sku FROM order_items WHERE order_id IS NOT NULL AND sku IN (SELECT sku FROM ({SEED_PRODUCTS}))),
+n AS (SELECT sku, COUNT(*) AS n FROM h GROUP BY sku),
+p AS (SELECT a.sku AS sku_a, b.sku AS sku_b, COUNT(*) AS n_orders FROM h a JOIN h b ON a.order_id = b.order_id AND a.sku < b.sku GROUP BY ALL)
+SELECT sku_a, sku_b, n_orders, a.n AS n_a, b.n AS n_b,
+       CAST(n_orders * (SELECT COUNT(DISTINCT order_id) FROM h) AS DOUBLE) / (a.n * b.n) AS lift
+FROM p JOIN n a ON a.sku = sku_a JOIN n b ON b.sku = sku_b
+"""
+
+SUPPLY_USAGE = f"""
+WITH o AS ({ORDERS_UPSERT})
+SELECT store_id, CAST(DATE_TRUNC('month', order_timestamp) AS DATE) AS order_month, s.id AS supply_id,
+       COUNT(*) AS n_used, CAST(COALESCE(SUM(s.cost), 0) AS BIGINT) AS cost
+FROM (SELECT DISTINCT * FROM order_items) i JOIN ({SEED_SUPPLIES}) s ON s.sku = i.sku LEFT JOIN o ON o.order_id = i.order_id
+GROUP BY ALL
+"""
+
+REVENUE_RESTATEMENTS = f"""
+WITH o AS ({FCT_ORDERS}),
+c AS (SELECT DISTINCT LAST_DAY(CAST(meta_last_touch_dtm AS DATE)) AS close FROM o WHERE meta_last_touch_dtm IS NOT NULL),
+d AS (SELECT * FROM (SELECT DISTINCT * FROM o WHERE meta_last_touch_dtm IS NOT NULL) QUALIFY COUNT(*) OVER (PARTITION BY order_id, meta_last_touch_dtm) = 1),
+b AS (SELECT close, order_id, CAST(DATE_TRUNC('month', order_timestamp) AS DATE) AS order_month, order_total
+      FROM c JOIN d ON CAST(meta_last_touch_dtm AS DATE) <= close
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY close, order_id ORDER BY meta_last_touch_dtm DESC) = 1),
+m AS (SELECT order_month, MIN(close) AS since FROM b GROUP BY order_month),
+g AS (SELECT m.order_month, c.close, COUNT(b.order_id) AS n_orders, CAST(COALESCE(SUM(b.order_total), 0) AS BIGINT) AS revenue
+      FROM m JOIN c ON c.close >= since LEFT JOIN b ON b.close = c.close AND b.order_month IS NOT DISTINCT FROM m.order_month
+      GROUP BY m.order_month, c.close)
+SELECT order_month, CAST(DATE_TRUNC('month', close) AS DATE) AS close_month, n_orders, revenue,
+       revenue - LAG(revenue) OVER (PARTITION BY order_month ORDER BY close) AS restated
+FROM g
+"""
+
+_LOADS = " UNION ALL ".join(
+    f"SELECT 'analytics.supply_chain.{name}' AS source_name, CAST(load_dts AS TIMESTAMP) AS loaded FROM {feed}"
+    for name, feed in (("dim_vendors", "erp_vendors"), ("dim_vendors_pilot", "pilot_vendors"), ("fct_orders", "erp_orders"), ("fct_items", "order_items"))
+)
+
+WINDOW_COVERAGE = f"""
+WITH l AS (SELECT target_name, LOWER(source_name) AS source_name, invocation_time AS t, hwm_timestamp AS hi
+           FROM (SELECT * FROM hwm_ledger UNION ALL SELECT * FROM hwm_ledger_items) WHERE complete),
+w AS (SELECT a.target_name, a.source_name, a.hi, COALESCE(MAX(b.hi), TIMESTAMP '1900-01-01 00:00:00') AS lo
+      FROM (SELECT *, ROW_NUMBER() OVER () AS run FROM l) a
+      LEFT JOIN l b ON a.target_name = b.target_name AND a.source_name = b.source_name AND b.t < a.t
+      GROUP BY a.run, a.target_name, a.source_name, a.hi),
+d AS (SELECT source_name, loaded, COUNT(*) AS n FROM ({_LOADS}) GROUP BY ALL),
+r AS (SELECT p.target_name, d.source_name, d.loaded, ANY_VALUE(n) AS n, COUNT(w.hi) AS times_read
+      FROM (SELECT DISTINCT target_name, source_name FROM l) p JOIN d ON d.source_name = p.source_name
+      LEFT JOIN w ON w.target_name = p.target_name AND w.source_name = p.source_name AND d.loaded BETWEEN w.lo AND w.hi
+      GROUP BY p.target_name, d.source_name, d.loaded)
+SELECT target_name, source_name, times_read, CAST(SUM(n) AS BIGINT) AS n_rows FROM r GROUP BY ALL
+"""

@@ -1,4 +1,4 @@
-"""Reports over the supply-chain warehouse: growth, margins, cohorts and freshness.
+"""Reports over the supply-chain warehouse: growth, margins, cohorts, baskets, restatements and freshness.
 
 Facts are aggregated by key before anything is joined to them, so a hot product or
 vendor is one row for each partition by the time it is shuffled.
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.ledger import ntz_literal
+from tidemark.operators.merge import apply_deliveries, delivery_days
 from tidemark.sources.tables import Declaration
 
 
@@ -130,3 +131,74 @@ def source_freshness(sources: Mapping[Declaration, DataFrame], as_of: str) -> Da
         F.date_diff(ntz_literal(as_of), "last_load").alias("age_days"),
         "longest_gap",
     )
+
+
+def products_bought_together(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of products that occur in the same order, with how much more often than by chance.
+
+    ``items`` are raw order items; those without an order or of no known product are ignored.
+    ``lift`` is 1 if orders hold the two products independently of each other. Orders with the same
+    products are counted first, so each such basket is split into pairs only once.
+    """
+    known = products.select("sku").distinct()
+    sold = items.where("order_id IS NOT NULL").join(known, "sku", "left_semi")
+    baskets = sold.groupBy("order_id").agg(F.sort_array(F.collect_set("sku")).alias("basket")).groupBy("basket").count()
+    held = baskets.select(F.explode("basket").alias("sku"), "count").groupBy("sku").agg(F.sum("count").alias("n"))
+    first = baskets.select("basket", "count", F.posexplode("basket").alias("at", "sku_a"))
+    later = F.slice("basket", F.col("at") + 2, F.size("basket"))
+    pairs = first.select("sku_a", F.explode(later).alias("sku_b"), "count").groupBy("sku_a", "sku_b").agg(F.sum("count").alias("n_orders"))
+    for side in "ab":
+        pairs = pairs.join(held.select(F.col("sku").alias(f"sku_{side}"), F.col("n").alias(f"n_{side}")), f"sku_{side}")
+    orders = baskets.agg(F.sum("count").cast("double")).scalar()
+    lift = F.col("n_orders") * orders / (F.col("n_a").cast("double") * F.col("n_b"))
+    return pairs.select("sku_a", "sku_b", "n_orders", "n_a", "n_b", lift.alias("lift"))
+
+
+def supply_usage(items: DataFrame, orders: DataFrame, supplies: DataFrame) -> DataFrame:
+    """Supplies used up by the items sold, with their cost, per store and order month.
+
+    ``items`` are raw order items, of which exact repeats count once, ``orders`` are order
+    facts as delivered. An item uses one unit of every supply listed for its sku. Items without a
+    known order have no store and no month, which are a group of their own.
+    """
+    current, _ = apply_deliveries(None, orders, ["order_id"], "meta_last_touch_dtm")
+    placed = current.select("order_id", "store_id", month("order_timestamp").alias("order_month"))
+    sold = items.distinct().where("sku IS NOT NULL").groupBy("order_id", "sku").agg(F.count(F.lit(1)).alias("n"))
+    sold = sold.join(placed, "order_id", "left").groupBy("store_id", "order_month", "sku").agg(F.sum("n").alias("n"))
+    needed = supplies.groupBy("sku", F.col("id").alias("supply_id")).agg(F.count(F.lit(1)).alias("units"), F.sum("cost").alias("cost"))
+    return (
+        sold.join(needed, "sku")
+        .groupBy("store_id", "order_month", "supply_id")
+        .agg(F.sum(F.col("n") * F.col("units")).alias("n_used"), F.coalesce(F.sum(F.col("n") * F.col("cost")), F.lit(0)).alias("cost"))
+    )
+
+
+def revenue_restatements(orders: DataFrame) -> DataFrame:
+    """Revenue of each order month as the books stood at the end of every month with deliveries.
+
+    ``orders`` are order facts as delivered. The books hold each order's latest row, as
+    :func:`apply_deliveries` keeps it. ``restated`` is what late and redelivered orders
+    changed since the close before. A row enters the books at the close after its delivery and leaves them when
+    a later one replaces it, so all closes come from one pass over the deliveries.
+    """
+    day = "meta_last_touch_dtm"
+    rows = delivery_days(orders, ["order_id"], day).where("_clear")
+    rows = rows.select("order_id", "_day", month("_lo.order_timestamp").alias("order_month"), F.col("_lo.order_total").alias("total"))
+    replaced = F.lead("_day").over(Window.partitionBy("order_id").orderBy("_day"))
+    rows = rows.select("order_month", "total", month("_day").alias("enters"), month(replaced).alias("leaves")).where("leaves IS NULL OR leaves > enters")
+    change = lambda at, sign: F.struct(F.col(at).alias("close_month"), F.lit(sign).alias("n"), (F.col("total") * sign).alias("total"))
+    changes = (
+        rows.select("order_month", F.inline(F.array(change("enters", 1), change("leaves", -1))))
+        .where("close_month IS NOT NULL")
+        .groupBy("order_month", "close_month")
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    )
+    # From here on, there is one row for each pair of months.
+    closes = orders.select(month(day).alias("close_month")).where("close_month IS NOT NULL").distinct()
+    spans = changes.groupBy("order_month").agg(F.min("close_month").alias("since")).withColumn("until", closes.agg(F.max("close_month")).scalar())
+    calendar = spans.select("order_month", F.explode(F.sequence("since", "until", F.expr("INTERVAL 1 MONTH"))).alias("close_month"))
+    blank = calendar.join(closes, "close_month", "left_semi").select("order_month", "close_month", F.lit(0).alias("n"), F.lit(0).alias("total"))
+    so_far = Window.partitionBy("order_month").orderBy("close_month")
+    books = blank.union(changes).groupBy("order_month", "close_month").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    books = books.select("order_month", "close_month", F.sum("n").over(so_far).alias("n_orders"), F.sum("total").over(so_far).alias("revenue"))
+    return books.withColumn("restated", F.col("revenue") - F.lag("revenue").over(so_far))

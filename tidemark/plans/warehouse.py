@@ -631,6 +631,13 @@ def ledger_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return audits.ledger_anomalies(raw(spark, folder, "hwm_ledger"))
 
 
+def window_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each source that the committed runs of each target read never, once or repeatedly."""
+    ledger = raw(spark, folder, "hwm_ledger").unionByName(raw(spark, folder, "hwm_ledger_items"))
+    feeds = {marts.DIM_VENDORS: ERP_VENDORS, marts.DIM_VENDORS_PILOT: PILOT_VENDORS, marts.FCT_ORDERS: ERP_ORDERS, marts.FCT_ITEMS: ORDER_ITEMS}
+    return audits.window_coverage(ledger, {name: raw(spark, folder, feed) for name, feed in feeds.items()})
+
+
 # ------------------------------------------------------------ data checks
 
 
@@ -786,3 +793,18 @@ def source_freshness(spark: SparkSession, folder: str, as_of: str = "2025-06-30"
     """Age, gaps and undated rows of every raw source's deliveries on the day ``as_of``."""
     feeds = {d: raw(spark, folder, d) for d in (ERP_VENDORS, PILOT_VENDORS, ERP_ORDERS, ORDER_ITEMS)}
     return reports.source_freshness(feeds | {d: seed_rows(spark, folder, spec) for d, spec in SEEDS.items()}, as_of)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than by chance."""
+    return reports.products_bought_together(raw(spark, folder, ORDER_ITEMS), seed_rows(spark, folder, PRODUCTS))
+
+
+def supply_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplies used up by the items sold, and their cost, per store and order month."""
+    return reports.supply_usage(raw(spark, folder, ORDER_ITEMS), orders_fct(spark, folder), seed_rows(spark, folder, SUPPLIES))
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of each order month as it stood at every month-end close."""
+    return reports.revenue_restatements(orders_fct(spark, folder))
