@@ -85,9 +85,9 @@ def test_components_of_chains_stars_and_loops(spark):
     assert found == {**{k: 1 for k in range(1, 41)}, **{k: 100 for k in range(100, 130)}, 130: 130, 131: 130}
 
 
-@pytest.mark.parametrize("block_items", [2_000, 3])
-def test_phrases_equal_a_scan_of_every_window(spark, texts, monkeypatch, block_items):
-    monkeypatch.setattr(phrases, "BLOCK_ITEMS", block_items)
+@pytest.mark.parametrize("block_bytes", [4 << 20, 1_500])
+def test_phrases_equal_a_scan_of_every_window(spark, texts, monkeypatch, block_bytes):
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(phrases, "PLACES", 50)
     items = [("a", texts[0]), ("b", "one"), ("c", None), ("d", "..."), ("e", texts[7] + " x"), ("f", "ONE-two"), ("f", "never seen"), ("g", texts[-1][:3000])]
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
@@ -116,6 +116,13 @@ def test_proximity_finds_moved_words(spark):
     assert {r["row"]["doc_id"]: [m["exact"] for m in r["matches"]] for r in found} == {0: [False], 1: []}
 
 
+def test_moved_words_count_beside_exact_phrases(spark):
+    """Two exact phrases that one proximity match spans must not hide another match further on."""
+    text = "one two three four one two three four x y z w one two filler three four"
+    found = phrases.find_phrases(phrases.build_index(documents(spark, [text])), spark.createDataFrame([("i", "one two three four")], "item_id STRING, text STRING"), slack=1)
+    assert sorted((m["start"], m["length"], m["exact"]) for m in found.first()["matches"]) == [(0, 8, True), (12, 5, False)]
+
+
 # Made-up addresses and numbers; the card numbers only pass the check digit.
 PRIVATE = [
     "a@b.c@d.ef x..y@-.-. @a.b q@w", "1.2.3.4.5.6.7.8.9 256.1.1.1 001.02.3.4 1.2.3", "4111 1111-1111 1111 4111111111111111",

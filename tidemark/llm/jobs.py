@@ -47,12 +47,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that also stand in a benchmark item, ten or more in a row.
 
-    ``n_near`` counts the further stretches in which every word of an item's window
-    stands within one word of its place.
+    ``n_near`` counts the stretches without such words in which every word of an item's
+    window stands within one word of its place.
     """
     index = phrases.build_index(corpus_table(spark, folder, "documents"))
     found = phrases.exact_hits(phrases.find_phrases(index, corpus_table(spark, folder, "benchmark"), slack=1))
-    exact, near = F.size(F.filter("matches", lambda m: m["exact"])), F.size(F.filter("matches", lambda m: ~m["exact"]))
     return found.select(
         "row.doc_id",
         "n_words",
@@ -60,7 +59,7 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        F.greatest(near - exact, F.lit(0)).alias("n_near"),
+        F.size(F.filter("matches", lambda m: ~m["exact"])).alias("n_near"),
     )
 
 

@@ -11,6 +11,7 @@ remain.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,8 +25,8 @@ from tidemark.llm.text import PLAIN, Texts, Words, sliced
 
 #: Bytes of text in a shard.
 SHARD_BYTES = 2 << 20
-#: Items searched for in one pass over the index.
-BLOCK_ITEMS = 2_000
+#: Bytes of item texts searched for in one pass over the index, about. Their windows take some 15 times as much.
+BLOCK_BYTES = 4 << 20
 #: Places of windows that are intersected at once.
 PLACES = 1 << 20
 
@@ -139,22 +140,32 @@ class Shard:
         return window, starts
 
 
+def _stretches(shard: Shard, windows: Windows, slack: int) -> list[tuple[int, int, int, int]]:
+    """Document, item, start and end of the places of each item's windows, those that touch joined, in order."""
+    window, starts = shard.find(windows, slack)
+    items, ends = windows.items[window], starts + windows.lengths[window]
+    docs = np.searchsorted(shard.first, starts, side="right") - 1
+    order = np.lexsort([starts, items, docs])
+    out: list[tuple[int, int, int, int]] = []
+    for doc, item, start, end in zip(*(x[order].tolist() for x in (docs, items, starts, ends))):
+        if out and out[-1][:2] == (doc, item) and start <= out[-1][3]:
+            out[-1] = (doc, item, out[-1][2], max(end, out[-1][3]))
+        else:
+            out.append((doc, item, start, end))
+    return out
+
+
 def _runs(shard: Shard, windows: Windows, slack: int) -> dict[int, list[tuple]]:
-    """Matches by document: for each item, its windows' places joined into runs."""
+    """Matches by document: exact stretches, and with ``slack`` the others that hold none of them."""
+    exact = _stretches(shard, windows, 0)
+    found = [(*stretch, True) for stretch in exact]
+    for doc, item, start, end in _stretches(shard, windows, slack) if slack else ():
+        at = bisect_left(exact, (doc, item, start))
+        if at == len(exact) or exact[at][:3] >= (doc, item, end):
+            found.append((doc, item, start, end, False))
     out: dict[int, list[tuple]] = {}
-    for moved in [0, slack] if slack else [0]:
-        window, starts = shard.find(windows, moved)
-        items, ends = windows.items[window], starts + windows.lengths[window]
-        docs = np.searchsorted(shard.first, starts, side="right") - 1
-        order = np.lexsort([starts, items, docs])
-        last: tuple | None = None
-        for doc, item, start, end in zip(*(x[order].tolist() for x in (docs, items, starts, ends))):
-            if last and last[:2] == (doc, item) and start <= last[3]:
-                last = (doc, item, last[2], max(end, last[3]))
-                out[doc][-1] = (windows.item_ids[item], last[2] - int(shard.first[doc]), last[3] - last[2], not moved)
-            else:
-                last = (doc, item, start, end)
-                out.setdefault(doc, []).append((windows.item_ids[item], start - int(shard.first[doc]), end - start, not moved))
+    for doc, item, start, end, is_exact in found:
+        out.setdefault(doc, []).append((windows.item_ids[item], start - int(shard.first[doc]), end - start, is_exact))
     return out
 
 
@@ -165,12 +176,12 @@ def find_phrases(index: DataFrame, items: DataFrame, window: int = 10, slack: in
     null or empty one has none. Returns for every indexed document ``row`` (its
     kept columns), ``n_words``, and ``matches``: item, first word, number of words
     and whether the phrase is exact. With ``slack``, stretches in which every term
-    stands within so many words of its place are listed too, as not exact
-    (a proximity match; each exact phrase is one as well). Documents that occur twice
+    stands within so many words of its place are listed too, as not exact (a proximity
+    match), unless they hold an exact phrase of the same item. Documents that occur twice
     are listed twice.
     """
     items = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
-    blocks = max(1, -(-items.count() // BLOCK_ITEMS))
+    blocks = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES))
     row = index.schema["docs"].dataType.elementType.simpleString()
 
     def searched(windows: Windows) -> DataFrame:
