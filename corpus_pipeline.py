@@ -32,7 +32,10 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten or more words in a row of a benchmark item, or a whole shorter item."""
+    """Drop documents that hold ten or more words in a row of a benchmark item, or a whole shorter item.
+
+    Rows that share an id go together, and rows without an id stay, as hits are known by their ids.
+    """
     found = phrases.exact_hits(phrases.find_phrases(phrases.build_index(docs), corpus_table(spark, sf_dir, "benchmark")))
     # Stored first, so that Spark knows how few they are when it plans the join.
     hit = stored(found.filter("n_hit > 0").select("row.doc_id").distinct(), "benchmark_hits")
@@ -40,8 +43,10 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind; ``n_chars`` follows the new text."""
+    """Replace personal data by its kind; ``n_chars``, where the documents have it, follows the new text."""
     clean = personal_data.redacted(docs, personal_data.fit_field(docs))
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.char_length("text")).cast(docs.schema["n_chars"].dataType))
 
 
