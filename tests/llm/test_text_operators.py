@@ -382,6 +382,8 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
     found = {r["doc_id"]: r for r in docs.collect()}
     assert found[70]["text"] == texts[70].replace("ann@example.com", "[EMAIL]") and found[70]["n_chars"] == len(found[70]["text"])
     assert all(found[k]["text"] == texts[k] for k in left - {70})
+    bare = docs.drop("n_chars")
+    assert corpus_pipeline.hide_personal_data(spark, bare, str(tmp_path)).columns == bare.columns
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == left
 
