@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from row_sets import as_set
 
 from tidemark.operators.merge import apply_deliveries, apply_history, history, latest_versions, snapshot, upsert, versions_at
@@ -171,3 +172,17 @@ def test_facts_get_the_version_of_their_time(spark):
     names = {(r["id"], r["name_at"]): (r["name"], r["valid_from"]) for r in found.collect()}
     expected = [(None, None), ("a", at(2024, 1, 1)), ("a", at(2024, 1, 1)), ("b", at(2024, 2, 1)), (None, None), (None, at(2024, 1, 1)), (None, None), (None, None)]
     assert found.count() == 16 and names == dict(zip(facts, expected))
+
+
+def test_merge_of_few_keys_leaves_other_buckets_alone(spark, workdir):
+    first = [(f"o{i}", i, D(2024, 1, 1)) for i in range(40)]
+    second = [("o1", 100, D(2024, 1, 2)), ("o1", 101, D(2024, 1, 3)), ("o2", 7, D(2024, 1, 1))]
+    everything = spark.createDataFrame(first + second, ORDER)
+    seen, table, quarantine = (BucketedTarget(spark, f"{workdir}/{n}", ["order_id"], everything.schema, 16) for n in ("seen", "table", "quarantine"))
+    files = lambda: {r[0] for r in spark.read.parquet(f"{workdir}/table").select(F.input_file_name()).distinct().collect()}
+    merge_deliveries(spark.createDataFrame(first, ORDER), seen, table, quarantine, "day")
+    before = files()
+    merge_deliveries(spark.createDataFrame(second, ORDER), seen, table, quarantine, "day")
+    whole, conflicts = apply_deliveries(None, everything, ["order_id"], "day")
+    assert as_set(table.read()) == as_set(whole) and as_set(quarantine.read()) == as_set(conflicts)
+    assert len(before - files()) <= 2
