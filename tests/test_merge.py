@@ -174,6 +174,12 @@ def test_facts_get_the_version_of_their_time(spark):
     assert found.count() == 16 and names == dict(zip(facts, expected))
 
 
+def test_rows_partitioned_by_key_are_not_moved_again(spark):
+    rows = spark.range(100).selectExpr("CAST(id % 7 AS STRING) AS order_id", "id AS total", "DATE'2024-01-01' AS day")
+    for frame in apply_deliveries(None, rows.repartition(4, "order_id"), ["order_id"], "day"):
+        assert frame._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_merge_of_few_keys_leaves_other_buckets_alone(spark, workdir):
     first = [(f"o{i}", i, D(2024, 1, 1)) for i in range(40)]
     second = [("o1", 100, D(2024, 1, 2)), ("o1", 101, D(2024, 1, 3)), ("o2", 7, D(2024, 1, 1))]
