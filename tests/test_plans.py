@@ -41,3 +41,10 @@ def test_spend_is_aggregated_before_the_join(spark, small, capsys):
     plan = _plan(marts.lifetime_value(vendors, pilot, orders), capsys)
     assert "partial_sum" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_orders_of_unknown_vendors_are_picked_without_sorting_them(spark, capsys):
+    orders = spark.range(10).selectExpr("CAST(id AS STRING) AS id", "CAST(id % 3 AS STRING) AS customer")
+    vendors = spark.createDataFrame([("1",)], "id STRING")
+    plan = _plan(audits.unknown_vendor_orders(orders, vendors, vendors), capsys)
+    assert "ShuffledHashJoin LeftSemi" in plan

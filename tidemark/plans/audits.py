@@ -101,13 +101,14 @@ def unknown_vendor_orders(orders: DataFrame, erp: DataFrame, pilot: DataFrame) -
 
     The unknown customers are found among distinct customer ids first (a
     hot vendor collapses to one row on each partition), then the orders of
-    those customers are picked.
+    those customers are picked by a hash join: orders stream past the unknown
+    customers and are never sorted, however many of them one vendor has.
     """
     known = erp.select(F.col("id").alias("_vid")).unionByName(pilot.select(F.col("id").alias("_vid"))).distinct()
     placed = orders.where(F.col("customer").isNotNull())
     customers = placed.select(F.col("customer").alias("_cid")).distinct()
     unknown = customers.join(known, customers["_cid"] == known["_vid"], "left_anti")
-    return placed.join(unknown, placed["customer"] == unknown["_cid"], "left_semi")
+    return placed.join(unknown.hint("shuffle_hash"), placed["customer"] == unknown["_cid"], "left_semi")
 
 
 def order_versions(orders: DataFrame) -> DataFrame:
