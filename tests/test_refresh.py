@@ -284,3 +284,18 @@ def test_imported_ledger_rows_are_written_in_parallel(spark, workdir):
     wm.append_ledger_rows(spark, f"{workdir}/ledger", rows)
     stored = wm.open_ledger(spark, f"{workdir}/ledger")
     assert stored.count() == 400 and len(stored.inputFiles()) == 4
+
+
+@pytest.mark.parametrize("n", [0, 20])
+def test_rows_stored_by_key_are_computed_once(spark, workdir, n):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        computed.add(1)
+        return (row % 5, row)
+
+    replace_table(spark.createDataFrame([(1, 1)], "k BIGINT, v BIGINT"), workdir, ["k"], 4)
+    rows = spark.createDataFrame(spark.sparkContext.range(n, numSlices=2).map(count), "k BIGINT, v BIGINT")
+    stored = replace_table(rows, workdir, ["k"], 4)
+    assert stored.count() == n and stored.columns == ["k", "v"]
+    assert computed.value == n
