@@ -192,3 +192,18 @@ def test_merge_of_few_keys_leaves_other_buckets_alone(spark, workdir):
     whole, conflicts = apply_deliveries(None, everything, ["order_id"], "day")
     assert as_set(table.read()) == as_set(whole) and as_set(quarantine.read()) == as_set(conflicts)
     assert len(before - files()) <= 2
+
+
+def test_merged_rows_are_moved_once(spark, workdir, monkeypatch):
+    rows = spark.createDataFrame([(f"o{i}", i, D(2024, 1, 1)) for i in range(40)], ORDER)
+    plans, persist = [], type(rows).persist
+
+    def watched(frame, *args):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return persist(frame, *args)
+
+    monkeypatch.setattr(type(rows), "persist", watched)
+    seen, table, quarantine = (BucketedTarget(spark, f"{workdir}/{n}", ["order_id"], rows.schema, 4) for n in ("seen", "table", "quarantine"))
+    merge_deliveries(rows, seen, table, quarantine, "day")
+    assert [plan.count("Exchange ") for plan in plans] == [1]
+    assert as_set(table.read()) == as_set(rows) and quarantine.read().isEmpty()
