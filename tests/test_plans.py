@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tidemark.operators.changes import changed_rows
-from tidemark.plans import audits, warehouse
+from tidemark.plans import audits, marts, warehouse
 from tidemark.sources.seeds import STORES
 
 
@@ -48,3 +48,11 @@ def test_orders_of_unknown_vendors_are_picked_without_sorting_them(spark, capsys
     vendors = spark.createDataFrame([("1",)], "id STRING")
     plan = _plan(audits.unknown_vendor_orders(orders, vendors, vendors), capsys)
     assert "ShuffledHashJoin LeftSemi" in plan
+
+
+def test_items_are_joined_to_orders_without_sorting_them(spark, small, capsys):
+    orders, items = warehouse.raw(spark, small, "erp_orders"), warehouse.raw(spark, small, "order_items")
+    facts = warehouse.orders_fct(spark, small), warehouse.items_fct(spark, small)
+    for found in (audits.orphan_items(items, orders), marts.store_daily_items(*facts)):
+        plan = _plan(found, capsys)
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

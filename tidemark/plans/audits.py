@@ -87,12 +87,13 @@ def orphan_items(items: DataFrame, orders: DataFrame) -> DataFrame:
 
     The missing order ids are found among distinct item order ids first, so
     an order with a huge number of items is one row per partition before
-    any shuffle; the items of the missing ids are then picked.
+    any shuffle; the items of the missing ids are then picked. Both are hash
+    joins: items stream past the missing ids and are never sorted.
     """
     ids = orders.select(F.col("id").alias("_oid")).distinct()
     referenced = items.where(F.col("order_id").isNotNull()).select(F.col("order_id").alias("_ref")).distinct()
-    missing = referenced.join(ids, referenced["_ref"] == ids["_oid"], "left_anti")
-    linked = items.join(missing, items["order_id"] == missing["_ref"], "left_semi")
+    missing = referenced.join(ids.hint("shuffle_hash"), referenced["_ref"] == ids["_oid"], "left_anti")
+    linked = items.join(missing.hint("shuffle_hash"), items["order_id"] == missing["_ref"], "left_semi")
     return linked.unionByName(items.where(F.col("order_id").isNull()))
 
 
